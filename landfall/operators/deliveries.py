@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.order import arrival_line_id, arrival_order, arrival_time
 from landfall.sources.trade import TRADE_FIELDS, is_trade_header
 
 
@@ -16,15 +17,16 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """Collapse non-header lines that repeat byte for byte (re-sent files).
 
     One row per distinct text: ``copies``, the earliest ``received_at`` and the
-    smallest ``line_id`` among the copies that arrived then. One aggregation
-    with ``min_by`` on (received_at, line_id), so copies are merged in the scan
-    tasks before the shuffle.
+    smallest ``line_id`` among the copies that arrived then. One hash
+    aggregation over the arrival order (see ``functions.order``), so copies are
+    merged in the scan tasks before the shuffle.
     """
-    first = F.min_by(F.struct("received_at", "line_id"), F.struct("received_at", "line_id"))
+    first = F.min(arrival_order("received_at", "line_id"))
     return (lines.where(~is_trade_header("line"))
             .groupBy("line")
             .agg(_rows().alias("copies"), first.alias("_first"))
-            .select("line", "copies", "_first.received_at", "_first.line_id"))
+            .select("line", "copies", arrival_time("_first").alias("received_at"),
+                    arrival_line_id("_first").alias("line_id")))
 
 
 def line_audit(lines: DataFrame) -> DataFrame:

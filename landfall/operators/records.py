@@ -4,8 +4,9 @@ Every function takes landing lines ``(source, line_no, line)``, tags them with
 their record by :func:`landfall.sources.fasta.assign_records` and aggregates
 by ``(source, header_line_no)``. A record's description line is grouped with
 its own sequence lines, so records without sequence lines still appear and no
-join back to the description lines is needed. All aggregations are partial,
-so one very long record is summed in many tasks before the shuffle.
+join back to the description lines is needed. All aggregations over lines or
+symbols are partial hash aggregations, so one very long record is summed in
+many tasks before the shuffle.
 """
 
 from __future__ import annotations
@@ -31,33 +32,43 @@ def _in_records(lines: DataFrame, bucket_lines: int) -> DataFrame:
 
 def record_lengths(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
     """Per record: accession, description, number of sequence lines, their
-    length in code points (spaces count) and lower-case letters among them."""
+    length in code points (spaces count) and lower-case letters among them.
+
+    The description line is a grouping key of the first aggregation (null for
+    sequence lines), so that aggregation only sums numbers and stays a hash
+    aggregation; the second one sees at most two rows per record.
+    """
     seq = ~F.col("is_header")
     lower = F.length("line") - F.length(F.regexp_replace("line", r"\p{Ll}", ""))
 
     def seq_sum(value):
         return F.coalesce(F.sum(F.when(seq, value)), F.lit(0)).cast("bigint")
 
-    return (_in_records(lines, bucket_lines)
-            .groupBy(*RECORD_KEY)
-            .agg(F.max(_head()).alias("_head"),
-                 F.count_if(seq).alias("n_lines"),
-                 seq_sum(F.length("line")).alias("length"),
-                 seq_sum(lower).alias("n_masked"))
+    per_line_kind = (_in_records(lines, bucket_lines)
+                     .groupBy(*RECORD_KEY, _head().alias("_head"))
+                     .agg(F.count_if(seq).alias("n_lines"),
+                          seq_sum(F.length("line")).alias("length"),
+                          seq_sum(lower).alias("n_masked")))
+    return (per_line_kind.groupBy(*RECORD_KEY)
+            .agg(F.max("_head").alias("_head"),
+                 F.sum("n_lines").cast("bigint").alias("n_lines"),
+                 F.sum("length").cast("bigint").alias("length"),
+                 F.sum("n_masked").cast("bigint").alias("n_masked"))
             .select(*RECORD_KEY, accession("_head").alias("accession"),
                     description("_head").alias("description"),
                     "n_lines", "length", "n_masked"))
 
 
 def _record_symbol_counts(lines: DataFrame, bucket_lines: int) -> DataFrame:
-    """(record, symbol, n, _head); each description line adds a null symbol
-    with n = 0 and carries the line, so records without sequence lines stay."""
+    """(record, symbol, _head, n). Each description line adds one row with a
+    null symbol, n = 0 and the line as ``_head``, so records without sequence
+    lines are kept; ``_head`` is a grouping key, keeping this a hash aggregation."""
     symbols = (F.when(F.col("is_header"), F.array(F.lit(None).cast("string")))
                .otherwise(code_points("line")))
     return (_in_records(lines, bucket_lines)
-            .select(*RECORD_KEY, _head().alias("_line"), F.explode(symbols).alias("symbol"))
-            .groupBy(*RECORD_KEY, "symbol")
-            .agg(F.count("symbol").alias("n"), F.max("_line").alias("_head")))
+            .select(*RECORD_KEY, _head().alias("_head"), F.explode(symbols).alias("symbol"))
+            .groupBy(*RECORD_KEY, "symbol", "_head")
+            .agg(F.count("symbol").alias("n")))
 
 
 def symbol_counts_per_record(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.order import arrival_line_id, arrival_order, arrival_time
 from landfall.functions.stats import entropy_term, ignore_nan
 
 
@@ -213,12 +214,21 @@ def latest_revision(records: DataFrame) -> DataFrame:
     (country, year, commodity code, flow, unit); ties go to the greatest
     line_id. ``versions`` counts the records sharing the key.
 
-    ``max_by`` keeps this a single partial aggregation, so keys with many
+    One hash aggregation with partial aggregates: the arrival order is a
+    single fixed-width key (see ``functions.order``), so keys with many
     revisions are merged in the scan tasks before any shuffle.
     """
-    order = F.struct("received_at", "line_id")
-    kept = F.struct("line_id", "received_at", "trade_usd", "quantity")
-    return (records.groupBy(*NATURAL_KEY)
-            .agg(F.max_by(kept, order).alias("_k"), _rows().alias("versions"))
-            .select(*NATURAL_KEY, "_k.line_id", "_k.received_at", "_k.trade_usd",
-                    "_k.quantity", "versions"))
+    return latest_by_key(records.withColumn("versions", F.lit(1).cast("bigint")))
+
+
+def latest_by_key(rows: DataFrame) -> DataFrame:
+    """Per natural key, the values of the row latest by (received_at, line_id),
+    and the sum of ``versions``; used for records and for stored tables."""
+    order = arrival_order("received_at", "line_id")
+    return (rows.groupBy(*NATURAL_KEY)
+            .agg(F.max(order).alias("_o"),
+                 F.max_by("trade_usd", order).alias("trade_usd"),
+                 F.max_by("quantity", order).alias("quantity"),
+                 F.sum("versions").cast("bigint").alias("versions"))
+            .select(*NATURAL_KEY, arrival_line_id("_o").alias("line_id"),
+                    arrival_time("_o").alias("received_at"), "trade_usd", "quantity", "versions"))

@@ -64,14 +64,7 @@ def merge_latest_revisions(spark: SparkSession, records: DataFrame, store_dir: s
     later load only replaces rows that are older; ``versions`` adds up.
     """
     store = VersionedStore(spark, store_dir)
-    incoming = ops.latest_revision(records)
-    order = F.struct("received_at", "line_id")
-    kept = F.struct("line_id", "received_at", "trade_usd", "quantity")
-    merged = (store.read("latest", REVISION_SCHEMA).unionByName(incoming)
-              .groupBy(*ops.NATURAL_KEY)
-              .agg(F.max_by(kept, order).alias("_k"), F.sum("versions").cast("bigint").alias("versions"))
-              .select(*ops.NATURAL_KEY, "_k.line_id", "_k.received_at", "_k.trade_usd",
-                      "_k.quantity", "versions"))
+    merged = ops.latest_by_key(store.read("latest", REVISION_SCHEMA).unionByName(ops.latest_revision(records)))
     return store.commit({"latest": merged})
 
 
