@@ -32,7 +32,7 @@ def update_flow_year_counts(spark: SparkSession, lines: DataFrame, store_dir: st
         ledger = store.read("ledger", LEDGER_SCHEMA)
         batch = (files.join(ledger.select("source"), "source", "left_anti")
                  .orderBy("received_at", "source").limit(sources_per_batch))
-        batch = cut_lineage(batch)
+        batch = cut_lineage(batch, "flow_year_counts_batch")
         if batch.isEmpty():
             break
         batch_counts = ops.count_by_flow_year(

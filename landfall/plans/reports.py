@@ -11,6 +11,9 @@ sums of the records, so each report equals its single-report operator in
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,12 +106,20 @@ def run_trade_reports(spark: SparkSession, records: DataFrame, output_root: str,
     taken = [name for name in REPORT_NAMES if path_exists(spark, f"{root}/{name}")]
     if taken:
         raise FileExistsError(f"report folders already exist under {root}: {', '.join(taken)}")
-    cube = cut_lineage(report_cube(records))
-    counts = []
-    for name, (rows, key, value) in reports_from_cube(cube, country, year, flow).items():
+    cube = cut_lineage(report_cube(records), "report_cube")
+    built = reports_from_cube(cube, country, year, flow)
+
+    def write(name: str) -> None:
+        rows, key, value = built[name]
         write_key_values(rows, f"{root}/{name}", key, value)
-        counts.append((name, spark.read.text(f"{root}/{name}").count()))
-    return spark.createDataFrame(counts, "report string, n_rows bigint")
+
+    # The reports are small aggregations of the cube; Spark runs the jobs that
+    # several driver threads submit side by side.
+    with ThreadPoolExecutor(max_workers=len(REPORT_NAMES)) as pool:
+        list(pool.map(write, REPORT_NAMES))
+    counts = [spark.read.text(f"{root}/{name}").agg(F.count(F.lit(1)).alias("n_rows"))
+              .select(F.lit(name).alias("report"), "n_rows") for name in REPORT_NAMES]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def run_trade_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,14 +51,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/landfall/{job}/run-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and continue from it.
+def cut_lineage(df, job: str = "intermediate"):
+    """Write ``df`` as a Parquet table in a fresh folder under the shared
+    checkpoint folder and continue from that table.
 
-    Used where a small intermediate result feeds several later jobs: the
-    reloaded plan starts at the checkpoint, so a lost executor does not
-    re-run the scan that produced it.
+    Used where a small intermediate result feeds several later jobs: the plan
+    that follows starts at the written table, so a lost executor never re-runs
+    the scan that produced it, and the input is computed only once (an RDD
+    checkpoint would compute it a second time to save it).
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(work_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, job)}/table"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
