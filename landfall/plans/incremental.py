@@ -26,20 +26,33 @@ def update_flow_year_counts(spark: SparkSession, lines: DataFrame, store_dir: st
     number of batches merged (``max_batches`` stops early, as a stop would).
     """
     store = VersionedStore(spark, store_dir)
-    files = lines.groupBy("source").agg(F.min("received_at").alias("received_at"))
+    # One row per landed file, written once: the batch loop below reads this
+    # small table instead of grouping every line again for each batch.
+    files = cut_lineage(lines.groupBy("source").agg(F.min("received_at").alias("received_at"),
+                                                    F.max("received_at").alias("last_received_at")),
+                        "flow_year_counts_files")
     merged = 0
     while max_batches is None or merged < max_batches:
         ledger = store.read("ledger", LEDGER_SCHEMA)
         batch = (files.join(ledger.select("source"), "source", "left_anti")
                  .orderBy("received_at", "source").limit(sources_per_batch))
         batch = cut_lineage(batch, "flow_year_counts_batch")
-        if batch.isEmpty():
+        # Bounds as microseconds, so no time zone is involved on the way back.
+        span = batch.agg(F.min(F.unix_micros("received_at")).alias("lo"),
+                         F.max(F.unix_micros("last_received_at")).alias("hi")).first()
+        if span["lo"] is None:
             break
-        batch_counts = ops.count_by_flow_year(
-            trade_records(lines.join(batch.select("source"), "source", "left_semi")))
+        # The arrival-time range is a literal predicate, so it reaches the
+        # Parquet scan and skips row groups landed outside the batch; the
+        # semi join (at most sources_per_batch rows, so broadcast) then keeps
+        # exactly the batch's files.
+        batch_lines = (lines.where(F.col("received_at").between(F.timestamp_micros(F.lit(span["lo"])),
+                                                                 F.timestamp_micros(F.lit(span["hi"]))))
+                       .join(F.broadcast(batch.select("source")), "source", "left_semi"))
+        batch_counts = ops.count_by_flow_year(trade_records(batch_lines))
         counts = (store.read("counts", COUNTS_SCHEMA).unionByName(batch_counts)
                   .groupBy("flow", "year").agg(F.sum("n").cast("bigint").alias("n")))
-        store.commit({"counts": counts, "ledger": ledger.unionByName(batch)})
+        store.commit({"counts": counts, "ledger": ledger.unionByName(batch.select(*ledger.columns))})
         merged += 1
     return merged
 

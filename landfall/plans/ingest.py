@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,8 +53,19 @@ def ingest_trade(spark: SparkSession, lines: DataFrame, table_path: str, quarant
     for seen in done:
         todo = todo.join(seen, "source", "left_anti")
     good, bad = split_parsed(parse_trade_lines(todo))
-    good.write.mode("append").partitionBy("year").parquet(table_path)
-    bad.write.mode("append").parquet(quarantine_path)
+    # Rebalancing by year before the partitioned write keeps the number of
+    # files per year proportional to its size: without it every scan task
+    # writes one small file for each year it meets, and adaptive execution
+    # splits a year holding much of the data over several writers.
+    writes = [
+        lambda: good.hint("rebalance", "year").write.mode("append").partitionBy("year").parquet(table_path),
+        lambda: bad.write.mode("append").parquet(quarantine_path),
+    ]
+    # Both outputs parse the same lines; two driver threads let Spark run the
+    # jobs side by side instead of one after the other.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(write) for write in writes]:
+            future.result()
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
