@@ -59,6 +59,35 @@ def record_lengths(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -
                     "n_lines", "length", "n_masked"))
 
 
+def gc_content_per_record(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
+    """Per record: accession, the letters A, C, G and T (either case) in its
+    sequence lines, how many of them are G or C, and that share
+    (``gc_content``, null for a record without any of the four letters).
+
+    Letters are counted per line by what a regular-expression removal takes
+    away, so no line is split into characters; the two aggregations have the
+    same shape as :func:`record_lengths`.
+    """
+    seq = ~F.col("is_header")
+
+    def letters(pattern: str) -> Column:
+        return F.length("line") - F.length(F.regexp_replace("line", pattern, ""))
+
+    def seq_sum(value):
+        return F.coalesce(F.sum(F.when(seq, value)), F.lit(0)).cast("bigint")
+
+    per_line_kind = (_in_records(lines, bucket_lines)
+                     .groupBy(*RECORD_KEY, _head().alias("_head"))
+                     .agg(seq_sum(letters("[ACGTacgt]")).alias("n_acgt"),
+                          seq_sum(letters("[CGcg]")).alias("n_gc")))
+    return (per_line_kind.groupBy(*RECORD_KEY)
+            .agg(F.max("_head").alias("_head"),
+                 F.sum("n_acgt").cast("bigint").alias("n_acgt"),
+                 F.sum("n_gc").cast("bigint").alias("n_gc"))
+            .select(*RECORD_KEY, accession("_head").alias("accession"), "n_acgt", "n_gc",
+                    F.when(F.col("n_acgt") > 0, F.col("n_gc") / F.col("n_acgt")).alias("gc_content")))
+
+
 def _record_symbol_counts(lines: DataFrame, bucket_lines: int) -> DataFrame:
     """(record, symbol, _head, n). Each description line adds one row with a
     null symbol, n = 0 and the line as ``_head``, so records without sequence

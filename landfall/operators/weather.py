@@ -41,6 +41,24 @@ def stats_by_month(readings: DataFrame) -> DataFrame:
                  F.max(wind).alias("max_wind")))
 
 
+def wind_temp_correlation_by_month(readings: DataFrame) -> DataFrame:
+    """Pearson correlation of wind and temperature per month.
+
+    Only readings whose temperature and wind are both finite numbers take
+    part; ``n_pairs`` counts them. The correlation is null where it is not
+    defined: fewer than two such readings, or a month whose temperature or
+    wind never changes.
+    """
+    finite = (~F.isnan("temp") & ~F.isnan("wind")
+              & (F.abs("temp") < float("inf")) & (F.abs("wind") < float("inf")))
+    temp, wind = F.when(finite, F.col("temp")), F.when(finite, F.col("wind"))
+    # Covariance over the product of standard deviations; try_divide gives
+    # null for a zero spread, where corr would fail under ANSI mode.
+    correlation = F.try_divide(F.covar_pop(temp, wind), F.stddev_pop(temp) * F.stddev_pop(wind))
+    return (readings.groupBy("month")
+            .agg(F.count(temp).alias("n_pairs"), correlation.alias("correlation")))
+
+
 def temp_quantiles_by_month_approx(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of temperature per month,
     with rank error at most ``n / accuracy``; n is exact."""

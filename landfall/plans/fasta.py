@@ -161,6 +161,27 @@ FROM rec GROUP BY source, header_line_no
 """
 
 
+def fasta_gc_content_per_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of G and C among the A, C, G and T letters of each record."""
+    return records.gc_content_per_record(lines(spark, tables_dir))
+
+
+FASTA_GC_CONTENT_PER_RECORD_SQL = RECORDS_SQL + """
+, c AS (
+  SELECT source, header_line_no,
+         max(CASE WHEN is_header THEN line END) AS head,
+         CAST(coalesce(sum(length(line) - length(regexp_replace(line, '[ACGTacgt]', '', 'g')))
+                       FILTER (WHERE NOT is_header), 0) AS BIGINT) AS n_acgt,
+         CAST(coalesce(sum(length(line) - length(regexp_replace(line, '[CGcg]', '', 'g')))
+                       FILTER (WHERE NOT is_header), 0) AS BIGINT) AS n_gc
+  FROM rec GROUP BY source, header_line_no
+)
+SELECT source, header_line_no, regexp_extract(head, '^>([^ ]*)', 1) AS accession, n_acgt, n_gc,
+       CASE WHEN n_acgt > 0 THEN n_gc / n_acgt END AS gc_content
+FROM c
+"""
+
+
 def fasta_symbol_counts_per_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symbol counts of each record."""
     return records.symbol_counts_per_record(lines(spark, tables_dir))

@@ -77,6 +77,21 @@ FROM r GROUP BY month
 """
 
 
+def fire_wind_temp_correlation_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of wind and temperature per month."""
+    return ops.wind_temp_correlation_by_month(readings(spark, tables_dir))
+
+
+FIRE_WIND_TEMP_CORRELATION_BY_MONTH_SQL = READINGS_SQL + """
+, r AS (SELECT month,
+               CASE WHEN isfinite(temp) AND isfinite(wind) THEN temp END AS t,
+               CASE WHEN isfinite(temp) AND isfinite(wind) THEN wind END AS w FROM readings)
+SELECT month, count(t) AS n_pairs,
+       CASE WHEN var_pop(t) > 0 AND var_pop(w) > 0 THEN corr(t, w) END AS correlation
+FROM r GROUP BY month
+"""
+
+
 def fire_temp_quantiles_by_month_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th temperature percentiles per month."""
     return ops.temp_quantiles_by_month_approx(readings(spark, tables_dir))

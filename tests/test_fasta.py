@@ -72,6 +72,14 @@ def test_record_lengths(spark):
                    ["f2.fna", 1, "x", None, 1, 2, 0]]
 
 
+def test_gc_content_per_record(spark):
+    got = rows(records.gc_content_per_record(landing_files(spark, RECORD_FILES), bucket_lines=2))
+    assert got == [["f1.fna", 2, "r1", 5, 2, 0.4],
+                   ["f1.fna", 5, "r2", 0, 0, None],
+                   ["f1.fna", 6, "", 2, 1, 0.5],
+                   ["f2.fna", 1, "x", 2, 2, 1.0]]
+
+
 def test_symbol_counts_per_record(spark):
     got = rows(records.symbol_counts_per_record(landing_files(spark, RECORD_FILES), bucket_lines=3))
     assert got == [["f1.fna", 2, "A", 2], ["f1.fna", 2, "C", 1], ["f1.fna", 2, "g", 1],

@@ -34,6 +34,7 @@ CASES = [
     (weather.fire_max_by_month, weather.FIRE_MAX_BY_MONTH_SQL),
     (weather.fire_max_by_cell_month, weather.FIRE_MAX_BY_CELL_MONTH_SQL),
     (weather.fire_stats_by_month, weather.FIRE_STATS_BY_MONTH_SQL),
+    (weather.fire_wind_temp_correlation_by_month, weather.FIRE_WIND_TEMP_CORRELATION_BY_MONTH_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.word_count_drop_empty, text.WORD_COUNT_DROP_EMPTY_SQL),
     (text.word_count_by_source, text.WORD_COUNT_BY_SOURCE_SQL),
@@ -47,6 +48,7 @@ CASES = [
     (fasta.fasta_entropy_total, fasta.FASTA_ENTROPY_TOTAL_SQL),
     (fasta.fasta_entropy_per_file, fasta.FASTA_ENTROPY_PER_FILE_SQL),
     (fasta.fasta_record_lengths, fasta.FASTA_RECORD_LENGTHS_SQL),
+    (fasta.fasta_gc_content_per_record, fasta.FASTA_GC_CONTENT_PER_RECORD_SQL),
     (fasta.fasta_symbol_counts_per_record, fasta.FASTA_SYMBOL_COUNTS_PER_RECORD_SQL),
     (fasta.fasta_entropy_per_record, fasta.FASTA_ENTROPY_PER_RECORD_SQL),
     (fasta.key_value_roundtrip, fasta.KEY_VALUE_ROUNDTRIP_SQL),

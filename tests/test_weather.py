@@ -75,3 +75,20 @@ def test_quantiles_against_exact_ranks(spark):
         assert abs(rank - q * n) <= 0.01 * n + 1
     assert got[2] <= got[3] <= got[4]
     assert not any(math.isnan(v) for v in got[2:])
+
+
+def test_correlation_by_month(spark):
+    # Made-up readings: a perfectly correlated month, an anti-correlated one
+    # with a NaN reading left out, a month whose wind never changes, and a
+    # month with a single reading.
+    readings = spark.createDataFrame(
+        [("jan", 1.0, 2.0), ("jan", 2.0, 4.0), ("jan", 3.0, 6.0),
+         ("feb", 1.0, 3.0), ("feb", 2.0, 2.0), ("feb", 3.0, 1.0), ("feb", float("nan"), 9.0),
+         ("mar", 1.0, 5.0), ("mar", 7.0, 5.0),
+         ("apr", 4.0, 4.0)],
+        "month string, temp double, wind double")
+    got = {r[0]: (r[1], r[2]) for r in rows(ops.wind_temp_correlation_by_month(readings))}
+    assert got["jan"][0] == 3 and got["jan"][1] == pytest.approx(1.0)
+    assert got["feb"][0] == 3 and got["feb"][1] == pytest.approx(-1.0)
+    assert got["mar"] == (2, None)
+    assert got["apr"] == (1, None)
