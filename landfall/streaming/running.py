@@ -46,12 +46,12 @@ def current_result(spark: SparkSession, result_dir: str, keys: list[str], values
 
     ``schema`` lists the key and value columns, which are read with the
     ``batch_id`` partition column; one partial aggregation picks each key's row
-    of the highest batch.
+    of the highest batch. A key appears at most once per batch, so taking each
+    value column by the highest batch separately gives that one row, and the
+    fixed-width values keep the aggregation hash-based.
     """
     updates = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{result_dir.rstrip('/')}/updates")
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return (updates.groupBy(*keys).agg(latest.alias("_v"))
-            .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
+    return updates.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
 
 
 def run_to_end(query: StreamingQuery) -> None:
