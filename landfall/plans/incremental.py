@@ -16,7 +16,7 @@ LEDGER_SCHEMA = "source string, received_at timestamp"
 
 
 def update_flow_year_counts(spark: SparkSession, lines: DataFrame, store_dir: str,
-                            sources_per_batch: int = 256, max_batches: int | None = None) -> int:
+                            sources_per_batch: int = 1024, max_batches: int | None = None) -> int:
     """Fold not-yet-counted trade files into the stored flow-and-year counts.
 
     Files are taken in ``received_at`` order, ``sources_per_batch`` at a time.

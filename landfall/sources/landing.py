@@ -36,15 +36,16 @@ def read_landing_stream(spark: SparkSession, tables_dir: str, name: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the landing table ``name`` as a stream of new Parquet files.
 
-    Files matching ``<name>.parquet`` or ``<name>.parquet/*`` in ``tables_dir``
-    are picked up as they appear; ``max_files_per_trigger`` bounds the size of
-    one micro-batch.
+    The source follows the glob ``<tables_dir>/<name>*.parquet``: a table kept
+    as one file, as a folder of part files, or as one file or folder per
+    delivery (``<name>-0001.parquet``, ...). New files are picked up as they
+    appear; ``max_files_per_trigger`` bounds the size of one micro-batch.
     """
     base = tables_dir.rstrip("/")
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
+    return reader.parquet(f"{base}/{name}*.parquet")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -92,3 +92,27 @@ def test_word_symbol_and_fire_streams(spark, scratch):
     _run(jobs.start_fire_max_by_month, spark, scratch, "fire_lines", f"{scratch}/f/r", f"{scratch}/f/ck")
     all_fire = fire_records(read_landing(spark, f"{scratch}/landing/fire_lines-*.parquet"))
     assert rows(jobs.read_fire_max_by_month(spark, f"{scratch}/f/r")) == rows(weather.max_by_month(all_fire))
+
+
+def test_stream_reads_a_table_kept_as_a_folder_of_part_files(spark, scratch):
+    landing = f"{scratch}/tables"
+    first = spark.createDataFrame(
+        [(1, "landing/trade/a", 1, dt.datetime(2020, 3, 1), "P;2016;1;x;Export;1;;u;;c"),
+         (2, "landing/trade/a", 2, dt.datetime(2020, 3, 1), "Q;2016;1;x;Import;1;;u;;c"),
+         (3, "landing/trade/b", 1, dt.datetime(2020, 3, 2), "P;2017;1;x;Export;1;;u;;c")],
+        "line_id bigint, source string, line_no int, received_at timestamp, line string")
+    first.repartition(3).write.parquet(f"{landing}/trade_lines.parquet")
+    result, checkpoint = f"{scratch}/out/result", f"{scratch}/out/ck"
+    stream = read_landing_stream(spark, landing, "trade_lines")
+    run_to_end(jobs.start_trade_count_by_flow_year(stream, result, checkpoint))
+    assert rows(jobs.read_trade_count_by_flow_year(spark, result)) == [
+        ["Export", 2016, 1], ["Export", 2017, 1], ["Import", 2016, 1]]
+    # A later delivery lands as a new part file of the same folder.
+    later = spark.createDataFrame(
+        [(4, "landing/trade/c", 1, dt.datetime(2020, 3, 3), "P;2016;1;x;Export;1;;u;;c")],
+        first.schema)
+    later.write.mode("append").parquet(f"{landing}/trade_lines.parquet")
+    stream = read_landing_stream(spark, landing, "trade_lines")
+    run_to_end(jobs.start_trade_count_by_flow_year(stream, result, checkpoint))
+    assert rows(jobs.read_trade_count_by_flow_year(spark, result)) == [
+        ["Export", 2016, 2], ["Export", 2017, 1], ["Import", 2016, 1]]
