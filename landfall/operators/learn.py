@@ -64,7 +64,10 @@ def category_from_commodity_text(records: DataFrame, test_fraction: float = 0.2,
     Returns ``line_id, commodity, category, predicted_category`` for every
     held-out record.
     """
-    train, test = records.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    # randomSplit sorts each partition on all of its input's columns to make
+    # the split repeatable, so only the three columns used are passed to it.
+    used = records.select("line_id", "commodity", "category")
+    train, test = used.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
     model = category_classifier().fit(train)
     to_label = IndexToString(inputCol="_prediction", outputCol="predicted_category",
                              labels=model.stages[0].labels)
