@@ -36,7 +36,8 @@ def weather_clusters(readings: DataFrame, k: int = 4, seed: int = 7, max_iter: i
     assigned = model.transform(usable)
     centres = (assigned.groupBy("cluster")
                .agg(F.avg("temp").alias("center_temp"), F.avg("wind").alias("center_wind")))
-    clustered = assigned.join(centres, "cluster").select(
+    # One row per cluster: k rows, so broadcasting them is always safe.
+    clustered = assigned.join(F.broadcast(centres), "cluster").select(
         "line_id", "month", "temp", "wind", "cluster", "center_temp", "center_wind")
     left_out = readings.where(~finite).select(
         "line_id", "month", "temp", "wind", F.lit(None).cast("int").alias("cluster"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from landfall.functions.stats import entropy_term
 from landfall.functions.tokens import code_points
 from landfall.functions.tokens import drop_empty as _drop_empty
+from landfall.operators.joins import join_small_side
 from landfall.operators.words import shares
 
 TOTAL_KEY = "Total"
@@ -85,14 +86,14 @@ def entropy_from_count_files(counts: DataFrame) -> DataFrame:
     Per file, p = n / the count of its ``Total`` line (the last one, should a
     file hold several); one row per other line, repeated keys included. Files
     without a ``Total`` line give no rows. The totals are one row per file and
-    are joined back; adaptive execution broadcasts them when small.
+    are joined back, broadcast when their measured size allows.
     """
     totals = (counts.where(F.col("key") == TOTAL_KEY)
               .groupBy("source")
               .agg(F.max_by("n", "line_no").alias("_total")))
     p = F.col("n") / F.col("_total")
-    return (counts.where(F.col("key") != TOTAL_KEY)
-            .join(totals, "source")
+    return (join_small_side(counts.where(F.col("key") != TOTAL_KEY), totals, "source",
+                            name="count_file_totals")
             .select("source", F.col("key").alias("symbol"), "n", p.alias("p"),
                     entropy_term(p).alias("entropy_bits")))
 

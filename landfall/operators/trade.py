@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.order import arrival_line_id, arrival_order, arrival_time
 from landfall.functions.stats import entropy_term, ignore_nan
+from landfall.operators.joins import join_small_side
 
 
 def _rows():
@@ -88,14 +89,15 @@ def max_value_by_unit_year(records: DataFrame) -> DataFrame:
 def max_value_records_by_unit_year(records: DataFrame) -> DataFrame:
     """Every record holding the largest value (NaN ignored) of its unit and year.
 
-    The maxima are a partial aggregate; the records are then matched to them on
-    (unit, year, value). The maxima have one row per unit and year, so adaptive
-    execution broadcasts them once their measured size allows, and otherwise
-    joins by shuffle with skewed keys split.
+    The maxima are a partial aggregate with one row per unit and year; the
+    records are then matched to them on (unit, year, value), with the maxima
+    broadcast when their measured size allows (see :func:`join_small_side`),
+    so the records are not shuffled.
     """
     maxima = (records.groupBy("quantity_name", "year")
               .agg(F.max(ignore_nan("trade_usd")).alias("trade_usd")))
-    return (records.join(maxima, ["quantity_name", "year", "trade_usd"], "left_semi")
+    return (join_small_side(records, maxima, ["quantity_name", "year", "trade_usd"], "left_semi",
+                            name="max_value_by_unit_year")
             .select("line_id", "quantity_name", "year", "country_or_area", "comm_code",
                     "flow", "trade_usd"))
 

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.operators.joins import join_small_side
 from landfall.session import new_run_dir
 from landfall.sources.landing import read_table
 from landfall.sources.trade import parse_trade_lines
@@ -51,7 +52,8 @@ def ingest_trade(spark: SparkSession, lines: DataFrame, table_path: str, quarant
     done = [s for s in (_sources_in(spark, table_path), _sources_in(spark, quarantine_path)) if s is not None]
     todo = lines
     for seen in done:
-        todo = todo.join(seen, "source", "left_anti")
+        # One row per loaded file: broadcast when small, so the lines are not shuffled.
+        todo = join_small_side(todo, seen, "source", "left_anti", name="loaded_sources")
     good, bad = split_parsed(parse_trade_lines(todo))
     # Rebalancing by year before the partitioned write keeps the number of
     # files per year proportional to its size: without it every scan task

@@ -51,3 +51,25 @@ def test_report_cube_is_one_scan(spark, data_root):
 def test_fire_maxima_read_one_column(spark, data_root):
     plan = plan_of(weather.fire_max_by_month(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_records_meet_their_maxima_without_a_shuffle(spark, data_root):
+    plan = plan_of(trade.trade_max_value_record_by_unit_year(spark, f"{data_root}/sf0.001"))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    # The maxima are a written table, so the only exchange is the broadcast.
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
+def test_small_side_above_the_bound_is_joined_by_shuffle(spark):
+    from landfall.operators.joins import join_small_side
+    big = spark.range(100).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        broadcast = plan_of(join_small_side(big, small, "k", max_rows=10))
+        shuffled = join_small_side(big, small, "k", max_rows=9)
+        assert "BroadcastHashJoin" in broadcast
+        assert "BroadcastHashJoin" not in plan_of(shuffled)
+        assert sorted(r.k for r in shuffled.collect()) == list(range(10))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
