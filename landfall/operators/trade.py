@@ -179,6 +179,46 @@ def distinct_commodities_by_country(records: DataFrame) -> DataFrame:
             .agg(_rows().alias("n_commodities"), F.sum("_n").alias("n")))
 
 
+def top_commodities_by_country_year(records: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` commodity codes with the largest total trade value (NaN
+    ignored) in each country and year, ranked 1..k; ties in value go to the
+    smaller code, and codes whose values are all NaN rank last.
+
+    The records are first summed per (country, year, code) in a partial
+    aggregation; the ranking window then sees one row per traded code of a
+    country and year, never the records themselves.
+    """
+    totals = (records.groupBy("country_or_area", "year", "comm_code")
+              .agg(_rows().alias("n"), F.sum(ignore_nan("trade_usd")).alias("total_trade_usd")))
+    order = Window.partitionBy("country_or_area", "year").orderBy(
+        F.col("total_trade_usd").desc_nulls_last(), F.col("comm_code").asc())
+    return (totals.withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k)
+            .select("country_or_area", "year", F.col("rank").cast("int").alias("rank"),
+                    "comm_code", "n", "total_trade_usd"))
+
+
+def value_change_by_country_year(records: DataFrame) -> DataFrame:
+    """Per country and year: total trade value (NaN ignored), the same
+    country's total of the year before (null when it has no records that
+    year), the change between them and that change as a share of the earlier
+    total (null when the earlier total is null or zero).
+
+    The totals are a partial aggregation; the window that finds the year
+    before runs over one row per country and year.
+    """
+    totals = (records.groupBy("country_or_area", "year")
+              .agg(F.sum(ignore_nan("trade_usd")).alias("total_trade_usd")))
+    by_year = Window.partitionBy("country_or_area").orderBy("year")
+    earlier = F.lag("year").over(by_year) == F.col("year") - 1
+    previous = F.when(earlier, F.lag("total_trade_usd").over(by_year))
+    return (totals.withColumn("previous_trade_usd", previous)
+            .select("country_or_area", "year", "total_trade_usd", "previous_trade_usd",
+                    (F.col("total_trade_usd") - F.col("previous_trade_usd")).alias("change_usd"),
+                    F.try_divide(F.col("total_trade_usd") - F.col("previous_trade_usd"),
+                                 F.col("previous_trade_usd")).alias("growth")))
+
+
 def distinct_commodities_approx(records: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct commodity codes per country.
 

@@ -250,6 +250,44 @@ FROM records GROUP BY country_or_area
 """
 
 
+def trade_top_commodities_by_country_year(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The five (or ``k``) commodity codes of largest trade value per country and year."""
+    return ops.top_commodities_by_country_year(records(spark, tables_dir), k)
+
+
+TRADE_TOP_COMMODITIES_BY_COUNTRY_YEAR_SQL = RECORDS_SQL + """
+, totals AS (
+  SELECT country_or_area, year, comm_code, count(*) AS n,
+         sum(CASE WHEN isnan(trade_usd) THEN NULL ELSE trade_usd END) AS total_trade_usd
+  FROM records GROUP BY country_or_area, year, comm_code
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY country_or_area, year
+                               ORDER BY total_trade_usd DESC NULLS LAST, comm_code) AS rank
+  FROM totals
+)
+SELECT country_or_area, year, CAST(rank AS INTEGER) AS rank, comm_code, n, total_trade_usd
+FROM ranked WHERE rank <= 5
+"""
+
+
+def trade_value_change_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's trade value per year against the year before."""
+    return ops.value_change_by_country_year(records(spark, tables_dir))
+
+
+TRADE_VALUE_CHANGE_BY_COUNTRY_YEAR_SQL = RECORDS_SQL + """
+, totals AS (
+  SELECT country_or_area, year, sum(CASE WHEN isnan(trade_usd) THEN NULL ELSE trade_usd END) AS total_trade_usd
+  FROM records GROUP BY country_or_area, year
+)
+SELECT t.country_or_area, t.year, t.total_trade_usd, p.total_trade_usd AS previous_trade_usd,
+       t.total_trade_usd - p.total_trade_usd AS change_usd,
+       CASE WHEN p.total_trade_usd <> 0
+            THEN (t.total_trade_usd - p.total_trade_usd) / p.total_trade_usd END AS growth
+FROM totals t LEFT JOIN totals p ON p.country_or_area = t.country_or_area AND p.year = t.year - 1
+"""
+
+
 def trade_distinct_commodities_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct commodity codes per country."""
     return ops.distinct_commodities_approx(records(spark, tables_dir))

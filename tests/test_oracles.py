@@ -25,6 +25,8 @@ CASES = [
     (trade.trade_flow_balance_by_country_year, trade.TRADE_FLOW_BALANCE_BY_COUNTRY_YEAR_SQL),
     (trade.trade_category_entropy_by_country, trade.TRADE_CATEGORY_ENTROPY_BY_COUNTRY_SQL),
     (trade.trade_distinct_commodities_by_country, trade.TRADE_DISTINCT_COMMODITIES_BY_COUNTRY_SQL),
+    (trade.trade_top_commodities_by_country_year, trade.TRADE_TOP_COMMODITIES_BY_COUNTRY_YEAR_SQL),
+    (trade.trade_value_change_by_country_year, trade.TRADE_VALUE_CHANGE_BY_COUNTRY_YEAR_SQL),
     (trade.trade_unit_value_by_commodity_year, trade.TRADE_UNIT_VALUE_BY_COMMODITY_YEAR_SQL),
     (trade.trade_latest_revision, trade.TRADE_LATEST_REVISION_SQL),
     (trade.trade_distinct_records, trade.TRADE_DISTINCT_RECORDS_SQL),

@@ -178,3 +178,29 @@ def test_unit_value_and_distinct_commodities(records):
                     ["090111", "Kilograms", 2016, 1, 50.0, 5.0, 10.0]]
     assert rows(ops.distinct_commodities_by_country(records)) == [
         ["Brazil", 3, 4], ["Chile", 2, 2], ["brazil", 1, 1]]
+
+
+def test_top_commodities_rank_by_total_value(spark):
+    # Made-up records: code 2 wins on its summed value, codes 3 and 4 tie and
+    # go by code, code 5 has only a NaN value and ranks last.
+    recs = trade_records(landing(spark, [
+        "A;2016;1;x;F;5;;u;;c", "A;2016;2;x;F;4;;u;;c", "A;2016;2;x;F;4;;u;;c",
+        "A;2016;4;x;F;3;;u;;c", "A;2016;3;x;F;3;;u;;c", "A;2016;5;x;F;NaN;;u;;c",
+        "A;2017;9;x;F;1;;u;;c"]))
+    got = rows(ops.top_commodities_by_country_year(recs, k=5))
+    assert got == [["A", 2016, 1, "2", 2, 8.0], ["A", 2016, 2, "1", 1, 5.0],
+                   ["A", 2016, 3, "3", 1, 3.0], ["A", 2016, 4, "4", 1, 3.0],
+                   ["A", 2016, 5, "5", 1, None], ["A", 2017, 1, "9", 1, 1.0]]
+    assert [r[2] for r in rows(ops.top_commodities_by_country_year(recs, k=2))] == [1, 2, 1]
+
+
+def test_value_change_against_the_year_before(spark):
+    # Made-up records: a gap year (2018 has no 2017 to compare with) and a
+    # year after a zero total.
+    recs = trade_records(landing(spark, [
+        "A;2015;1;x;F;0;;u;;c", "A;2016;1;x;F;10;;u;;c", "A;2016;2;x;F;30;;u;;c",
+        "A;2018;1;x;F;20;;u;;c", "B;2016;1;x;F;8;;u;;c", "B;2017;1;x;F;6;;u;;c"]))
+    got = rows(ops.value_change_by_country_year(recs))
+    assert got == [["A", 2015, 0.0, None, None, None], ["A", 2016, 40.0, 0.0, 40.0, None],
+                   ["A", 2018, 20.0, None, None, None], ["B", 2016, 8.0, None, None, None],
+                   ["B", 2017, 6.0, 8.0, -2.0, -0.25]]
