@@ -1,9 +1,9 @@
 """Models trained with Spark ML: weather clusters and a commodity-text classifier.
 
-Both train by distributed passes over the data (Lloyd iterations for k-means,
-one aggregation per class for naive Bayes); only the fitted model, whose size
-depends on ``k`` or on the number of classes and hashed features and not on
-the number of rows, reaches the driver.
+Both train by distributed passes (Lloyd iterations for k-means over the
+weighted distinct readings, one aggregation per class for naive Bayes); only
+the fitted model, whose size depends on ``k`` or on the number of classes and
+hashed features and not on the number of rows, reaches the driver.
 """
 
 from __future__ import annotations
@@ -11,34 +11,54 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    HashingTF, IndexToString, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler,
-)
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.session import cut_lineage
+
 
 def weather_clusters(readings: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """Cluster readings by (temp, wind), standardised, with k-means.
 
     Readings whose temp or wind is NaN or infinite are left out of training and
     get a null cluster. Returns ``line_id, month, temp, wind, cluster`` and the
-    cluster's centre in original units (``center_temp``, ``center_wind``).
+    cluster's centre in original units (``center_temp``, ``center_wind``): the
+    mean of its readings.
+
+    Many readings share the same (temp, wind) pair, so k-means is fitted on
+    the distinct pairs weighted by their number of readings, which gives the
+    same Lloyd steps as fitting every reading while each iteration reads only
+    the (written) table of pairs. Each column is standardised by its exact
+    mean and sample standard deviation over all usable readings. Every
+    reading is then assigned to its nearest centre where it is scanned.
     """
     finite = ~F.isnan("temp") & ~F.isnan("wind") & (F.abs("temp") < float("inf")) & (F.abs("wind") < float("inf"))
     usable = readings.where(finite)
-    features = Pipeline(stages=[
-        VectorAssembler(inputCols=["temp", "wind"], outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter),
-    ])
-    model = features.fit(usable)
-    assigned = model.transform(usable)
-    centres = (assigned.groupBy("cluster")
-               .agg(F.avg("temp").alias("center_temp"), F.avg("wind").alias("center_wind")))
+    moments = usable.agg(F.avg("temp").alias("mt"), F.stddev("temp").alias("st"),
+                         F.avg("wind").alias("mw"), F.stddev("wind").alias("sw")).first()
+
+    def scaled(column: str, mean: float | None, sd: float | None):
+        # A constant (or single) column is only centred.
+        return (F.col(column) - F.lit(mean or 0.0)) / F.lit(sd if sd else 1.0)
+
+    features = VectorAssembler(inputCols=["_t", "_w"], outputCol="_features")
+
+    def with_features(df: DataFrame) -> DataFrame:
+        return features.transform(df.withColumn("_t", scaled("temp", moments["mt"], moments["st"]))
+                                    .withColumn("_w", scaled("wind", moments["mw"], moments["sw"])))
+
+    pairs = cut_lineage(usable.groupBy("temp", "wind").agg(F.count(F.lit(1)).alias("n")),
+                        "weather_cluster_pairs")
+    model = KMeans(featuresCol="_features", predictionCol="cluster", weightCol="n",
+                   k=k, seed=seed, maxIter=max_iter).fit(with_features(pairs))
     # One row per cluster: k rows, so broadcasting them is always safe.
-    clustered = assigned.join(F.broadcast(centres), "cluster").select(
-        "line_id", "month", "temp", "wind", "cluster", "center_temp", "center_wind")
+    centres = (model.transform(with_features(pairs)).groupBy("cluster")
+               .agg((F.sum(F.col("temp") * F.col("n")) / F.sum("n")).alias("center_temp"),
+                    (F.sum(F.col("wind") * F.col("n")) / F.sum("n")).alias("center_wind")))
+    clustered = (model.transform(with_features(usable))
+                 .join(F.broadcast(centres), "cluster")
+                 .select("line_id", "month", "temp", "wind", "cluster", "center_temp", "center_wind"))
     left_out = readings.where(~finite).select(
         "line_id", "month", "temp", "wind", F.lit(None).cast("int").alias("cluster"),
         F.lit(None).cast("double").alias("center_temp"), F.lit(None).cast("double").alias("center_wind"))
