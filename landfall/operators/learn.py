@@ -65,15 +65,20 @@ def weather_clusters(readings: DataFrame, k: int = 4, seed: int = 7, max_iter: i
     return clustered.unionByName(left_out)
 
 
-def category_classifier(num_features: int = 1 << 14, smoothing: float = 1.0) -> Pipeline:
-    """Words of the commodity text -> hashed term counts -> multinomial naive Bayes."""
+def category_classifier(num_features: int = 1 << 14, smoothing: float = 1.0,
+                        weight_col: str | None = None) -> Pipeline:
+    """Words of the commodity text -> hashed term counts -> multinomial naive
+    Bayes, each training row counting ``weight_col`` times when given."""
+    bayes = NaiveBayes(featuresCol="_tf", labelCol="_label", predictionCol="_prediction",
+                       modelType="multinomial", smoothing=smoothing)
+    if weight_col:
+        bayes = bayes.setWeightCol(weight_col)
     return Pipeline(stages=[
         StringIndexer(inputCol="category", outputCol="_label", handleInvalid="keep"),
         RegexTokenizer(inputCol="commodity", outputCol="_words", pattern=r"[^\p{L}\p{N}]+",
                        toLowercase=True),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features),
-        NaiveBayes(featuresCol="_tf", labelCol="_label", predictionCol="_prediction",
-                   modelType="multinomial", smoothing=smoothing),
+        bayes,
     ])
 
 
@@ -89,7 +94,14 @@ def category_from_commodity_text(records: DataFrame, test_fraction: float = 0.2,
     # the split repeatable, so only the three columns used are passed to it.
     used = records.select("line_id", "commodity", "category")
     train, test = used.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
-    model = category_classifier().fit(train)
+    # Descriptions repeat across countries and years: training on each
+    # distinct (text, category) weighted by its number of records gives the
+    # same term counts per class as training on every record, and the model
+    # passes then read a small written table instead of the records.
+    examples = cut_lineage(train.groupBy("commodity", "category")
+                           .agg(F.count(F.lit(1)).cast("double").alias("_weight")),
+                           "category_training_examples")
+    model = category_classifier(weight_col="_weight").fit(examples)
     to_label = IndexToString(inputCol="_prediction", outputCol="predicted_category",
                              labels=model.stages[0].labels)
     return (to_label.transform(model.transform(test))
