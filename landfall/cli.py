@@ -82,6 +82,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("name", choices=sorted(STREAMS)), p.add_argument("landing_dir")
     p.add_argument("result"), p.add_argument("checkpoint")
     p.add_argument("--every", help="run continuously at this interval, e.g. '1 minute'")
+    p = sub.add_parser("compact", help="snapshot a running result so reads skip older batches")
+    p.add_argument("name", choices=sorted(STREAMS)), p.add_argument("result")
     p = sub.add_parser("ingest-stream", help="continuous trade ingest from a landing folder")
     p.add_argument("landing_dir"), p.add_argument("table"), p.add_argument("quarantine")
     p.add_argument("checkpoint"), p.add_argument("--every")
@@ -108,6 +110,8 @@ def main(argv: list[str] | None = None) -> int:
             query = start(read_landing_stream(spark, args.landing_dir, table), args.result, args.checkpoint,
                           available_now=not args.every, processing_time=args.every)
             run_to_end(query)
+        elif args.command == "compact":
+            print(f"compacted through batch {streams.compact(spark, args.name, args.result)}")
         elif args.command == "ingest-stream":
             for query in streams.start_trade_ingest(
                     read_landing_stream(spark, args.landing_dir, "trade_lines"), args.table,

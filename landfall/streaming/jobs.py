@@ -22,7 +22,26 @@ from landfall.sources.fasta import sequence_lines
 from landfall.sources.fire import fire_records
 from landfall.sources.landing import read_landing_stream
 from landfall.sources.trade import is_trade_header, parse_trade_lines, trade_records
-from landfall.streaming.running import current_result, run_to_end, start_running_aggregate
+from landfall.streaming.running import compact_result, current_result, run_to_end, start_running_aggregate
+
+
+# Published result of each running aggregate: (key columns, value columns,
+# their schema), as read by current_result and compact_result.
+RESULT_SPECS = {
+    "trade_count_by_flow_year": (["flow", "year"], ["n"], "flow string, year int, n bigint"),
+    "word_count": (["word"], ["n"], "word string, n bigint"),
+    "symbol_counts": (["symbol"], ["n"], "symbol string, n bigint"),
+    "fire_max_by_month": (["month"], ["max_wind", "max_temp"],
+                          "month string, max_wind double, max_temp double"),
+    "trade_records_per_arrival_day": (["day", "source"], ["n_lines", "n_records"],
+                                      "day date, source string, n_lines bigint, n_records bigint"),
+}
+
+
+def compact(spark: SparkSession, name: str, result_dir: str) -> int | None:
+    """Snapshot the current result of running aggregate ``name`` (see
+    :func:`landfall.streaming.running.compact_result`)."""
+    return compact_result(spark, result_dir, *RESULT_SPECS[name])
 
 
 def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -39,7 +58,7 @@ def start_trade_count_by_flow_year(lines: DataFrame, result_dir: str, checkpoint
 
 
 def read_trade_count_by_flow_year(spark: SparkSession, result_dir: str) -> DataFrame:
-    return current_result(spark, result_dir, ["flow", "year"], ["n"], "flow string, year int, n bigint")
+    return current_result(spark, result_dir, *RESULT_SPECS["trade_count_by_flow_year"])
 
 
 def trade_count_by_flow_year_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +76,7 @@ def start_word_count(lines: DataFrame, result_dir: str, checkpoint_dir: str, **t
 
 
 def read_word_count(spark: SparkSession, result_dir: str) -> DataFrame:
-    return current_result(spark, result_dir, ["word"], ["n"], "word string, n bigint")
+    return current_result(spark, result_dir, *RESULT_SPECS["word_count"])
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +93,7 @@ def start_symbol_counts(lines: DataFrame, result_dir: str, checkpoint_dir: str,
 
 
 def read_symbol_counts(spark: SparkSession, result_dir: str) -> DataFrame:
-    return with_total(current_result(spark, result_dir, ["symbol"], ["n"], "symbol string, n bigint"))
+    return with_total(current_result(spark, result_dir, *RESULT_SPECS["symbol_counts"]))
 
 
 def symbol_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,8 +112,7 @@ def start_fire_max_by_month(lines: DataFrame, result_dir: str, checkpoint_dir: s
 
 
 def read_fire_max_by_month(spark: SparkSession, result_dir: str) -> DataFrame:
-    return current_result(spark, result_dir, ["month"], ["max_wind", "max_temp"],
-                          "month string, max_wind double, max_temp double")
+    return current_result(spark, result_dir, *RESULT_SPECS["fire_max_by_month"])
 
 
 def fire_max_by_month_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,8 +136,7 @@ def start_records_per_arrival_day(lines: DataFrame, result_dir: str, checkpoint_
 
 
 def read_records_per_arrival_day(spark: SparkSession, result_dir: str) -> DataFrame:
-    per_file = current_result(spark, result_dir, ["day", "source"], ["n_lines", "n_records"],
-                              "day date, source string, n_lines bigint, n_records bigint")
+    per_file = current_result(spark, result_dir, *RESULT_SPECS["trade_records_per_arrival_day"])
     return (per_file.groupBy("day")
             .agg(F.count(F.lit(1)).alias("n_files"),
                  F.sum("n_lines").cast("bigint").alias("n_lines"),

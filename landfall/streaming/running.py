@@ -6,14 +6,20 @@ changed are appended to ``<result>/updates``, tagged with the batch id. The
 current result is, per key, the row of the latest batch. A batch re-run after
 a failure appends rows equal to those it appended before, so the result is
 the same whether or not a batch ran twice; nothing is overwritten or deleted.
+A long-running stream is compacted from time to time with
+:func:`compact_result`, so reading the result does not scan every batch ever
+published.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from landfall.plans.store import VersionedStore
+
 
 def start_running_aggregate(grouped_stream: DataFrame, result_dir: str, checkpoint_dir: str,
                             available_now: bool = True, processing_time: str | None = None,
@@ -40,18 +46,68 @@ def start_running_aggregate(grouped_stream: DataFrame, result_dir: str, checkpoi
     return writer.start()
 
 
+def _updates(spark: SparkSession, result_dir: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{result_dir.rstrip('/')}/updates")
+
+
+def _snapshots(spark: SparkSession, result_dir: str) -> VersionedStore:
+    return VersionedStore(spark, f"{result_dir.rstrip('/')}/snapshot")
+
+
+def _published(spark: SparkSession, result_dir: str, schema: str) -> DataFrame:
+    """Published rows with their batch: the latest compacted snapshot, if
+    any, and the update folders of later batches (pruned by ``batch_id``)."""
+    updates = _updates(spark, result_dir, schema)
+    store = _snapshots(spark, result_dir)
+    version, _ = store.head()
+    if not version:
+        return updates
+    upto = store.read("upto", "batch_id bigint").first()["batch_id"]
+    rows = store.read("rows", f"{schema}, batch_id bigint")
+    return rows.unionByName(updates.where(F.col("batch_id") > F.lit(upto)))
+
+
+def _latest(published: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    # A key appears at most once per batch, so taking each value column by the
+    # highest batch separately gives that one row, and the fixed-width values
+    # keep the aggregation hash-based.
+    return published.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values],
+                                        F.max("batch_id").alias("batch_id"))
+
+
 def current_result(spark: SparkSession, result_dir: str, keys: list[str], values: list[str],
                    schema: str) -> DataFrame:
     """The latest published row of every key.
 
-    ``schema`` lists the key and value columns, which are read with the
-    ``batch_id`` partition column; one partial aggregation picks each key's row
-    of the highest batch. A key appears at most once per batch, so taking each
-    value column by the highest batch separately gives that one row, and the
-    fixed-width values keep the aggregation hash-based.
+    ``schema`` lists the key and value columns. One partial aggregation picks
+    each key's row of the highest batch, over the latest snapshot written by
+    :func:`compact_result` and the updates published after it.
+    """
+    return _latest(_published(spark, result_dir, schema), keys, values).drop("batch_id")
+
+
+def compact_result(spark: SparkSession, result_dir: str, keys: list[str], values: list[str],
+                   schema: str) -> int | None:
+    """Store the current result as a snapshot, so that later reads skip the
+    update folders it covers; returns the last batch it covers (None before
+    the first batch).
+
+    Safe while the stream runs: the snapshot covers the batches published
+    when it starts, and is committed as a new version of a
+    :class:`~landfall.plans.store.VersionedStore`; no update is removed.
     """
-    updates = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{result_dir.rstrip('/')}/updates")
-    return updates.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
+    try:
+        upto = _updates(spark, result_dir, schema).agg(F.max("batch_id")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    if upto is None:
+        return None
+    covered = _published(spark, result_dir, schema).where(F.col("batch_id") <= F.lit(upto))
+    marker = spark.createDataFrame([(upto,)], "batch_id bigint")
+    _snapshots(spark, result_dir).commit({"rows": _latest(covered, keys, values), "upto": marker})
+    return upto
 
 
 def run_to_end(query: StreamingQuery) -> None:

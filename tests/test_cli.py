@@ -32,3 +32,14 @@ def test_fire_report_format(spark, scratch):
     fire = _landed(spark, f"{scratch}/fire", ["0,0,mar,0,0,0,0,0,8.5,0,6.5", "0,0,jan,0,0,0,0,0,-3.0,0,2.0"])
     assert main(["report", "fire_max_by_month", fire, f"{scratch}/out"]) == 0
     assert [r.value for r in spark.read.text(f"{scratch}/out").collect()] == ["jan\t2.0 -3.0", "mar\t6.5 8.5"]
+
+
+def test_stream_then_compact(spark, scratch):
+    from landfall.streaming import jobs
+    _landed(spark, f"{scratch}/landing/text_lines.parquet", ["a b", "b"])
+    result, checkpoint = f"{scratch}/wc", f"{scratch}/ck"
+    assert main(["stream", "word_count", f"{scratch}/landing", result, checkpoint]) == 0
+    before = sorted(tuple(r) for r in jobs.read_word_count(spark, result).collect())
+    assert before == [("a", 1), ("b", 2)]
+    assert main(["compact", "word_count", result]) == 0
+    assert sorted(tuple(r) for r in jobs.read_word_count(spark, result).collect()) == before

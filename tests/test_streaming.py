@@ -116,3 +116,24 @@ def test_stream_reads_a_table_kept_as_a_folder_of_part_files(spark, scratch):
     run_to_end(jobs.start_trade_count_by_flow_year(stream, result, checkpoint))
     assert rows(jobs.read_trade_count_by_flow_year(spark, result)) == [
         ["Export", 2016, 2], ["Export", 2017, 1], ["Import", 2016, 1]]
+
+
+def test_compacted_result_equals_the_result_from_all_updates(spark, scratch):
+    from landfall.streaming.running import compact_result
+    spec = (["flow", "year"], ["n"], "flow string, year int, n bigint")
+    result, checkpoint = f"{scratch}/out/result", f"{scratch}/out/ck"
+    assert compact_result(spark, result, *spec) is None
+    land(scratch, "trade_lines", 0, TRADE_ROUNDS[0], 1, 1)
+    _run(jobs.start_trade_count_by_flow_year, spark, scratch, "trade_lines", result, checkpoint)
+    first = compact_result(spark, result, *spec)
+    assert first == 0
+    land(scratch, "trade_lines", 1, TRADE_ROUNDS[1], 10, 2)
+    _run(jobs.start_trade_count_by_flow_year, spark, scratch, "trade_lines", result, checkpoint)
+    # One batch after the snapshot, then a second compaction, then another batch.
+    mid = rows(jobs.read_trade_count_by_flow_year(spark, result))
+    assert compact_result(spark, result, *spec) == 1
+    assert rows(jobs.read_trade_count_by_flow_year(spark, result)) == mid
+    land(scratch, "trade_lines", 2, TRADE_ROUNDS[2], 20, 3)
+    _run(jobs.start_trade_count_by_flow_year, spark, scratch, "trade_lines", result, checkpoint)
+    batch = trade_ops.count_by_flow_year(trade_records(read_landing(spark, f"{scratch}/landing/trade_lines-*.parquet")))
+    assert rows(jobs.read_trade_count_by_flow_year(spark, result)) == rows(batch)
