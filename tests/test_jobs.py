@@ -120,3 +120,14 @@ def test_latest_revision_store(spark, scratch):
     merge_latest_revisions(spark, newer, store)
     assert rows(read_latest_revisions(spark, store).select("line_id", "trade_usd", "quantity", "versions")) == [
         [20, 12.0, None, 3]]
+
+
+def test_operators_run_on_the_ingested_table(spark, scratch):
+    from landfall.operators import trade as trade_ops
+    lines = landing(spark, EXPORT)
+    ingest_trade(spark, lines, f"{scratch}/t", f"{scratch}/q")
+    table = read_ingested(spark, f"{scratch}/t")
+    assert rows(trade_ops.count_by_flow_year(table)) == rows(trade_ops.count_by_flow_year(trade_records(lines)))
+    # The table is partitioned by year, so a year filter reads only that folder.
+    plan = table.where("year = 2016")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
