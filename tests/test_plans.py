@@ -71,5 +71,8 @@ def test_small_side_above_the_bound_is_joined_by_shuffle(spark):
         assert "BroadcastHashJoin" in broadcast
         assert "BroadcastHashJoin" not in plan_of(shuffled)
         assert sorted(r.k for r in shuffled.collect()) == list(range(10))
+        by_bytes = join_small_side(big, small, "k", max_bytes=79)
+        assert "BroadcastHashJoin" not in plan_of(by_bytes)
+        assert "BroadcastHashJoin" in plan_of(join_small_side(big, small, "k", max_bytes=80))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
