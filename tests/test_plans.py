@@ -76,3 +76,10 @@ def test_small_side_above_the_bound_is_joined_by_shuffle(spark):
         assert "BroadcastHashJoin" in plan_of(join_small_side(big, small, "k", max_bytes=80))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_small_side_size_counts_utf8_bytes(spark):
+    from landfall.operators.joins import measure
+    df = spark.createDataFrame([("é", 1), (None, 2), ("abc", 3)], "s string, n bigint")
+    assert measure(df) == (3, 2 + 8 + 0 + 8 + 3 + 8)
+    assert measure(df.where("n > 5")) == (0, 0)

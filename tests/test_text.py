@@ -57,3 +57,20 @@ def test_character_counts_of_prose(spark):
     # Made-up prose with a tab and a character outside the BMP.
     got = rows(symbols.symbol_counts(landing(spark, ["ab a", "", "\t\U0001F600"])))
     assert got == sorted([["", 1], ["\t", 1], [" ", 1], ["Total", 7], ["a", 2], ["b", 1], ["\U0001F600", 1]])
+
+
+def test_plain_and_compressed_text_files(spark, scratch):
+    import gzip
+    import os
+    from landfall.sources.landing import read_lines
+    # Made-up text files: one plain, one gzip-compressed.
+    folder = os.path.join(scratch, "texts")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as out:
+        out.write("the cat\nthe  dog\n")
+    with gzip.open(os.path.join(folder, "b.txt.gz"), "wt", encoding="utf-8") as out:
+        out.write("a cat\n")
+    lines = read_lines(spark, folder)
+    assert sorted(os.path.basename(r.source) for r in lines.select("source").distinct().collect()) == [
+        "a.txt", "b.txt.gz"]
+    assert rows(words.word_count(lines)) == [["", 1], ["a", 1], ["cat", 2], ["dog", 1], ["the", 2]]
