@@ -41,20 +41,32 @@ def _sources_in(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+# Hidden folder in the record table listing the files whose records and
+# quarantined lines are both committed; readers of the table skip it, as
+# they skip every name starting with "_".
+LEDGER_FOLDER = "_ingested_sources"
+
+
 def ingest_trade(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Append parsed records to ``table_path`` (Parquet, partitioned by year)
     and unparseable lines with their reason to ``quarantine_path``.
 
-    Files already present in either output are skipped, so rerunning after a
-    stop appends only the files the stopped run did not finish; each file's
-    rows are published by one job commit, so a file is never half there.
+    Each output is written by one job commit and skips the files it already
+    holds, so a run stopped before, between or after the two commits is
+    completed by the next run without losing or repeating rows. Once both are
+    committed the run's files are added to a ledger in the table folder, and
+    later runs do not parse them again.
     """
-    done = [s for s in (_sources_in(spark, table_path), _sources_in(spark, quarantine_path)) if s is not None]
-    todo = lines
-    for seen in done:
+    ledger = f"{table_path.rstrip('/')}/{LEDGER_FOLDER}"
+
+    def without_sources_in(df: DataFrame, path: str, name: str) -> DataFrame:
+        seen = _sources_in(spark, path)
         # One row per loaded file: broadcast when small, so the lines are not shuffled.
-        todo = join_small_side(todo, seen, "source", "left_anti", name="loaded_sources")
-    good, bad = split_parsed(parse_trade_lines(todo))
+        return df if seen is None else join_small_side(df, seen, "source", "left_anti", name=name)
+
+    todo = without_sources_in(lines, ledger, "ingested_sources")
+    good, _ = split_parsed(parse_trade_lines(without_sources_in(todo, table_path, "recorded_sources")))
+    _, bad = split_parsed(parse_trade_lines(without_sources_in(todo, quarantine_path, "quarantined_sources")))
     # Rebalancing by year before the partitioned write keeps the number of
     # files per year proportional to its size: without it every scan task
     # writes one small file for each year it meets, and adaptive execution
@@ -68,6 +80,7 @@ def ingest_trade(spark: SparkSession, lines: DataFrame, table_path: str, quarant
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for future in [pool.submit(write) for write in writes]:
             future.result()
+    todo.select("source").distinct().write.mode("append").parquet(ledger)
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:

@@ -131,3 +131,24 @@ def test_operators_run_on_the_ingested_table(spark, scratch):
     # The table is partitioned by year, so a year filter reads only that folder.
     plan = table.where("year = 2016")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_ingest_completes_a_run_stopped_between_its_commits(spark, scratch):
+    from landfall.plans.ingest import split_parsed
+    from landfall.sources.trade import parse_trade_lines
+    lines = landing_files(spark, {
+        "mixed": [HEADER, "P;2016;1;x;F;1;;u;;c", "P;year;1;x;F;1;;u;;c"],
+        "good": ["Q;2017;1;x;F;2;;u;;c"],
+        "bad": ["P;2016;1"],
+    })
+    good, bad = split_parsed(parse_trade_lines(lines))
+    # Stopped runs: one committed only the records, one only the quarantine.
+    good.write.partitionBy("year").parquet(f"{scratch}/t1")
+    bad.write.parquet(f"{scratch}/q2")
+    for table, quarantine in ((f"{scratch}/t1", f"{scratch}/q1"), (f"{scratch}/t2", f"{scratch}/q2")):
+        for _ in range(2):
+            ingest_trade(spark, lines, table, quarantine)
+            assert rows(read_ingested(spark, table).select("line_id", "country_or_area")) == [
+                [2, "P"], [4, "Q"]]
+            assert rows(spark.read.parquet(quarantine).select("line_id", "error")) == [
+                [3, "year is not an integer"], [5, "too few fields"]]
