@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.stats import ignore_nan
+from landfall.operators.joins import join_small_side
 
 
 def _rows():
@@ -59,6 +60,24 @@ def wind_temp_correlation_by_month(readings: DataFrame) -> DataFrame:
             .agg(F.count(temp).alias("n_pairs"), correlation.alias("correlation")))
 
 
+def temp_outliers_by_month(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Readings whose temperature lies more than ``deviations`` sample
+    standard deviations from the mean temperature of their month, with that
+    mean and deviation. Only finite temperatures count, for the statistics
+    and as outliers; a month with a single reading has no deviation and no
+    outliers.
+
+    The statistics are one row per month, joined back to the readings as a
+    measured small side (see :func:`landfall.operators.joins.join_small_side`).
+    """
+    usable = readings.where(~F.isnan("temp") & (F.abs("temp") < float("inf")))
+    stats = usable.groupBy("month").agg(F.avg("temp").alias("mean_temp"), F.stddev("temp").alias("sd_temp"))
+    far = F.abs(F.col("temp") - F.col("mean_temp")) > F.lit(deviations) * F.col("sd_temp")
+    return (join_small_side(usable, stats, "month", name="month_temperature_stats")
+            .where(far)
+            .select("line_id", "month", "temp", "mean_temp", "sd_temp"))
+
+
 def temp_quantiles_by_month_approx(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of temperature per month,
     with rank error at most ``n / accuracy``; n is exact."""

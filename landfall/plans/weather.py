@@ -92,6 +92,20 @@ FROM r GROUP BY month
 """
 
 
+def fire_temp_outliers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings more than three standard deviations from their month's mean temperature."""
+    return ops.temp_outliers_by_month(readings(spark, tables_dir))
+
+
+FIRE_TEMP_OUTLIERS_BY_MONTH_SQL = READINGS_SQL + """
+, usable AS (SELECT * FROM readings WHERE isfinite(temp)),
+stats AS (SELECT month, avg(temp) AS mean_temp, stddev_samp(temp) AS sd_temp FROM usable GROUP BY month)
+SELECT line_id, month, temp, mean_temp, sd_temp
+FROM usable JOIN stats USING (month)
+WHERE abs(temp - mean_temp) > 3.0 * sd_temp
+"""
+
+
 def fire_temp_quantiles_by_month_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th temperature percentiles per month."""
     return ops.temp_quantiles_by_month_approx(readings(spark, tables_dir))

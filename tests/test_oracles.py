@@ -37,6 +37,7 @@ CASES = [
     (weather.fire_max_by_cell_month, weather.FIRE_MAX_BY_CELL_MONTH_SQL),
     (weather.fire_stats_by_month, weather.FIRE_STATS_BY_MONTH_SQL),
     (weather.fire_wind_temp_correlation_by_month, weather.FIRE_WIND_TEMP_CORRELATION_BY_MONTH_SQL),
+    (weather.fire_temp_outliers_by_month, weather.FIRE_TEMP_OUTLIERS_BY_MONTH_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.word_count_drop_empty, text.WORD_COUNT_DROP_EMPTY_SQL),
     (text.word_count_by_source, text.WORD_COUNT_BY_SOURCE_SQL),

@@ -92,3 +92,18 @@ def test_correlation_by_month(spark):
     assert got["feb"][0] == 3 and got["feb"][1] == pytest.approx(-1.0)
     assert got["mar"] == (2, None)
     assert got["apr"] == (1, None)
+
+
+def test_temperature_outliers_by_month(spark):
+    # Made-up readings: ten ordinary days and one very hot one in jul, a NaN
+    # reading, and a month with a single reading (no deviation, no outlier).
+    temps = [20.0] * 10 + [60.0]
+    data = [(i, "jul", t, 1.0) for i, t in enumerate(temps)]
+    data += [(50, "jul", float("nan"), 1.0), (60, "aug", 99.0, 1.0)]
+    readings = spark.createDataFrame(data, "line_id bigint, month string, temp double, wind double")
+    got = rows(ops.temp_outliers_by_month(readings))
+    assert [r[:3] for r in got] == [[10, "jul", 60.0]]
+    mean = sum(temps) / len(temps)
+    assert got[0][3] == pytest.approx(mean)
+    sd = math.sqrt(sum((t - mean) ** 2 for t in temps) / (len(temps) - 1))
+    assert got[0][4] == pytest.approx(sd)
