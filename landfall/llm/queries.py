@@ -6,12 +6,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import (
-    bpe, decontaminate, language, language_scores, personal_data, sharding, token_counts, toxicity, vector_search)
+    bpe, decontaminate, language, language_scores, personal_data, sharding, similar_documents,
+    token_counts, toxicity, vector_search)
 
 SHARDS = 24
 NEIGHBOURS = 20
@@ -122,3 +124,9 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of unigram tokens in every document."""
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"),
                                      _tokenizer_file("piece_bpe_32k.model"), keep=["doc_id"])
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their three-word shingles."""
+    return similar_documents.group_similar(_table(spark, tables_dir, "documents"), "doc_id", shingle=3,
+                                           similarity=Fraction(9, 10))
