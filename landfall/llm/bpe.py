@@ -18,7 +18,7 @@ import re as stdlib_re
 import struct
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
-from itertools import chain
+from itertools import chain, pairwise
 
 import regex
 from pyspark import SparkFiles
@@ -30,8 +30,9 @@ from landfall.session import new_run_dir
 
 # How byte-level BPE cuts text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-FREQUENT_WORDS = 50_000
+FREQUENT_WORDS = 20_000
 LONGEST_FREQUENT = 64  # bytes; longer words are merged when met
+SHORT_WORD = 200  # bytes
 REMEMBERED = 400_000  # words whose ids a worker keeps at hand
 
 
@@ -61,35 +62,56 @@ class Vocabulary:
         self.byte_ids = [0] * 256
         for letter, byte in letters.items():
             self.byte_ids[byte] = ids[letter]
-        self.merges = {}
+        self.merges, self.merged = {}, []  # rank by both ids in one number, and the new id by rank
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[ids[left], ids[right]] = rank, ids[left + right]
+            self.merges[ids[left] << 32 | ids[right]] = rank
+            self.merged.append(ids[left + right])
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word: the pair of lowest rank is merged first, the
         leftmost of equals, until no pair can be merged."""
-        merges = self.merges
-        ids = [self.byte_ids[b] for b in word]
-        heap = [(*found, at, at + 1) for at in range(len(ids) - 1) if (found := merges.get((ids[at], ids[at + 1])))]
-        heap = [(rank, left, right, new) for rank, new, left, right in heap]
-        if not heap:
-            return ids
+        ids = [*map(self.byte_ids.__getitem__, word)]
+        return self._merge_short(ids) if len(ids) <= SHORT_WORD else self._merge_long(ids)
+
+    def _merge_short(self, ids: list[int]) -> list[int]:
+        """Looks through the ranks of all pairs at each step, the fastest way for few pairs."""
+        rank_of, none = self.merges.get, len(self.merged)
+        ranks = [rank_of(left << 32 | right, none) for left, right in pairwise(ids)]
+        while ranks and (best := min(ranks)) < none:
+            at = ranks.index(best)
+            new = ids[at] = self.merged[best]
+            del ids[at + 1], ranks[at]
+            if at < len(ranks):
+                ranks[at] = rank_of(new << 32 | ids[at + 1], none)
+            if at:
+                ranks[at - 1] = rank_of(ids[at - 1] << 32 | new, none)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """Keeps the pairs in a heap, so the time stays near the word's length."""
+        rank_of, merged, size = self.merges.get, self.merged, len(ids)
+        # Each candidate is one number: its rank, then the place of its left part.
+        heap = [rank << 32 | at for at in range(size - 1)
+                if (rank := rank_of(ids[at] << 32 | ids[at + 1])) is not None]
         heapq.heapify(heap)
-        after = [*range(1, len(ids) + 1)]
-        before = [*range(-1, len(ids) - 1)]
+        after, before = [*range(1, size + 1)], [*range(-1, size - 1)]
         while heap:
-            rank, left, right, new = heapq.heappop(heap)
-            if ids[left] < 0 or after[left] != right or merges.get((ids[left], ids[right]), (-1,))[0] != rank:
+            best = heapq.heappop(heap)
+            left, rank = best & 0xFFFFFFFF, best >> 32
+            right = after[left]
+            if ids[left] < 0 or right >= size or rank_of(ids[left] << 32 | ids[right]) != rank:
                 continue
-            ids[left], ids[right] = new, -1
+            new = ids[left] = merged[rank]
+            ids[right] = -1
             end = after[left] = after[right]
-            if end < len(ids):
+            if end < size:
                 before[end] = left
-                if found := merges.get((new, ids[end])):
-                    heapq.heappush(heap, (found[0], left, end, found[1]))
-            if (start := before[left]) >= 0 and (found := merges.get((ids[start], new))):
-                heapq.heappush(heap, (found[0], start, left, found[1]))
+                if (rank := rank_of(new << 32 | ids[end])) is not None:
+                    heapq.heappush(heap, rank << 32 | left)
+            start = before[left]
+            if start >= 0 and (rank := rank_of(ids[start] << 32 | new)) is not None:
+                heapq.heappush(heap, rank << 32 | start)
         return [i for i in ids if i >= 0]
 
 
@@ -203,22 +225,23 @@ class Tokenizer:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", limit: int = FREQUENT_WORDS) -> list[str]:
-    """The ``limit`` most frequent words over all texts, ties in byte order. Each
-    task counts its own texts first, so a very common word is shuffled once a task."""
+    """The words of the ``limit`` most frequent pieces between white space over all
+    texts, ties in byte order. Each task counts its own texts first, so a very
+    common piece is shuffled once a task."""
     def count(batches):
         import pyarrow as pa
 
         for batch in batches:
             counts: Counter = Counter()
             for content in batch.column(0).to_pylist():
-                counts.update(WORDS.findall(content or ""))
+                counts.update((content or "").split())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     counted = docs.select(F.col(text).cast("string")).mapInArrow(count, "word string, n long")
     top = (counted.where(F.octet_length("word") <= LONGEST_FREQUENT).groupBy("word").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "word").limit(limit))
-    return [row.word for row in top.select("word").collect()]
+    return sorted({word for row in top.select("word").collect() for word in WORDS.findall(f" {row.word}")})
 
 
 def share_file(spark: SparkSession, content: bytes, name: str) -> str:

@@ -97,11 +97,12 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     def digest(tokenizer: bpe.Tokenizer, texts: list[str]) -> list[list]:
+        numerals = [str(i) for i in range(len(tokenizer.vocabulary.token_bytes))]
         sizes, ids_digests, text_digests = [], [], []
         for text in texts:
             ids = tokenizer.encode(text)
             sizes.append(len(ids))
-            ids_digests.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+            ids_digests.append(hashlib.sha256(",".join(map(numerals.__getitem__, ids)).encode()).hexdigest())
             text_digests.append(hashlib.sha256(tokenizer.decode(ids).encode()).hexdigest())
         return [sizes, ids_digests, text_digests]
 

@@ -59,9 +59,9 @@ def shingle_sets(hasher: WordHasher, texts: list[bytes | None], size: int) -> li
 
 
 def node_of(shingles: np.ndarray) -> int:
-    """A 63-bit hash of a set: equal sets are one node."""
+    """A 62-bit hash of a set: equal sets are one node."""
     total = mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))
-    return int(mix(total)[0] >> np.uint64(1))
+    return int(mix(total)[0] >> np.uint64(2))
 
 
 class Segments:
@@ -86,27 +86,33 @@ class Segments:
         where the segments begin."""
         high = self.lows[level + 1] - 1
         differences = int((high + int(high / self.similarity)) * (1 - self.similarity) / (1 + self.similarity))
-        filled = self.lows[level] / (differences + 1)
-        count = differences + 2 + int(1.5 * (differences + 1) * np.exp(-filled)) if differences else 0
+        if not differences:
+            return 0, np.zeros(0, np.uint64)
+        # Enough segments that more than ``differences`` of them hold a shingle, almost always.
+        empty = np.exp(-self.lows[level] / (differences + 1))
+        count = int((differences + 1) / (1 - empty) + 3 * np.sqrt((differences + 1) * empty) + 2)
         return differences, np.array([(at << 64) // count for at in range(count)], np.uint64)
 
-    def of(self, shingles: np.ndarray) -> np.ndarray:
+    def of(self, shingles: np.ndarray) -> list[np.ndarray]:
+        """Segment hashes for the level below the set's own, and for its own."""
         own = self._level(len(shingles))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(1)), dtype=np.uint64)])
         stated = []
-        for level in range(max(0, own - 1), own + 1):
-            differences, cuts = self.cuts(level)
-            if not differences:
-                continue  # only equal sets are similar
+        for level in (own - 1, own):
+            differences, cuts = self.cuts(level) if level >= 0 else (0, None)
+            if not differences:  # only equal sets are similar
+                stated.append(np.zeros(0, np.uint64))
+                continue
             places = np.append(np.searchsorted(shingles, cuts), len(shingles))
             full = np.flatnonzero(np.diff(places))
             label = (np.uint64(level) << np.uint64(32)) + full.astype(np.uint64)
-            stated.append(mix(sums[places[full + 1]] - sums[places[full]] + mix(label)))
+            hashes = mix(sums[places[full + 1]] - sums[places[full]] + mix(label))
             if len(full) <= differences:
                 # Too few segments hold anything to be sure of a common one with a set
                 # that has this fault too; such sets also meet at every shingle.
-                stated.append(mix(shingles + mix(np.array([level + (1 << 40)], np.uint64))))
-        return np.concatenate(stated) if stated else np.zeros(0, np.uint64)
+                hashes = np.append(hashes, mix(shingles + mix(np.array([level + (1 << 40)], np.uint64))))
+            stated.append(hashes)
+        return stated
 
 
 def _stars(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -131,11 +137,12 @@ def _state_segments(size: int, similarity: Fraction, shards: int):
         hasher, segments = WordHasher(), Segments(similarity)
         for batch in batches:
             sets = {node_of(s): s for s in shingle_sets(hasher, batch.column(0).to_pylist(), size) if len(s)}
-            stated = [segments.of(s) for s in sets.values()]
+            # A set is two nodes here, one for each level it takes part in.
+            stated = [hashes for s in sets.values() for hashes in segments.of(s)]
             if not sum(map(len, stated)):
                 continue
             owner = np.repeat(np.arange(len(stated)), [len(s) for s in stated])
-            stated, nodes = np.concatenate(stated), np.array(list(sets), np.int64)
+            stated, nodes = np.concatenate(stated), np.array([2 * n + own for n in sets for own in (0, 1)], np.int64)
             shard = stated % np.uint64(shards)
             for at in range(shards):
                 own = shard == at
@@ -243,7 +250,8 @@ def group_similar(docs: DataFrame, key: str, text: str = "text", shingle: int =
 
     one_each = described.where("_id is not null and _node is not null").groupBy("_node").agg(
         F.min("_id").alias("_id"), F.first("n_shingles").alias("n_shingles"))
-    members = cut_lineage(one_each.join(families, F.col("_node") == F.col("node")).select(
+    both_levels = one_each.withColumn("_own", F.explode(F.array(F.lit(0), F.lit(1))))
+    members = cut_lineage(both_levels.join(families, F.col("_node") * 2 + F.col("_own") == F.col("node")).select(
         "_id", "n_shingles", F.col("component").alias("_family")), "families")
     sizes = members.groupBy("_family").agg((F.sum("n_shingles") / BLOCK_SHINGLES).alias("_weight"))
     tasks = max(1, int(-(-(sizes.where("_weight <= 1").agg(F.sum("_weight")).first()[0] or 0) // 1)))
