@@ -11,6 +11,18 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+PIECE_BYTES = 4 << 20
+
+
+def pieces(batches: Iterator[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes at most, so that what is made
+    from long texts never fills the memory. A row is never cut."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(size, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_texts(df: DataFrame, make: Callable[[], Callable[[list], Sequence[Sequence]]],
               fields: str, text: str = "text", keep: Sequence[str] | None = None,
               binary: bool = False) -> DataFrame:
@@ -33,7 +45,7 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[list], Sequence[Sequen
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
+        for batch in pieces(batches):
             values = compute(batch.column(0).to_pylist())
             columns = [pa.array(v, type=f.type) for v, f in zip(values, arrow, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], *columns], names=schema.names)

@@ -25,7 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.batches import map_texts
+from landfall.llm.batches import PIECE_BYTES, map_texts, pieces
 from landfall.session import new_run_dir
 
 # How byte-level BPE cuts text into words before merging.
@@ -231,7 +231,7 @@ def frequent_words(docs: DataFrame, text: str = "text", limit: int = FREQUENT_WO
     def count(batches):
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in pieces(batches, 4 * PIECE_BYTES):
             counts: Counter = Counter()
             for content in batch.column(0).to_pylist():
                 counts.update((content or "").split())

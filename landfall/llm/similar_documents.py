@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.batches import PIECE_BYTES, pieces
 from landfall.llm.components import connected_components
 from landfall.llm.word_hashes import WordHasher, mix, slices
 from landfall.operators.joins import join_small_side
@@ -32,7 +33,7 @@ from landfall.session import cut_lineage
 
 SHINGLE_WORDS = 5
 SIMILARITY = Fraction(8, 10)
-SHARD_BYTES = 64 << 20  # text whose segments meet in one task, about
+SHARD_BYTES = 32 << 20  # text whose segments meet in one task, about
 BLOCK_SHINGLES = 750_000  # shingles searched in one block, about
 
 
@@ -135,7 +136,7 @@ def _state_segments(size: int, similarity: Fraction, shards: int):
     """Turns texts into packed rows: the segments that fall into a shard, and whose they are."""
     def state(batches):
         hasher, segments = WordHasher(), Segments(similarity)
-        for batch in batches:
+        for batch in pieces(batches, 4 * PIECE_BYTES):
             sets = {node_of(s): s for s in shingle_sets(hasher, batch.column(0).to_pylist(), size) if len(s)}
             # A set is two nodes here, one for each level it takes part in.
             stated = [hashes for s in sets.values() for hashes in segments.of(s)]
@@ -234,7 +235,7 @@ def group_similar(docs: DataFrame, key: str, text: str = "text", shingle: int =
 
     def describe(batches):
         hasher = WordHasher()
-        for batch in batches:
+        for batch in pieces(batches):
             sets = shingle_sets(hasher, batch.column(1).to_pylist(), shingle)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
