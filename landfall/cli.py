@@ -24,7 +24,7 @@ from landfall.sources.fire import fire_records
 from landfall.sources.landing import read_landing, read_landing_stream
 from landfall.sources.trade import trade_records
 from landfall.streaming import jobs as streams
-from landfall.streaming.running import run_to_end
+from landfall.streaming.running import run_all_to_end, run_to_end
 
 # name -> (result from landing lines, key column, value column) of each single
 # text report.
@@ -113,11 +113,10 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "compact":
             print(f"compacted through batch {streams.compact(spark, args.name, args.result)}")
         elif args.command == "ingest-stream":
-            for query in streams.start_trade_ingest(
-                    read_landing_stream(spark, args.landing_dir, "trade_lines"), args.table,
-                    args.quarantine, args.checkpoint, available_now=not args.every,
-                    processing_time=args.every):
-                run_to_end(query)
+            run_all_to_end(list(streams.start_trade_ingest(
+                read_landing_stream(spark, args.landing_dir, "trade_lines"), args.table,
+                args.quarantine, args.checkpoint, available_now=not args.every,
+                processing_time=args.every)))
     except Exception as error:
         print(f"landfall {args.command} failed: {error}", file=sys.stderr)
         return 1

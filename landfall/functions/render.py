@@ -15,5 +15,6 @@ def render_double(value: Column | str) -> Column:
 
 
 def key_value_line(key: Column, value: Column) -> Column:
-    """``key<TAB>value``, the line format of the classic MapReduce text output."""
-    return F.concat(key.cast("string"), F.lit("\t"), value.cast("string"))
+    """``key<TAB>value``, the line format of the classic MapReduce text output. A
+    null value, such as the maximum of a group that has only NaN, is written as ``null``."""
+    return F.concat(key.cast("string"), F.lit("\t"), F.coalesce(value.cast("string"), F.lit("null")))

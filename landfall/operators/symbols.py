@@ -85,13 +85,13 @@ def entropy_from_count_files(counts: DataFrame) -> DataFrame:
 
     Per file, p = n / the count of its ``Total`` line (the last one, should a
     file hold several); one row per other line, repeated keys included. Files
-    without a ``Total`` line give no rows. The totals are one row per file and
+    without a ``Total`` line give no rows; a total of 0 gives null shares. The totals are one row per file and
     are joined back, broadcast when their measured size allows.
     """
     totals = (counts.where(F.col("key") == TOTAL_KEY)
               .groupBy("source")
               .agg(F.max_by("n", "line_no").alias("_total")))
-    p = F.col("n") / F.col("_total")
+    p = F.try_divide("n", "_total")
     return (join_small_side(counts.where(F.col("key") != TOTAL_KEY), totals, "source",
                             name="count_file_totals")
             .select("source", F.col("key").alias("symbol"), "n", p.alias("p"),

@@ -219,14 +219,14 @@ def value_change_by_country_year(records: DataFrame) -> DataFrame:
                                  F.col("previous_trade_usd")).alias("growth")))
 
 
-def distinct_commodities_approx(records: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct commodity codes per country.
+def distinct_commodities_approx(records: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Estimate of distinct commodity codes per country from a HyperLogLog sketch.
 
-    With ``relative_sd`` 0.01 the estimate stays within 5% of the exact count.
+    With ``2^14`` cells the estimate stays within 5% of the exact count.
     """
     return (records.groupBy("country_or_area")
             .agg(_rows().alias("n"),
-                 F.approx_count_distinct("comm_code", relative_sd).cast("double")
+                 F.hll_sketch_estimate(F.hll_sketch_agg("comm_code", lg_size)).cast("double")
                  .alias("n_commodities")))
 
 

@@ -53,12 +53,12 @@ def word_frequency_entropy(lines: DataFrame) -> DataFrame:
     return shares(word_count(lines), "word")
 
 
-def distinct_words_approx(lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per source: exact word count and a HyperLogLog++ estimate of distinct
-    words (within 5% of the exact count at ``relative_sd`` 0.01)."""
+def distinct_words_approx(lines: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Per source: exact word count and an estimate of distinct words from a
+    HyperLogLog sketch of ``2^lg_size`` cells (14: within 5% for any file, few words included)."""
     return (explode_words(lines, keep=("source",)).groupBy("source")
             .agg(_rows().alias("n_words"),
-                 F.approx_count_distinct("word", relative_sd).cast("double").alias("n_distinct")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_size)).cast("double").alias("n_distinct")))
 
 
 def frequent_words(lines: DataFrame, support: float = 0.001) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import records, symbols
@@ -71,7 +73,7 @@ def run_fasta_entropy(spark: SparkSession, lines: DataFrame, work_dir: str,
     With ``output_path`` the ``symbol<TAB>entropy_bits`` lines are written
     there (an existing folder is refused). Returns ``(symbol, n, p, entropy_bits)``.
     """
-    intermediate = f"{work_dir.rstrip('/')}/intermediate"
+    intermediate = f"{work_dir.rstrip('/')}/intermediate-{uuid.uuid4().hex}"
     counts = symbols.symbol_counts(sequence_lines(lines))
     write_key_values(counts, intermediate, "symbol", "n")
     stage_two = symbols.entropy_from_counts(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators import trade as ops
+from landfall.operators.joins import join_small_side
 from landfall.plans.store import VersionedStore
 from landfall.session import cut_lineage, new_run_dir
 from landfall.sources.landing import read_table
@@ -74,11 +75,15 @@ def merge_latest_revisions(spark: SparkSession, records: DataFrame, store_dir: s
     """Upsert ``records`` into the stored latest-revision table.
 
     Per natural key the row with the later (received_at, line_id) wins, so a
-    later load only replaces rows that are older; ``versions`` adds up.
+    later load only replaces rows that are older; ``versions`` adds up. The
+    files merged so far are stored in the same commit, and their records are
+    left out of later loads, so a load can be repeated.
     """
     store = VersionedStore(spark, store_dir)
-    merged = ops.latest_by_key(store.read("latest", REVISION_SCHEMA).unionByName(ops.latest_revision(records)))
-    return store.commit({"latest": merged})
+    done = store.read("sources", "source string")
+    new = join_small_side(records, done, "source", "left_anti", name="merged_sources")
+    merged = ops.latest_by_key(store.read("latest", REVISION_SCHEMA).unionByName(ops.latest_revision(new)))
+    return store.commit({"latest": merged, "sources": done.union(new.select("source").distinct())})
 
 
 def read_latest_revisions(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -23,6 +24,8 @@ RECORD_SCHEMA = ("line_id bigint, source string, line_no int, received_at timest
                  "category string, footnote string, year int")
 
 QUARANTINE_COLUMNS = ["line_id", "source", "line_no", "received_at", "line", "error"]
+QUARANTINE_SCHEMA = ("line_id bigint, source string, line_no int, received_at timestamp, "
+                     "line string, error string")
 
 
 def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -32,60 +35,73 @@ def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def _sources_in(spark: SparkSession, path: str) -> DataFrame | None:
+# Hidden folder in the record table: one row for each file of each complete run.
+# Readers of the table skip it, as they skip every name starting with "_".
+MANIFEST_FOLDER = "_runs"
+MANIFEST_SCHEMA = "run string, source string"
+
+
+def _manifest(spark: SparkSession, table_path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path).select("source").distinct()
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table_path.rstrip('/')}/{MANIFEST_FOLDER}")
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
-# Hidden folder in the record table listing the files whose records and
-# quarantined lines are both committed; readers of the table skip it, as
-# they skip every name starting with "_".
-LEDGER_FOLDER = "_ingested_sources"
-
-
 def ingest_trade(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Append parsed records to ``table_path`` (Parquet, partitioned by year)
-    and unparseable lines with their reason to ``quarantine_path``.
-
-    Each output is written by one job commit and skips the files it already
-    holds, so a run stopped before, between or after the two commits is
-    completed by the next run without losing or repeating rows. Once both are
-    committed the run's files are added to a ledger in the table folder, and
-    later runs do not parse them again.
+    """Add parsed records to ``table_path`` (Parquet, by run and year) and
+    unparseable lines with their reason to ``quarantine_path`` (by run).
+
+    Both outputs of a run go to folders of their own. Once both are complete,
+    the run and its files are listed in a manifest in the table folder by a
+    single file commit. Only listed runs are read and only their files are
+    skipped by later runs, so a run stopped at any point is redone as a whole.
+    One ingest at a time may write to a table.
     """
-    ledger = f"{table_path.rstrip('/')}/{LEDGER_FOLDER}"
-
-    def without_sources_in(df: DataFrame, path: str, name: str) -> DataFrame:
-        seen = _sources_in(spark, path)
-        # One row per loaded file: broadcast when small, so the lines are not shuffled.
-        return df if seen is None else join_small_side(df, seen, "source", "left_anti", name=name)
-
-    todo = without_sources_in(lines, ledger, "ingested_sources")
-    good, _ = split_parsed(parse_trade_lines(without_sources_in(todo, table_path, "recorded_sources")))
-    _, bad = split_parsed(parse_trade_lines(without_sources_in(todo, quarantine_path, "quarantined_sources")))
+    run, done = uuid.uuid4().hex, _manifest(spark, table_path)
+    todo = lines if done is None else join_small_side(
+        lines, done.select("source").distinct(), "source", "left_anti", name="ingested_sources")
+    good, bad = split_parsed(parse_trade_lines(todo))
     # Rebalancing by year before the partitioned write keeps the number of
     # files per year proportional to its size: without it every scan task
     # writes one small file for each year it meets, and adaptive execution
     # splits a year holding much of the data over several writers.
     writes = [
-        lambda: good.hint("rebalance", "year").write.mode("append").partitionBy("year").parquet(table_path),
-        lambda: bad.write.mode("append").parquet(quarantine_path),
+        lambda: good.hint("rebalance", "year").write.partitionBy("year").parquet(
+            f"{table_path.rstrip('/')}/run={run}"),
+        lambda: bad.write.parquet(f"{quarantine_path.rstrip('/')}/run={run}"),
     ]
     # Both outputs parse the same lines; two driver threads let Spark run the
     # jobs side by side instead of one after the other.
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for future in [pool.submit(write) for write in writes]:
             future.result()
-    todo.select("source").distinct().write.mode("append").parquet(ledger)
+    (todo.select(F.lit(run).alias("run"), "source").distinct().coalesce(1)
+     .write.mode("append").parquet(f"{table_path.rstrip('/')}/{MANIFEST_FOLDER}"))
+
+
+def _complete_runs(spark: SparkSession, table_path: str, path: str, schema: str) -> DataFrame:
+    """Rows of the complete runs in ``path``; of all files where no run is listed,
+    as in a table that a stream writes."""
+    done = _manifest(spark, table_path)
+    if done is None:
+        return spark.read.schema(schema).parquet(path)
+    runs = [row.run for row in done.select("run").distinct().collect()]
+    return (spark.read.schema(f"{schema}, run string").option("basePath", path)
+            .parquet(*[f"{path.rstrip('/')}/run={run}" for run in runs]) if runs
+            else spark.createDataFrame([], schema))
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed record table in its column order."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(table_path).select(*RECORD_COLUMNS)
+    return _complete_runs(spark, table_path, table_path, RECORD_SCHEMA).select(*RECORD_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, table_path: str, quarantine_path: str) -> DataFrame:
+    """The lines that the complete runs of ``table_path`` could not parse."""
+    return _complete_runs(spark, table_path, quarantine_path, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
 
 
 def trade_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

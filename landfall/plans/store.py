@@ -1,9 +1,10 @@
 """A folder of stored tables that a job replaces as a whole, crash-safely.
 
 Each update writes its tables to new ``<name>/attempt=<id>`` folders, then
-records ``(version, attempt)`` in ``commits/version=<n>``. Readers use the
-attempt of the highest committed version, so an update that stopped half way
-is invisible and is simply redone; nothing is ever deleted or overwritten.
+records ``(version, attempt)`` in ``commits/attempt-<id>``. Readers use the
+attempt of the highest committed version, so an update that stopped half way,
+even while it was writing this record, is invisible and is simply redone;
+nothing is ever deleted or overwritten. One job at a time may update a store.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ class VersionedStore:
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("attempt string, version int").json(f"{self.root}/commits")
+            return (self.spark.read.schema("attempt string, version int").option("recursiveFileLookup", True)
+                    .json(f"{self.root}/commits"))
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 return None
@@ -33,7 +35,7 @@ class VersionedStore:
         commits = self._commits()
         if commits is None:
             return 0, None
-        latest = commits.orderBy(F.col("version").desc()).select("version", "attempt").first()
+        latest = commits.orderBy(F.desc("version"), F.desc("attempt")).select("version", "attempt").first()
         return (0, None) if latest is None else (latest["version"], latest["attempt"])
 
     def read(self, name: str, schema: str) -> DataFrame:
@@ -50,5 +52,5 @@ class VersionedStore:
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{self.root}/{name}/attempt={attempt}")
         marker = self.spark.createDataFrame([(attempt, version + 1)], "attempt string, version int")
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/version={version + 1}")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/attempt-{attempt}")
         return version + 1

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.operators import deliveries
 from landfall.operators import trade as ops
 from landfall.sources.landing import read_table
-from landfall.sources.trade import trade_records
+from landfall.sources.trade import checked_lines, trade_records
 
 TABLE = "trade_lines"
 
@@ -17,6 +17,11 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trade_records(read_table(spark, tables_dir, TABLE))
 
 
+def checked_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records for reports that select some of them: every record must parse."""
+    return trade_records(checked_lines(read_table(spark, tables_dir, TABLE)))
+
+
 # Typed records in SQL, shared by the statements below.
 RECORDS_SQL = """
 WITH f AS (
@@ -89,7 +94,7 @@ FROM records GROUP BY flow, year
 
 def trade_quantity_by_flow(spark: SparkSession, tables_dir: str, year: int = 2016) -> DataFrame:
     """Quantity per flow in one year, empty quantities as 0.0."""
-    return ops.quantity_by_flow(records(spark, tables_dir), year)
+    return ops.quantity_by_flow(checked_records(spark, tables_dir), year)
 
 
 TRADE_QUANTITY_BY_FLOW_SQL = RECORDS_SQL + """
@@ -121,7 +126,7 @@ SELECT year, avg(trade_usd) AS avg_trade_usd FROM records GROUP BY year
 def trade_avg_value_by_unit_category_year(spark: SparkSession, tables_dir: str,
                                           country: str = "Brazil", flow: str = "Export") -> DataFrame:
     """For one country and flow: records and mean value per unit, category and year."""
-    return ops.avg_value_by_unit_category_year(records(spark, tables_dir), country, flow)
+    return ops.avg_value_by_unit_category_year(checked_records(spark, tables_dir), country, flow)
 
 
 TRADE_AVG_VALUE_BY_UNIT_CATEGORY_YEAR_SQL = RECORDS_SQL + """
@@ -300,7 +305,7 @@ def trade_value_median_by_year_approx(spark: SparkSession, tables_dir: str) -> D
 
 def trade_unit_value_by_commodity_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value per unit of quantity per commodity code, unit and year."""
-    return ops.unit_value_by_commodity_year(records(spark, tables_dir))
+    return ops.unit_value_by_commodity_year(checked_records(spark, tables_dir))
 
 
 TRADE_UNIT_VALUE_BY_COMMODITY_YEAR_SQL = RECORDS_SQL + """

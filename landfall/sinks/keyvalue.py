@@ -43,5 +43,5 @@ def write_key_values(df: DataFrame, path: str, key: Column | str, value: Column
 
 def read_key_values(spark: SparkSession, path: str) -> DataFrame:
     """Read ``key<TAB>count`` text back as ``(key, n)``, splitting at the last tab."""
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
     return count_records(lines, keep=())

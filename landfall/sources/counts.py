@@ -21,7 +21,7 @@ def count_records(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "source"
     line = F.col("line")
     count_text = F.substring_index(line, "\t", -1)
     has_tab = F.instr(line, "\t") > 0
-    valid = has_tab & count_text.rlike("^[0-9]+$")
+    valid = has_tab & count_text.rlike(r"\A[0-9]+\z")
     checked = F.when(valid, count_text).otherwise(
         F.raise_error(F.concat(F.lit("not a key<TAB>count line: "), line)))
     key = F.when(has_tab, F.expr(

@@ -33,6 +33,29 @@ def _fields(line: Column) -> Column:
     return F.split(line, ";", _SPLIT_LIMIT)
 
 
+def _parse_error(f: Column) -> Column:
+    """Why the split line ``f`` is no complete record; null when it is one."""
+    def bad(i, to, nullable):
+        raw = F.get(f, i)
+        broken = raw.try_cast(to).isNull()
+        return (raw != "") & broken if nullable else broken
+
+    return (F.when(F.size(f) < TRADE_FIELDS, F.lit("too few fields"))
+            .when(bad(1, "int", False), F.lit("year is not an integer"))
+            .when(bad(5, "double", False), F.lit("trade_usd is not a number"))
+            .when(bad(6, "double", True), F.lit("weight_kg is not a number"))
+            .when(bad(8, "double", True), F.lit("quantity is not a number")))
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` as they are, failing the job at the first record that does not
+    parse. For reports that select records: without this a bad record that the
+    selection leaves out would go unnoticed."""
+    error = _parse_error(_fields(F.col("line")))
+    return lines.where(F.when(is_trade_header("line") | error.isNull(), F.lit(True)).otherwise(
+        F.raise_error(F.concat(error, F.lit(": "), F.col("line"))).cast("boolean")))
+
+
 def trade_records(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "source", "received_at")) -> DataFrame:
     """Typed trade records; a record that lacks a field, or whose numeric field
     does not parse, fails the job when that field is used.
@@ -80,17 +103,6 @@ def parse_trade_lines(lines: DataFrame) -> DataFrame:
         parsed = raw.try_cast(to)
         return F.when(raw == "", F.lit(None).cast(to)).otherwise(parsed) if nullable else parsed
 
-    def bad(i, to, nullable):
-        raw = text(i)
-        broken = raw.try_cast(to).isNull()
-        return (raw != "") & broken if nullable else broken
-
-    short = F.size(f) < TRADE_FIELDS
-    error = (F.when(short, F.lit("too few fields"))
-             .when(bad(1, "int", False), F.lit("year is not an integer"))
-             .when(bad(5, "double", False), F.lit("trade_usd is not a number"))
-             .when(bad(6, "double", True), F.lit("weight_kg is not a number"))
-             .when(bad(8, "double", True), F.lit("quantity is not a number")))
     footnote = F.get(f, TRADE_FIELDS)
     typed = [text(0).alias("country_or_area"),
              number(1, "int", False).alias("year"),
@@ -104,4 +116,4 @@ def parse_trade_lines(lines: DataFrame) -> DataFrame:
     return (lines.where(~is_trade_header("line"))
             .withColumn("_f", _fields(F.col("line")))
             .select("line_id", "source", "line_no", "received_at", "line", *typed,
-                    error.alias("error")))
+                    _parse_error(f).alias("error")))

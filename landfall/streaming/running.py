@@ -90,20 +90,23 @@ def compact_result(spark: SparkSession, result_dir: str, keys: list[str], values
                    schema: str) -> int | None:
     """Store the current result as a snapshot, so that later reads skip the
     update folders it covers; returns the last batch it covers (None before
-    the first batch).
+    the second batch).
 
-    Safe while the stream runs: the snapshot covers the batches published
-    when it starts, and is committed as a new version of a
-    :class:`~landfall.plans.store.VersionedStore`; no update is removed.
+    Safe while the stream runs: the newest batch may still be being published,
+    so the snapshot covers those before it only. It is committed as a new
+    version of a :class:`~landfall.plans.store.VersionedStore`; no update is
+    removed.
     """
     try:
-        upto = _updates(spark, result_dir, schema).agg(F.max("batch_id")).first()[0]
+        batches = _updates(spark, result_dir, schema).select("batch_id").distinct()
+        newest = [row.batch_id for row in batches.orderBy(F.desc("batch_id")).limit(2).collect()]
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    if upto is None:
+    if len(newest) < 2:
         return None
+    upto = newest[1]
     covered = _published(spark, result_dir, schema).where(F.col("batch_id") <= F.lit(upto))
     marker = spark.createDataFrame([(upto,)], "batch_id bigint")
     _snapshots(spark, result_dir).commit({"rows": _latest(covered, keys, values), "upto": marker})
@@ -118,3 +121,13 @@ def run_to_end(query: StreamingQuery) -> None:
         raise error
 
 
+def run_all_to_end(queries: list[StreamingQuery]) -> None:
+    """Wait for several queries at once. When one fails the others are stopped
+    and its error is raised."""
+    waiting = list(queries)
+    try:
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(1)]
+    finally:
+        for query in waiting:
+            query.stop()

@@ -1,6 +1,7 @@
 """Jobs that write output or keep stored tables."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +11,7 @@ from landfall.plans.fasta import run_fasta_entropy
 from landfall.plans.incremental import (
     COUNTS_SCHEMA, merge_latest_revisions, read_latest_revisions, update_flow_year_counts,
 )
-from landfall.plans.ingest import ingest_trade, read_ingested
+from landfall.plans.ingest import ingest_trade, read_ingested, read_quarantine
 from landfall.plans.reports import REPORT_NAMES, report_cube, reports_from_cube, run_trade_reports
 from landfall.plans.store import VersionedStore
 from landfall.sources.trade import trade_records
@@ -56,20 +57,20 @@ def test_a_bad_record_fails_the_whole_run(spark, scratch):
     with pytest.raises(PySparkException):
         run_trade_reports(spark, records, f"{scratch}/bad")
     assert spark.read.format("text").load(f"{scratch}").where("false").count() == 0
-    import os
     assert not os.path.exists(f"{scratch}/bad/trade_count_by_year")
 
 
 def test_fasta_entropy_job_reruns(spark, scratch):
     lines = landing(spark, [">s", "AACG", ">t", "AACT"])
-    first = rows(run_fasta_entropy(spark, lines, f"{scratch}/run1", f"{scratch}/out"))
-    again = rows(run_fasta_entropy(spark, lines, f"{scratch}/run2"))
+    first = rows(run_fasta_entropy(spark, lines, f"{scratch}/work", f"{scratch}/out"))
+    again = rows(run_fasta_entropy(spark, lines, f"{scratch}/work"))
     assert first == again == [["A", 4, 0.5, 0.5], ["C", 2, 0.25, 0.5], ["G", 1, 0.125, 0.375],
                               ["T", 1, 0.125, 0.375]]
     assert [r.value for r in spark.read.text(f"{scratch}/out").collect()] == [
         "A\t0.5", "C\t0.5", "G\t0.375", "T\t0.375"]
-    inter = [r.value for r in spark.read.text(f"{scratch}/run1/intermediate").collect()]
-    assert inter == ["A\t4", "C\t2", "G\t1", "T\t1", "Total\t8"]
+    for attempt in os.listdir(f"{scratch}/work"):
+        inter = [r.value for r in spark.read.text(f"{scratch}/work/{attempt}").collect()]
+        assert inter == ["A\t4", "C\t2", "G\t1", "T\t1", "Total\t8"]
 
 
 def test_ingest_quarantines_and_reruns_once(spark, scratch):
@@ -82,7 +83,7 @@ def test_ingest_quarantines_and_reruns_once(spark, scratch):
     table = read_ingested(spark, f"{scratch}/t")
     assert rows(table.select("line_id", "year", "footnote", "weight_kg")) == [
         [2, 2016, "note", None], [3, 2015, None, 3.0], [4, 2016, None, None]]
-    quarantine = spark.read.parquet(f"{scratch}/q")
+    quarantine = read_quarantine(spark, f"{scratch}/t", f"{scratch}/q")
     assert rows(quarantine.select("line_id", "error")) == [[5, "year is not an integer"], [6, "too few fields"]]
 
 
@@ -103,7 +104,10 @@ def test_incremental_counts_ignore_an_uncommitted_update(spark, scratch):
                                   "b": (["P;2016;1;x;F;1;;u;;c"], _day(2))})
     store = f"{scratch}/store"
     update_flow_year_counts(spark, lines, store, sources_per_batch=1, max_batches=1)
-    # A stopped update: tables written under a new attempt but never committed.
+    # Stopped updates: tables written under a new attempt but never committed, and
+    # a commit record that was only begun.
+    os.makedirs(f"{store}/commits/attempt-stale/_temporary/0")
+    os.makedirs(f"{store}/commits/version=2/_temporary/0")
     spark.createDataFrame([("F", 2016, 99)], COUNTS_SCHEMA).write.parquet(f"{store}/counts/attempt=stale")
     update_flow_year_counts(spark, lines, store, sources_per_batch=1)
     assert rows(VersionedStore(spark, store).read("counts", COUNTS_SCHEMA)) == [["F", 2016, 2]]
@@ -115,6 +119,7 @@ def test_latest_revision_store(spark, scratch):
     newer = trade_records(landing_files(spark, {"c": (["P;2016;1;x;F;12;;u;;c"], _day(3))}, start_id=20))
     store = f"{scratch}/latest"
     merge_latest_revisions(spark, first, store)
+    merge_latest_revisions(spark, first, store)  # a repeated load changes nothing
     merge_latest_revisions(spark, older, store)
     assert rows(read_latest_revisions(spark, store).select("line_id", "trade_usd", "versions")) == [[1, 10.0, 2]]
     merge_latest_revisions(spark, newer, store)
@@ -133,22 +138,36 @@ def test_operators_run_on_the_ingested_table(spark, scratch):
     assert "PartitionFilters: [isnotnull(year" in plan
 
 
-def test_ingest_completes_a_run_stopped_between_its_commits(spark, scratch):
-    from landfall.plans.ingest import split_parsed
-    from landfall.sources.trade import parse_trade_lines
+def test_ingest_redoes_a_stopped_run(spark, scratch):
+    import shutil
     lines = landing_files(spark, {
-        "mixed": [HEADER, "P;2016;1;x;F;1;;u;;c", "P;year;1;x;F;1;;u;;c"],
-        "good": ["Q;2017;1;x;F;2;;u;;c"],
+        "mixed": [HEADER, "P;2016;1;x;F;1;;u;;c", "P;year;1;x;F;1;;u;;c", "P;2017;1;x;F;1;;u;;c"],
         "bad": ["P;2016;1"],
     })
-    good, bad = split_parsed(parse_trade_lines(lines))
-    # Stopped runs: one committed only the records, one only the quarantine.
-    good.write.partitionBy("year").parquet(f"{scratch}/t1")
-    bad.write.parquet(f"{scratch}/q2")
-    for table, quarantine in ((f"{scratch}/t1", f"{scratch}/q1"), (f"{scratch}/t2", f"{scratch}/q2")):
-        for _ in range(2):
-            ingest_trade(spark, lines, table, quarantine)
-            assert rows(read_ingested(spark, table).select("line_id", "country_or_area")) == [
-                [2, "P"], [4, "Q"]]
-            assert rows(spark.read.parquet(quarantine).select("line_id", "error")) == [
-                [3, "year is not an integer"], [5, "too few fields"]]
+    ingest_trade(spark, lines.where("source = 'none'"), f"{scratch}/t", f"{scratch}/q")
+    # What a stopped run leaves: one of a file's two years, and no entry in the manifest.
+    ingest_trade(spark, lines, f"{scratch}/other", f"{scratch}/other-q")
+    (run,) = [d for d in os.listdir(f"{scratch}/other") if d.startswith("run=")]
+    shutil.copytree(f"{scratch}/other/{run}/year=2016", f"{scratch}/t/{run}/year=2016")
+    for _ in range(2):
+        ingest_trade(spark, lines, f"{scratch}/t", f"{scratch}/q")
+        assert rows(read_ingested(spark, f"{scratch}/t").select("line_id", "year")) == [[2, 2016], [4, 2017]]
+        assert rows(read_quarantine(spark, f"{scratch}/t", f"{scratch}/q").select("line_id", "error")) == [
+            [3, "year is not an integer"], [5, "too few fields"]]
+
+
+def test_a_bad_record_outside_the_selection_fails_the_report(spark):
+    from landfall.sources.trade import checked_lines
+    lines = landing(spark, ["P;2016;1;x;F;1;;u;3;c", "P;2015;1;x;F;1;;u;many;c"])
+    assert rows(ops.quantity_by_flow(trade_records(lines))) == [["F", 3.0]]
+    with pytest.raises(Exception, match="quantity is not a number"):
+        ops.quantity_by_flow(trade_records(checked_lines(lines))).collect()
+
+
+def test_null_values_and_carriage_returns_in_key_value_text(spark, scratch):
+    from landfall.sinks.keyvalue import read_key_values, write_key_values
+    table = spark.createDataFrame([("a", None), ("b", 2)], "k string, n long")
+    write_key_values(table, f"{scratch}/nulls", "k", "n")
+    assert [r.value for r in spark.read.text(f"{scratch}/nulls").collect()] == ["a\tnull", "b\t2"]
+    write_key_values(spark.createDataFrame([("\r", 2)], "k string, n long"), f"{scratch}/cr", "k", "n")
+    assert rows(read_key_values(spark, f"{scratch}/cr")) == [["\r", 2]]

@@ -32,8 +32,9 @@ def test_no_single_partition_exchange_over_rows(spark, data_root):
                trade.trade_country_share_by_year(spark, f"{data_root}/sf0.001")):
         plan = plan_of(df)
         assert "PythonUDF" not in plan
-        # A scalar subquery's total is one row; no window over all rows in one task.
-        assert "Window [sum" not in plan or "partitionBy" not in plan
+        # Only aggregated rows meet in one task: no window gathers all rows there.
+        for gathered in plan.split("SinglePartition")[1:]:
+            assert "Window" not in gathered.split("Exchange")[0]
 
 
 def test_word_count_explodes_then_aggregates_partially(spark, data_root):

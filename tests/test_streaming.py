@@ -125,13 +125,12 @@ def test_compacted_result_equals_the_result_from_all_updates(spark, scratch):
     assert compact_result(spark, result, *spec) is None
     land(scratch, "trade_lines", 0, TRADE_ROUNDS[0], 1, 1)
     _run(jobs.start_trade_count_by_flow_year, spark, scratch, "trade_lines", result, checkpoint)
-    first = compact_result(spark, result, *spec)
-    assert first == 0
+    assert compact_result(spark, result, *spec) is None  # the newest batch may not be complete
     land(scratch, "trade_lines", 1, TRADE_ROUNDS[1], 10, 2)
     _run(jobs.start_trade_count_by_flow_year, spark, scratch, "trade_lines", result, checkpoint)
     # One batch after the snapshot, then a second compaction, then another batch.
     mid = rows(jobs.read_trade_count_by_flow_year(spark, result))
-    assert compact_result(spark, result, *spec) == 1
+    assert compact_result(spark, result, *spec) == 0
     assert rows(jobs.read_trade_count_by_flow_year(spark, result)) == mid
     land(scratch, "trade_lines", 2, TRADE_ROUNDS[2], 20, 3)
     _run(jobs.start_trade_count_by_flow_year, spark, scratch, "trade_lines", result, checkpoint)
