@@ -20,6 +20,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from itertools import chain, pairwise
 
+import numpy as np
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +31,13 @@ from landfall.session import new_run_dir
 
 # How byte-level BPE cuts text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# No word goes on across a space that follows something else than white space.
+BREAKS = stdlib_re.compile(r"(?<=\S)(?= )")
 FREQUENT_WORDS = 20_000
 LONGEST_FREQUENT = 64  # bytes; longer words are merged when met
 SHORT_WORD = 200  # bytes
-REMEMBERED = 400_000  # words whose ids a worker keeps at hand
+MERGED_TOGETHER = 32  # bytes; words up to this length are merged many at a time
+REMEMBERED = 400_000  # passages between breaks whose ids a worker keeps at hand
 
 
 def byte_letters() -> dict[str, int]:
@@ -44,6 +48,11 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def pack(ids: Sequence[int]) -> bytes:
+    """Token ids as bytes, four for each: small, and quick to join."""
+    return np.asarray(ids, np.int32).tobytes()
+
+
 class Vocabulary:
     """Token bytes, merge ranks and special tokens of a tokenizer file (JSON)."""
 
@@ -67,6 +76,10 @@ class Vocabulary:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[ids[left] << 32 | ids[right]] = rank
             self.merged.append(ids[left + right])
+        pairs = np.fromiter(self.merges, np.int64, len(self.merges))
+        order = np.argsort(pairs)
+        self.pairs = np.append(pairs[order], np.iinfo(np.int64).max)
+        self.ranks = np.append(np.fromiter(self.merges.values(), np.int64, len(order))[order], len(self.merged))
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word: the pair of lowest rank is merged first, the
@@ -74,6 +87,57 @@ class Vocabulary:
         ids = [*map(self.byte_ids.__getitem__, word)]
         return self._merge_short(ids) if len(ids) <= SHORT_WORD else self._merge_long(ids)
 
+    def merge_all(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word (none empty), as ``merge`` gives them, packed. Each
+        step merges the next pair of every word that still has one."""
+        none, merged = len(self.merged), np.array([*self.merged, 0])
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        found: list = [None] * len(words)
+
+        def rank_of(left, right):
+            pair = left << 32 | right
+            at = np.searchsorted(self.pairs, pair)
+            return np.where(self.pairs[at] == pair, self.ranks[at], none)
+
+        ids = np.array(self.byte_ids)[np.frombuffer(b"".join(words), np.uint8)]
+        numbers = np.arange(len(words))  # of the words still at work
+        ends = np.cumsum(sizes)
+        ranks = np.append(rank_of(ids[:-1], ids[1:]), none)  # of each id with the next one of its word
+        ranks[ends - 1] = none
+        while len(numbers):
+            starts = ends - sizes
+            best = np.minimum.reduceat(ranks, starts)
+            going = best < none
+            if not going.all():
+                done = np.flatnonzero(~going)
+                packed = pack(ids)
+                for number, start, end in zip(numbers[done].tolist(), (4 * starts[done]).tolist(), (4 * ends[done]).tolist()):
+                    found[number] = packed[start:end]
+                stay = np.repeat(going, sizes)
+                ids, ranks, numbers, sizes, best = ids[stay], ranks[stay], numbers[going], sizes[going], best[going]
+                ends = np.cumsum(sizes)
+                if not len(numbers):
+                    break
+            lowest = np.flatnonzero(ranks == np.repeat(best, sizes))
+            word = np.searchsorted(ends, lowest, side="right")
+            at = lowest[np.append(True, word[1:] != word[:-1])]  # the leftmost of equals
+            ids[at] = merged[best]
+            stay = np.ones(len(ids), bool)
+            stay[at + 1] = False
+            last = np.zeros(len(ids), bool)
+            last[ends - 1] = True
+            last[at] |= last[at + 1]
+            ids, ranks, last = ids[stay], ranks[stay], last[stay]
+            at -= np.arange(len(at))
+            sizes = sizes - 1
+            ends = np.cumsum(sizes)
+            after = at[~last[at]]
+            ranks[at] = none
+            ranks[after] = rank_of(ids[after], ids[after + 1])
+            before = at[at > ends - sizes] - 1
+            ranks[before] = rank_of(ids[before], ids[before + 1])
+        return found
+
     def _merge_short(self, ids: list[int]) -> list[int]:
         """Looks through the ranks of all pairs at each step, the fastest way for few pairs."""
         rank_of, none = self.merges.get, len(self.merged)
@@ -193,32 +257,41 @@ class Tokenizer:
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # packed ids by passage between two breaks
         special = sorted(vocabulary.special, key=len, reverse=True)
         self.special = stdlib_re.compile("(" + "|".join(map(stdlib_re.escape, special)) + ")") if special else None
 
-    def _learn(self, word: str) -> list[int]:
-        content = word.encode()
-        ids = self.lexicon.get(content)
-        if ids is None:
-            ids = self.vocabulary.merge(content)
-        if len(self.known) >= REMEMBERED:
+    def _learn(self, passages: list[str]) -> None:
+        """Take the token ids of new passages from the lexicon, or else merge them."""
+        words = [WORDS.findall(passage) for passage in passages]
+        ids, short = {}, {}
+        for word in set(chain.from_iterable(words)):
+            content = word.encode()
+            if (known := self.lexicon.get(content)) is not None:
+                ids[word] = pack(known)
+            elif len(content) <= MERGED_TOGETHER:
+                short[word] = content
+            else:
+                ids[word] = pack(self.vocabulary.merge(content))
+        if short:
+            ids.update(zip(short, self.vocabulary.merge_all([*short.values()])))
+        self.known.update(zip(passages, [b"".join(map(ids.__getitem__, found)) for found in words]))
+
+    def encode_all(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        # Every second part of a text is a special token.
+        parts = [self.special.split(text) if self.special else [text] for text in texts]
+        plain = [[BREAKS.split(part) for part in found[::2]] for found in parts]
+        self._learn([*set(chain.from_iterable(chain.from_iterable(plain))).difference(self.known)])
+        encoded = []
+        for found, passages in zip(parts, plain):
+            ids = [b"".join(map(self.known.__getitem__, passages[0]))]
+            for name, following in zip(found[1::2], passages[1:]):
+                ids += [pack([self.vocabulary.special[name]]), *map(self.known.__getitem__, following)]
+            encoded.append(np.frombuffer(b"".join(ids), np.int32))
+        if len(self.known) > REMEMBERED:
             self.known.clear()
-        if len(word) <= LONGEST_FREQUENT:
-            self.known[word] = ids
-        return ids
-
-    def _encode_plain(self, text: str) -> list[int]:
-        get, learn = self.known.get, self._learn
-        return [*chain.from_iterable([get(w) or learn(w) for w in WORDS.findall(text)])]
-
-    def encode(self, text: str) -> list[int]:
-        if self.special is None or not self.special.search(text):
-            return self._encode_plain(text)
-        ids: list[int] = []
-        for at, part in enumerate(self.special.split(text)):
-            ids += [self.vocabulary.special[part]] if at % 2 else self._encode_plain(part)
-        return ids
+        return encoded
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.vocabulary.token_bytes.__getitem__, ids)).decode(errors="replace")
@@ -284,7 +357,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", keep: list[
     """``docs`` with ``ids``, the token ids of each whole text: what the tokenizer
     file defines, without adding special tokens; one that stands in the text
     becomes its own id. Null and empty texts have no ids."""
-    return tokenize(docs, tokenizer_file, lambda t, texts: [[t.encode(x) for x in texts]], "ids array<int>", text, keep)
+    return tokenize(docs, tokenizer_file, lambda t, texts: [t.encode_all(texts)], "ids array<int>", text, keep)
 
 
 def decode(rows: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFrame:

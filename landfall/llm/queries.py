@@ -8,6 +8,7 @@ import hashlib
 import os
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,8 +100,7 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     def digest(tokenizer: bpe.Tokenizer, texts: list[str]) -> list[list]:
         numerals = [str(i) for i in range(len(tokenizer.vocabulary.token_bytes))]
         sizes, ids_digests, text_digests = [], [], []
-        for text in texts:
-            ids = tokenizer.encode(text)
+        for ids in map(np.ndarray.tolist, tokenizer.encode_all(texts)):
             sizes.append(len(ids))
             ids_digests.append(hashlib.sha256(",".join(map(numerals.__getitem__, ids)).encode()).hexdigest())
             text_digests.append(hashlib.sha256(tokenizer.decode(ids).encode()).hexdigest())

@@ -27,6 +27,14 @@ def test_bpe_equals_the_library_and_round_trips(spark):
     assert bpe.encode(docs.limit(0), path).count() == 0
 
 
+@needs_tokenizers
+def test_words_merged_together_equal_words_merged_alone():
+    rng = random.Random(6)
+    vocabulary = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    words = [bytes(rng.choice(b" aaeinrst\xc3\xa9") for _ in range(rng.randrange(1, 40))) for _ in range(500)]
+    assert vocabulary.merge_all(words) == [bpe.pack(vocabulary.merge(word)) for word in words]
+
+
 def test_lexicon_holds_exactly_its_words():
     rng = random.Random(4)
     words = {bytes(rng.choice(b"abc") for _ in range(rng.randrange(1, 7))): [i, i + 1] for i in range(200)}
