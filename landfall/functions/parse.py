@@ -47,6 +47,13 @@ def strict_number(text: Column, to: str, name: str) -> Column:
     return _never_null(_checked(text, to, name), to)
 
 
+def if_number(text: Column, to: str, name: str, value: Column) -> Column:
+    """``value``, a double, for records whose ``text`` parses as ``to``; fails for
+    others, also where a job doesn't read that number itself."""
+    bad = text.try_cast(to).isNull()
+    return _never_null(F.when(bad, _fail(f"cannot parse {name} as {to}: ", text)).otherwise(value), "double")
+
+
 def nullable_number(text: Column, to: str, name: str) -> Column:
     """Like :func:`strict_number`, but the empty string is a null value."""
     return F.when(text == "", F.lit(None).cast(to)).otherwise(_checked(text, to, name))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.parse import field, strict_number
+from landfall.functions.parse import field, if_number, strict_number
 
 # Fields up to wind (position 10) must be present; the rest stay unsplit.
 _SPLIT_LIMIT = 12
@@ -27,9 +27,11 @@ def fire_records(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
     if with_cell:
         cols += [strict_number(field(f, 0, "x", line), "int", "x").alias("x"),
                  strict_number(field(f, 1, "y", line), "int", "y").alias("y")]
-    # Checking the wind position first makes a short line fail as short.
+    # Temperatures come with the check of the wind, so a bad or short line also
+    # fails the jobs that read no wind.
     wind_text = field(f, 10, "wind", line)
+    temp = strict_number(field(f, 8, "temp", line), "double", "temp")
     cols += [field(f, 2, "month", line).alias("month"),
-             strict_number(field(f, 8, "temp", line), "double", "temp").alias("temp"),
+             if_number(wind_text, "double", "wind", temp).alias("temp"),
              strict_number(wind_text, "double", "wind").alias("wind")]
     return lines.withColumn("_f", F.split(line, ",", _SPLIT_LIMIT)).select(*cols)

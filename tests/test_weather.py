@@ -64,6 +64,12 @@ def test_bad_temp_fails(spark):
         ops.max_by_month(fire_records(landing(spark, ["0,0,may,0,0,0,0,0,hot,0,1"]))).collect()
 
 
+@pytest.mark.parametrize("line", ["0,0,may,0,0,0,0,0,9,0,gale", "0,0,may,0,0,0,0,0,9,0"])
+def test_bad_or_missing_wind_fails_the_quantiles_of_temperature(spark, line):
+    with pytest.raises(PySparkException, match="wind"):
+        ops.temp_quantiles_by_month_approx(fire_records(landing(spark, [line]))).collect()
+
+
 def test_quantiles_against_exact_ranks(spark):
     temps = [float(t) for t in range(1, 201)]
     recs = fire_records(landing(spark, [f"0,0,jun,0,0,0,0,0,{t},0,1" for t in temps]))
