@@ -84,25 +84,26 @@ def category_classifier(num_features: int = 1 << 14, smoothing: float = 1.0,
 
 def category_from_commodity_text(records: DataFrame, test_fraction: float = 0.2,
                                  seed: int = 11) -> DataFrame:
-    """Train on a random part of the records and predict the category of the
-    held-out rest from the words of their commodity description.
-
-    Returns ``line_id, commodity, category, predicted_category`` for every
-    held-out record.
+    """Predict the category of every record from the words of its commodity
+    description.
+
+    Descriptions repeat across countries and years, so the model learns from a
+    part of the descriptions, whatever records hold them, and never sees the
+    others. Returns ``line_id, commodity, category, predicted_category`` and
+    ``held_out``, which is true for the records of unseen descriptions: only
+    those tell how well the model predicts.
     """
-    # randomSplit sorts each partition on all of its input's columns to make
-    # the split repeatable, so only the three columns used are passed to it.
-    used = records.select("line_id", "commodity", "category")
-    train, test = used.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
-    # Descriptions repeat across countries and years: training on each
-    # distinct (text, category) weighted by its number of records gives the
-    # same term counts per class as training on every record, and the model
-    # passes then read a small written table instead of the records.
-    examples = cut_lineage(train.groupBy("commodity", "category")
+    part = F.pmod(F.xxhash64(F.lit(seed), F.lower("commodity")), F.lit(10_000))
+    used = records.select("line_id", "commodity", "category",
+                          (part < round(test_fraction * 10_000)).alias("held_out"))
+    # Training on each distinct (text, category) weighted by its number of
+    # records gives the same term counts per class as training on every
+    # record, and the model passes then read a small written table.
+    examples = cut_lineage(used.where(~F.col("held_out")).groupBy("commodity", "category")
                            .agg(F.count(F.lit(1)).cast("double").alias("_weight")),
                            "category_training_examples")
     model = category_classifier(weight_col="_weight").fit(examples)
     to_label = IndexToString(inputCol="_prediction", outputCol="predicted_category",
                              labels=model.stages[0].labels)
-    return (to_label.transform(model.transform(test))
-            .select("line_id", "commodity", "category", "predicted_category"))
+    return (to_label.transform(model.transform(used))
+            .select("line_id", "commodity", "category", "predicted_category", "held_out"))

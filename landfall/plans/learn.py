@@ -9,5 +9,5 @@ from landfall.plans.trade import records
 
 
 def trade_category_from_commodity_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out predictions of each record's category from its commodity words."""
+    """Each record's category predicted from its commodity words; held-out records are marked."""
     return category_from_commodity_text(records(spark, tables_dir))

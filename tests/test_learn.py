@@ -45,7 +45,11 @@ def test_category_classifier_beats_the_majority_class(spark):
         words = rng.choice(vocab[category], size=2, replace=False)
         lines.append(f"P;2016;{i:06d};{words[0].title()}, {words[1]};Export;1;;u;;{category}")
     predictions = category_from_commodity_text(trade_records(landing(spark, lines)), seed=1).collect()
+    assert len(predictions) == 600
+    learned = {r["commodity"] for r in predictions if not r["held_out"]}
+    predictions = [r for r in predictions if r["held_out"]]
     assert len(predictions) > 60
+    assert not learned & {r["commodity"] for r in predictions}
     accuracy = np.mean([r["predicted_category"] == r["category"] for r in predictions])
     majority = max(collections.Counter(r["category"] for r in predictions).values()) / len(predictions)
     assert accuracy > 0.95 > majority
