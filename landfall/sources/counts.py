@@ -20,13 +20,13 @@ def count_records(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "source"
     """
     line = F.col("line")
     count_text = F.substring_index(line, "\t", -1)
-    has_tab = F.instr(line, "\t") > 0
-    valid = has_tab & count_text.rlike(r"\A[0-9]+\z")
-    checked = F.when(valid, count_text).otherwise(
-        F.raise_error(F.concat(F.lit("not a key<TAB>count line: "), line)))
-    key = F.when(has_tab, F.expr(
+    valid = (F.instr(line, "\t") > 0) & count_text.rlike(r"\A[0-9]+\z")
+    fail = F.raise_error(F.concat(F.lit("not a key<TAB>count line: "), line))
+    checked = F.when(valid, count_text).otherwise(fail)
+    # The key checks the count too, so selecting by key never hides a bad line.
+    key = F.when(valid, F.expr(
         "substring(line, 1, length(line) - length(substring_index(line, '\t', -1)) - 1)"
-    )).otherwise(F.raise_error(F.concat(F.lit("no tab in key<TAB>count line: "), line)))
+    )).otherwise(fail)
     cols = [F.col(c) for c in keep if c in lines.columns]
     return lines.select(*cols, key.alias("key"),
                         strict_number(checked, "bigint", "count").alias("n"))

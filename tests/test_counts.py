@@ -56,3 +56,8 @@ def test_merge_and_check(spark):
         ["A", 5000000002], ["C", 3], ["Total", 5000000006], ["total", 1]]
     assert rows(symbols.check_count_files(counts)) == [
         ["r1", 3, 1, 4, 4, True], ["r2", 3, 1, 9, 5000000001, False], ["r3", 1, 0, None, 1, False]]
+
+
+def test_merging_fails_on_a_bad_total_line(spark):
+    with pytest.raises(PySparkException, match="count line"):
+        symbols.merge_counts(count_records(landing(spark, ["A\t1", "Total\tx"]))).collect()
