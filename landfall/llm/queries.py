@@ -122,7 +122,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number of unigram tokens in every document."""
+    """Number of BPE tokens in every document."""
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"),
                                      _tokenizer_file("piece_bpe_32k.model"), keep=["doc_id"])
 

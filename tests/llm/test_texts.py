@@ -44,17 +44,16 @@ def test_lexicon_holds_exactly_its_words():
 
 
 @needs_tokenizers
-def test_token_counts_equal_a_unigram_tokenizer(spark):
-    from tokenizers import Tokenizer, models
+def test_token_counts_equal_the_library(spark):
+    from sentencepiece import SentencePieceProcessor
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = token_counts.read_pieces(path)
-    full = [("<unk>", 0.0), *((f"<0x{b:02X}>", 0.0) for b in range(256)), *pieces]
-    library = Tokenizer(models.Unigram(full, unk_id=0, byte_fallback=True))
-    texts = [t for t in ODD_TEXTS if t and "<" not in t]
-    docs = spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string")
+    library = SentencePieceProcessor(model_file=path)
+    rng = random.Random(8)
+    mixed = ["".join(rng.choice("  aeinrstThg.\n0é漢☃▁") for _ in range(rng.randrange(1, 90))) for _ in range(300)]
+    texts = [*ODD_TEXTS, "understanding", "understanding" * 9, " " * 99, "漢字☃" * 40, *mixed]
+    docs = spark.createDataFrame([(t,) for t in [*texts, None]], "text string")
     for row in token_counts.count_tokens(docs, path).collect():
-        expected = len(library.encode("▁" + row.text.replace(" ", "▁")).ids) if row.text else 0
-        assert row.n_tokens == expected, row.text[:40]
+        assert row.n_tokens == len(library.encode(row.text or "")), row.text[:40]
 
 
 def test_contamination_equals_brute_force(spark):
