@@ -33,10 +33,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more stands in benchmark items."""
+    """Drop documents of which a twentieth or more stands in benchmark items, and cut
+    the passages of such items out of the others."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     found = decontaminate.find_contamination(docs, benchmark)
-    return found.where(~decontaminate.is_contaminated()).select(*docs.columns)
+    kept = decontaminate.cut_hits(found.where(~decontaminate.is_contaminated()))
+    size = F.when(F.size("hits") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return kept.withColumn("n_chars", size).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

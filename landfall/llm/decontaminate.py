@@ -15,10 +15,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.batches import map_texts
+from landfall.llm.batches import map_texts, pieces
 from landfall.session import cut_lineage
 
 WINDOW = 13
@@ -30,6 +32,8 @@ FOUND = "n_words long, hits array<struct<start: int, end: int>>, items array<str
 # Digits, letters (lower-cased) and everything beyond ASCII make up words.
 NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
                for c in range(256))
+WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")  # the same words in a decoded text
+OMITTED = "[…]"
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -226,3 +230,32 @@ def hit_words():
 def is_contaminated(share: int = 20):
     """True where words are hit and make up at least one in ``share`` of all words."""
     return (hit_words() > 0) & (hit_words() * share >= F.col("n_words"))
+
+
+def cut_spans(text: str, spans: list[dict]) -> str:
+    """``text`` with each span of word positions replaced by the mark of an omission."""
+    words = [found.span() for found in WORD.finditer(text)]
+    parts, done = [], 0
+    for span in spans:
+        parts += [text[done:words[span["start"]][0]], OMITTED]
+        done = words[span["end"] - 1][1]
+    return "".join([*parts, text[done:]])
+
+
+def cut_hits(found: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``find_contamination`` without the passages in ``hits``: each gives
+    way to ``[…]``, which counts as a word, so what stands around it doesn't close up to
+    a new passage. Texts without hits stay as they are, and so do all other columns."""
+    place = found.columns.index(text)
+
+    def cut(batches):
+        for batch in pieces(batches):
+            hit = pc.fill_null(pc.greater(pc.list_value_length(batch["hits"]), 0), False)
+            if pc.any(hit).as_py():
+                rows = batch.filter(hit)
+                texts = [*map(cut_spans, rows.column(place).to_pylist(), rows["hits"].to_pylist())]
+                column = pc.replace_with_mask(batch.column(place), hit, pa.array(texts, batch.column(place).type))
+                batch = batch.set_column(place, batch.schema.field(place), column)
+            yield batch
+
+    return found.mapInArrow(cut, found.schema)

@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from landfall.llm import bpe, decontaminate, personal_data, sharding, similar_documents, token_counts, vector_search
 
 needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -86,6 +87,22 @@ def test_contamination_equals_brute_force(spark):
     assert decontaminate.find_contamination(spark.createDataFrame(docs, "id int, text string"), nothing).where("size(hits) > 0").count() == 0
 
 
+def test_benchmark_passages_are_cut_out_of_kept_documents(spark, tmp_path):
+    item = [f"Item{i}" for i in range(20)]
+    passage, around = ", ".join(item), "é word " * 300
+    spark.createDataFrame([(1, passage)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    closing = f"{around}{' '.join(item[:10])} {passage}! {' '.join(item[10:])} end"
+    texts = [f"{around}({passage}) end", passage, f" {around}\n", None, f"{passage}\n{around * 2}{passage}", closing]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id int, text string, n_chars long")
+    stage = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    kept = {r.doc_id: r.text for r in stage.collect()}
+    assert stage.columns == docs.columns and stage.where("n_chars <> length(text)").count() == 0
+    assert kept == {0: f"{around}([…]) end", 2: texts[2], 3: None, 4: f"[…]\n{around * 2}[…]",
+                    5: f"{around}{' '.join(item[:10])} […]! {' '.join(item[10:])} end"}
+    benchmark = spark.read.parquet(f"{tmp_path}/benchmark.parquet")
+    assert decontaminate.find_contamination(stage, benchmark).where("size(hits) > 0").count() == 0
+
+
 def test_personal_data_spans_and_mask():
     """Addresses and numbers are made up; the card and account numbers are public test values."""
     text = "é mail a.b@x.example.org, ip 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111, call +1 (555) 010-9999."
