@@ -232,6 +232,12 @@ def group_similar(docs: DataFrame, key: str, text: str = "text", shingle: int =
     repeated key is treated as one document for each of its texts.
     """
     content = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).cast("binary").alias("_text"))
+    return _group(content, shingle, similarity).withColumnRenamed("_id", key)
+
+
+def _group(content: DataFrame, shingle: int, similarity: Fraction) -> DataFrame:
+    """``group_similar`` for the columns ``_id``, of any type that has an order, and ``_text``."""
+    id_type = content.schema["_id"].dataType.simpleString()
 
     def describe(batches):
         hasher = WordHasher()
@@ -241,8 +247,8 @@ def group_similar(docs: DataFrame, key: str, text: str = "text", shingle: int =
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([node_of(s) if len(s) else None for s in sets], pa.int64())], ["_id", "n_shingles", "_node"])
 
-    described = cut_lineage(content.mapInArrow(describe, "_id long, n_shingles long, _node long"), "shingle_sets")
-    size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
+    described = cut_lineage(content.mapInArrow(describe, f"_id {id_type}, n_shingles long, _node long"), "shingle_sets")
+    size = content.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     shards = max(1, -(-size // SHARD_BYTES))
     families = connected_components(
         content.select("_text").mapInArrow(_state_segments(shingle, similarity, shards),
@@ -273,13 +279,24 @@ def group_similar(docs: DataFrame, key: str, text: str = "text", shingle: int =
         "_id", "n_shingles", F.coalesce("component", "_node").alias("_group"))
     least = labelled.where("_group is not null").groupBy("_group").agg(F.min("_id").alias("_least"), F.count(F.lit(1)).alias("_n"))
     return join_small_side(labelled, least.where("_n > 1").drop("_n"), "_group", "left", "groups").select(
-        F.col("_id").alias(key), "n_shingles", F.coalesce("_least", "_id").alias("component_id"))
+        "_id", "n_shingles", F.coalesce("_least", "_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, key: str, text: str = "text", shingle: int = SHINGLE_WORDS,
                      similarity: Fraction = SIMILARITY) -> DataFrame:
-    """``docs`` without those that belong to a group of similar texts whose smallest
-    key is another. Rows with a null key stay."""
-    grouped = group_similar(docs, key, text, shingle, similarity)
-    dropped = grouped.where(F.col("component_id") < F.col(key)).select(key).distinct()
-    return join_small_side(docs, dropped, key, "left_anti", "similar_documents")
+    """``docs`` with one row of each group of similar texts: the one with the smallest
+    key, nulls last. Of rows with the same key and text one stays; rows with the same
+    key and other texts are documents of their own. Texts without words all stay."""
+    number = F.col(key).cast("long")
+    row = F.struct(number.isNull().alias("missing"), F.coalesce(number, F.lit(0)).alias("key"),
+                   F.xxhash64(F.col(text).cast("binary")).alias("text"))
+    rows = docs.withColumn("_id", row)
+    grouped = _group(rows.select("_id", F.col(text).cast("binary").alias("_text")), shingle, similarity)
+    marked = cut_lineage(grouped.where("n_shingles > 0").groupBy("_id").agg(
+        (F.min("component_id") < F.col("_id")).alias("_copy"), F.count(F.lit(1)).alias("_n"))
+        .where("_copy or _n > 1"), "similar_documents")
+    kept = join_small_side(rows, marked.select("_id"), "_id", "left_anti", "similar_documents")
+    repeated = marked.where("not _copy").select("_id")
+    if not repeated.isEmpty():
+        kept = kept.union(join_small_side(rows, repeated, "_id", "left_semi", "repeated_rows").dropDuplicates(["_id"]))
+    return kept.drop("_id")

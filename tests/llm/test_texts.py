@@ -181,3 +181,14 @@ def test_similar_groups_equal_brute_force(spark, monkeypatch, similarity, shingl
     kept = similar_documents.keep_one_of_each(docs, "id", shingle=shingle, similarity=similarity)
     assert {r.id for r in kept.collect()} == set(group)
     assert similar_documents.group_similar(docs.limit(0), "id").count() == 0
+
+
+def test_near_copies_are_dropped_by_row(spark):
+    first, other, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, first), (2, f"{first} more"), (2, other), (3, third), (3, third), (None, f"{third} more"),
+            (None, f"{other} more"), (None, "alone here"), (None, "alone here"), (4, None), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    kept = similar_documents.keep_one_of_each(docs, "id")
+    assert kept.columns == docs.columns
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [
+        (1, first), (2, other), (3, third), (None, "alone here"), (4, None), (4, None), (5, "")]))
