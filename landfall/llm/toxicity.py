@@ -29,6 +29,7 @@ from landfall.session import cut_lineage
 SAMPLE = 20_000  # labelled documents to learn from, about
 WORDS = 5_000  # listed words at most
 LINES = 20_000  # lines to fit the field on at most
+LINE_WORDS = 200  # longer lines are cut for that
 LEVELS = 6  # kinds of listed words, by the strength of their link to toxicity
 LEAST_SEEN, SIGNIFICANT = 5, 5.0
 TOKEN = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -186,18 +187,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str = "text
 
     def lines(batches):
         for batch in batches:
-            found, marked = [], []
-            for content, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            found, marked, texts, numbers = [], [], [], []
+            for content, label, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                number = 0
                 for line in (content or b"").lower().split(b"\n"):
-                    kinds = [levels.get(w, 0) for w in TOKEN.findall(line)]
-                    if 0 < len(kinds) <= 200 and any(kinds):
-                        found.append(kinds)
-                        marked.append([int(k > 0 and label == 1) for k in kinds])
+                    words = [levels.get(w, 0) for w in TOKEN.findall(line)]
+                    for start in range(0, len(words), LINE_WORDS):
+                        kinds, number = words[start:start + LINE_WORDS], number + 1
+                        if any(kinds):
+                            found.append(kinds)
+                            marked.append([int(k > 0 and label == 1) for k in kinds])
+                            texts.append(text)
+                            numbers.append(number)
             kind = pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(found, kind), pa.array(marked, kind)], ["kinds", "labels"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, kind), pa.array(marked, kind), pa.array(texts, pa.int64()), pa.array(numbers, pa.int64())],
+                ["kinds", "labels", "text", "number"])
 
-    taught = rows.select(F.col("_text").cast("binary"), "_toxic").mapInArrow(
-        lines, "kinds array<int>, labels array<int>").limit(LINES).toPandas()
+    content = F.col("_text").cast("binary")
+    taught = (rows.select(content, "_toxic", F.xxhash64(content))
+              .mapInArrow(lines, "kinds array<int>, labels array<int>, text long, number long")
+              .orderBy(F.xxhash64("text", "number")).limit(LINES).select("kinds", "labels").toPandas())
     width = max([1, *map(len, taught["kinds"])])
     kinds, marks = (np.full((len(taught), width), -1) for _ in range(2))
     for at, (k, m) in enumerate(zip(taught["kinds"], taught["labels"], strict=True)):

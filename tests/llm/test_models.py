@@ -58,6 +58,16 @@ def test_toxic_words_are_tagged(spark):
     assert toxicity.fit_toxicity(docs, docs.limit(0), "id").score(0.0) < 0.01
 
 
+def test_long_lines_teach_the_field(spark, monkeypatch):
+    """The insult and its labels are made up for the test."""
+    taught, fit = [], toxicity.fit_field
+    monkeypatch.setattr(toxicity, "fit_field", lambda kinds, labels: taught.append(labels) or fit(kinds, labels))
+    rows = [(i, "alpha beta " * 130 + ("gnurk " if i % 4 == 0 else "") + "gamma " * 50, int(i % 4 == 0)) for i in range(80)]
+    docs = spark.createDataFrame(rows, "id long, text string, toxic int")
+    toxicity.fit_toxicity(docs.select("id", "text"), docs, "id")
+    assert (taught[0] == 1).sum() == 20 and taught[0].shape[1] <= 200
+
+
 def test_marginals_equal_enumeration():
     import itertools
 
