@@ -4,9 +4,9 @@ The probability of a word is a mixture of three estimates: how often it followed
 the word before it, how often it occurs at all, and an even share for every word
 of the vocabulary. How far each is trusted depends on how often the word before
 was seen: contexts are put into buckets by that count, and each bucket's mixture
-weights are learned by expectation-maximisation. For that, parts of the training
-texts are held out in turn: their own counts are deleted from the totals before
-the estimates are compared on them.
+weights are learned by expectation-maximisation. For that, each part of the training
+texts is held out in turn: its own counts are deleted from the totals before the
+estimates are compared on it.
 
 Counts can't be sent to every task, as they grow with the corpus. Texts are dealt
 into chunks of bounded size instead. Each chunk asks for the totals of the words
@@ -26,7 +26,6 @@ from landfall.llm.word_hashes import WordHasher, mix, slices
 from landfall.session import cut_lineage
 
 CHUNK_BYTES = 12 << 20  # text in one chunk, about
-HELD_OUT_CHUNKS = 16  # one chunk in so many teaches the mixture weights
 BUCKETS = 24  # contexts by the power of two of their count
 END = np.uint64(0x632BE59BD9B4E019)  # the key of a text's end, which also stands before its first word
 GRAIN = 8  # histogram cells for each doubling of a probability
@@ -200,8 +199,7 @@ def score_texts(docs: DataFrame, in_training: Column, key: str, text: str = "tex
 
     weights = np.tile([0.0, 0.0, 1.0], (BUCKETS, 1))
     if total:
-        part = F.col("_chunk") % min(HELD_OUT_CHUNKS, chunks) == 0
-        cells = (dealt.where(part).groupBy("_chunk").cogroup(answers.where(part).groupBy("_chunk"))
+        cells = (dealt.groupBy("_chunk").cogroup(answers.groupBy("_chunk"))
                  .applyInArrow(_measure(total, seen), "bucket int, pair int, word int, n long")
                  .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas())
         shares = [np.where(cells[c] >= 0, 2.0 ** (-cells[c] / GRAIN), 0) for c in ("pair", "word")]

@@ -116,3 +116,11 @@ def test_language_scores_sum_to_one(spark):
 def test_language_scores_without_rows(spark):
     docs = spark.createDataFrame([], "id long, text string")
     assert language_scores.score_texts(docs, F.lit(True), "id").count() == 0
+
+
+def test_every_training_text_teaches_the_weights(spark, monkeypatch):
+    taught, fit = [], language_scores.fit_weights
+    monkeypatch.setattr(language_scores, "fit_weights", lambda b, s, n: taught.append(n.sum()) or fit(b, s, n))
+    docs = spark.createDataFrame([(i, "x y z") for i in range(40)], "id long, text string")
+    rows = language_scores.score_texts(docs, F.col("id") < 30, "id").collect()
+    assert taught == [30 * 4] == [rows[0].train_tokens]
