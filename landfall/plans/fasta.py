@@ -219,3 +219,47 @@ SELECT heads.source, heads.header_line_no, accession, CAST(coalesce(n_symbols, 0
        entropy_bits
 FROM heads LEFT JOIN h USING (source, header_line_no)
 """
+
+
+def fasta_kmer_counts(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Occurrences of every substring of ``k`` characters in the records' sequences."""
+    return records.kmer_counts(lines(spark, tables_dir), k)
+
+
+# Whole sequences of the records, in SQL.
+SEQUENCES_SQL = RECORDS_SQL + """
+, sequences AS (
+  SELECT source, header_line_no,
+         coalesce(string_agg(line, '' ORDER BY line_no) FILTER (WHERE NOT is_header), '') AS sequence
+  FROM rec GROUP BY source, header_line_no
+)
+"""
+
+FASTA_KMER_COUNTS_SQL = SEQUENCES_SQL + """
+, kmers AS (
+  SELECT unnest(list_transform(range(1, length(sequence) - 1), lambda i: substr(sequence, i, 3))) AS kmer
+  FROM sequences
+)
+SELECT kmer, count(*) AS n FROM kmers GROUP BY kmer
+"""
+
+
+def fasta_assembly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and lengths of each file's sequences, with N50 and L50."""
+    return records.assembly_stats(lines(spark, tables_dir))
+
+
+FASTA_ASSEMBLY_STATS_SQL = SEQUENCES_SQL + """
+, lengths AS (
+  SELECT source, length(sequence) AS length,
+         row_number() OVER longest AS place,
+         sum(length(sequence)) OVER (longest ROWS UNBOUNDED PRECEDING) AS held,
+         sum(length(sequence)) OVER (PARTITION BY source) AS total
+  FROM sequences WINDOW longest AS (PARTITION BY source ORDER BY length(sequence) DESC, header_line_no)
+)
+SELECT source, count(*) AS n_records, CAST(max(total) AS BIGINT) AS total_length, min(length) AS min_length,
+       max(length) AS max_length, max(total) / count(*) AS mean_length,
+       max(length) FILTER (WHERE total > 0 AND 2 * held >= total) AS n50,
+       min(place) FILTER (WHERE total > 0 AND 2 * held >= total) AS l50
+FROM lengths GROUP BY source
+"""

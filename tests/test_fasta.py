@@ -97,3 +97,41 @@ def test_entropy_per_record(spark):
     assert by_key[("f1.fna", 6)][2] == pytest.approx(2.0)
     p = [2 / 7, 1 / 7, 1 / 7, 2 / 7, 1 / 7]
     assert by_key[("f1.fna", 2)][2] == pytest.approx(-sum(x * math.log2(x) for x in p))
+
+
+# Made-up file: substrings that run over several short lines, an empty line inside a
+# record, a record of its own for the same letters, and a character outside the
+# Basic Multilingual Plane.
+SHORT_LINES = {"f.fna": ["ZZZZ", ">a", "A", "B", "", "C", "DE", ">b", "AB", ">c", "C\U0001F600DEF"]}
+
+
+@pytest.mark.parametrize("bucket_lines", [1, 2, 3, 1 << 17])
+def test_kmers_run_across_lines_but_not_across_records(spark, bucket_lines):
+    got = rows(records.kmer_counts(landing_files(spark, SHORT_LINES), 4, bucket_lines))
+    assert got == [["ABCD", 1], ["BCDE", 1], ["C\U0001F600DE", 1], ["\U0001F600DEF", 1]]
+    pairs = dict(rows(records.kmer_counts(landing_files(spark, SHORT_LINES), 2, bucket_lines)))
+    assert pairs == {"AB": 2, "BC": 1, "CD": 1, "DE": 2, "C\U0001F600": 1, "\U0001F600D": 1, "EF": 1}
+    letters = dict(rows(records.kmer_counts(landing_files(spark, SHORT_LINES), 1, bucket_lines)))
+    assert letters["A"] == 2 and letters["E"] == 2 and "Z" not in letters
+
+
+def test_kmers_of_a_long_line(spark):
+    text = "".join("ACGT"[i * i % 7 % 4] for i in range(3 * records.PIECE_CHARS + 5))
+    for k in (3, 300):
+        expected = {}
+        for i in range(len(text) - k + 1):
+            expected[text[i:i + k]] = expected.get(text[i:i + k], 0) + 1
+        assert dict(rows(records.kmer_counts(landing(spark, [">a", text]), k))) == expected
+
+
+def test_assembly_stats(spark):
+    files = {
+        # lengths 5, 3, 3, 1 and 0: half of 12 is reached by 5 and one of the two 3s
+        "a.fna": [">1", "AAAAA", ">2", "CC", "C", ">3", "GGG", ">4", "T", ">5"],
+        "b.fna": [">1", ">2", ""],
+        "c.fna": ["no record"],
+        "d.fna": [">1", "AC", ">2", "GT"],
+    }
+    assert rows(records.assembly_stats(landing_files(spark, files), bucket_lines=2)) == [
+        ["a.fna", 5, 12, 0, 5, 2.4, 3, 2], ["b.fna", 2, 0, 0, 0, 0.0, None, None],
+        ["d.fna", 2, 4, 2, 2, 2.0, 2, 1]]
