@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landfall.operators import trade as ops
 from landfall.operators.joins import join_small_side
 from landfall.plans.store import VersionedStore
+from landfall.plans.trade import RECORDS_SQL
 from landfall.session import cut_lineage, new_run_dir
 from landfall.sources.landing import read_table
 from landfall.sources.trade import trade_records
@@ -22,8 +23,8 @@ def update_flow_year_counts(spark: SparkSession, lines: DataFrame, store_dir: st
 
     Files are taken in ``received_at`` order, ``sources_per_batch`` at a time.
     Each batch's counts are merged into the stored table by (flow, year), and
-    the ledger of counted files is stored in the same committed version, so a
-    restart after a stop never counts a file twice or skips one. Returns the
+    its files are added to the ledger of counted files in the same committed
+    version, so a restart after a stop never counts a file twice or skips one. Returns the
     number of batches merged (``max_batches`` stops early, as a stop would).
     """
     store = VersionedStore(spark, store_dir)
@@ -34,7 +35,7 @@ def update_flow_year_counts(spark: SparkSession, lines: DataFrame, store_dir: st
                         "flow_year_counts_files")
     merged = 0
     while max_batches is None or merged < max_batches:
-        ledger = store.read("ledger", LEDGER_SCHEMA)
+        ledger = store.read_added("ledger", LEDGER_SCHEMA)
         batch = (files.join(ledger.select("source"), "source", "left_anti")
                  .orderBy("received_at", "source").limit(sources_per_batch))
         batch = cut_lineage(batch, "flow_year_counts_batch")
@@ -53,7 +54,7 @@ def update_flow_year_counts(spark: SparkSession, lines: DataFrame, store_dir: st
         batch_counts = ops.count_by_flow_year(trade_records(batch_lines))
         counts = (store.read("counts", COUNTS_SCHEMA).unionByName(batch_counts)
                   .groupBy("flow", "year").agg(F.sum("n").cast("bigint").alias("n")))
-        store.commit({"counts": counts, "ledger": ledger.unionByName(batch.select(*ledger.columns))})
+        store.commit({"counts": counts}, added={"ledger": batch.select("source", "received_at")})
         merged += 1
     return merged
 
@@ -66,25 +67,89 @@ def trade_incremental_flow_year_counts(spark: SparkSession, tables_dir: str) ->
     return VersionedStore(spark, store_dir).read("counts", COUNTS_SCHEMA)
 
 
-REVISION_SCHEMA = ("country_or_area string, year int, comm_code string, flow string, "
-                   "quantity_name string, line_id bigint, received_at timestamp, "
-                   "trade_usd double, quantity double, versions bigint")
+FILES_SCHEMA = "source string, received_at timestamp, file_no bigint, n_records bigint"
+CURRENT_SCHEMA = ("country_or_area string, comm_code string, flow string, quantity_name string, line_id bigint, "
+                  "received_at timestamp, trade_usd double, quantity double, file_no bigint, versions bigint, year int")
 
 
-def merge_latest_revisions(spark: SparkSession, records: DataFrame, store_dir: str) -> int:
-    """Upsert ``records`` into the stored latest-revision table.
+def load_trade_files(spark: SparkSession, lines: DataFrame, store_dir: str) -> int:
+    """Load the trade files in ``lines`` that the store doesn't hold yet; returns how many.
 
-    Per natural key the row with the later (received_at, line_id) wins, so a
-    later load only replaces rows that are older; ``versions`` adds up. The
-    files merged so far are stored in the same commit, and their records are
-    left out of later loads, so a load can be repeated.
+    The store keeps the current record of each natural key (the latest received, ties
+    to the greatest line_id), the record counts per flow and year and the list of
+    loaded files. All three change in one commit, so they always cover the same files
+    and a load that stopped is redone as a whole. A file is loaded once, under whatever
+    loads it comes again. A record that doesn't parse fails the load with nothing stored.
+
+    Current records are kept by year, and a load only reads and writes the years that
+    its files touch. Files get a number, so that a current record can tell its file
+    without carrying the path.
     """
     store = VersionedStore(spark, store_dir)
-    done = store.read("sources", "source string")
-    new = join_small_side(records, done, "source", "left_anti", name="merged_sources")
-    merged = ops.latest_by_key(store.read("latest", REVISION_SCHEMA).unionByName(ops.latest_revision(new)))
-    return store.commit({"latest": merged, "sources": done.union(new.select("source").distinct())})
+    loaded = store.read_added("files", FILES_SCHEMA)
+    next_no = loaded.agg(F.coalesce(F.max("file_no") + 1, F.lit(0)).alias("no")).first()["no"]
+    files = cut_lineage(
+        lines.groupBy("source").agg(F.max("received_at").alias("received_at"))
+        .join(loaded.select("source"), "source", "left_anti")
+        .withColumn("file_no", F.monotonically_increasing_id() + F.lit(next_no)), "new_trade_files")
+    n_files = files.count()
+    if n_files == 0:
+        return 0
+    new_lines = join_small_side(lines, files.select("source", "file_no"), "source", name="new_trade_file_numbers")
+    # Parsed once here; three aggregations read a few columns of it each.
+    new = cut_lineage(trade_records(new_lines, keep=("line_id", "received_at", "file_no"))
+                      .select(*ops.NATURAL_KEY, "line_id", "received_at", "trade_usd", "quantity", "file_no",
+                              F.lit(1).cast("bigint").alias("versions")), "new_trade_records")
+    years = [row.year for row in new.select("year").distinct().collect()]
+    current = ops.latest_by_key(store.read_parts("current", CURRENT_SCHEMA, "year", years).unionByName(new),
+                                ("trade_usd", "quantity", "file_no"))
+    counts = (store.read("counts", COUNTS_SCHEMA).unionByName(ops.count_by_flow_year(new))
+              .groupBy("flow", "year").agg(F.sum("n").cast("bigint").alias("n")))
+    per_file = new.groupBy("file_no").agg(F.count(F.lit(1)).alias("n_records"))
+    held = (files.join(per_file, "file_no", "left")
+            .select("source", "received_at", "file_no", F.coalesce("n_records", F.lit(0)).alias("n_records")))
+    store.commit({"counts": counts}, added={"files": held}, parts={"current": (current, "year")})
+    return n_files
+
+
+def read_flow_year_counts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored record counts per flow and year."""
+    return VersionedStore(spark, store_dir).read("counts", COUNTS_SCHEMA)
+
 
+def read_current_records(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored current records, with how many versions of each have been loaded."""
+    return (VersionedStore(spark, store_dir).read_parts("current", CURRENT_SCHEMA, "year")
+            .select(*ops.NATURAL_KEY, "line_id", "received_at", "trade_usd", "quantity", "versions"))
 
-def read_latest_revisions(spark: SparkSession, store_dir: str) -> DataFrame:
-    return VersionedStore(spark, store_dir).read("latest", REVISION_SCHEMA)
+
+def loaded_files(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Each loaded file with its records, those that are current and those that a later
+    record has replaced."""
+    store = VersionedStore(spark, store_dir)
+    current = (store.read_parts("current", CURRENT_SCHEMA, "year")
+               .groupBy("file_no").agg(F.count(F.lit(1)).alias("n_current")))
+    n_current = F.coalesce("n_current", F.lit(0))
+    return (store.read_added("files", FILES_SCHEMA).join(current, "file_no", "left")
+            .select("source", "received_at", "n_records", n_current.alias("n_current"),
+                    (F.col("n_records") - n_current).alias("n_replaced")))
+
+
+def run_trade_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every file of ``trade_lines`` into a fresh store under the shared checkpoint
+    folder; returns what each file contributed."""
+    store_dir = new_run_dir(spark, "trade_load")
+    load_trade_files(spark, read_table(spark, tables_dir, "trade_lines"), store_dir)
+    return loaded_files(spark, store_dir)
+
+
+RUN_TRADE_LOAD_SQL = RECORDS_SQL + """
+, ranked AS (
+  SELECT source, row_number() OVER (PARTITION BY country_or_area, year, comm_code, flow, quantity_name
+                                    ORDER BY received_at DESC, line_id DESC) = 1 AS is_current
+  FROM records
+), files AS (SELECT source, max(received_at) AS received_at FROM trade_lines GROUP BY source)
+SELECT source, any_value(received_at) AS received_at, count(is_current) AS n_records,
+       count(*) FILTER (WHERE is_current) AS n_current, count(*) FILTER (WHERE NOT is_current) AS n_replaced
+FROM files LEFT JOIN ranked USING (source) GROUP BY source
+"""
