@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.render import key_value_line, render_double
 from landfall.functions.stats import ignore_nan
 from landfall.operators.joins import join_small_side
 
@@ -90,8 +92,52 @@ def temp_quantiles_by_month_approx(readings: DataFrame, accuracy: int = 10000) -
 
 def month_key_value_lines(maxima: DataFrame) -> DataFrame:
     """``month<TAB>max_wind max_temp`` lines from :func:`max_by_month` rows,
-    each double in Java's rendering (``14.0``, ``-3.0``, ``1.0E7``)."""
-    return maxima.select(F.concat(
-        F.col("month"), F.lit("\t"),
-        F.col("max_wind").cast("string"), F.lit(" "), F.col("max_temp").cast("string")
-    ).alias("line"))
+    each double in Java's rendering (``14.0``, ``-3.0``, ``1.0E7``). A month without
+    any number for one of them, only NaN, has ``null`` there."""
+    return maxima.select(key_value_line(F.col("month"), month_maxima_text()).alias("line"))
+
+
+def month_maxima_text() -> Column:
+    """``max_wind max_temp`` as text, a missing one as ``null``."""
+    return F.concat_ws(" ", *[F.coalesce(render_double(name), F.lit("null")) for name in ("max_wind", "max_temp")])
+
+
+AREA_TERMS = ("temp", "rh", "wind", "rain")
+
+
+def burnt_area_model(readings: DataFrame) -> DataFrame:
+    """Least-squares fit of ``ln(1 + area)`` by temperature, humidity, wind and rain
+    over all ``readings`` with an area: one row for the intercept and each of the
+    four, with the number of readings and the share of the variance explained.
+
+    One aggregation gives the means and covariances, which hold all that the fit
+    needs; only the system of four equations is solved outside Spark. A measure that
+    never changes, or that others determine, doesn't make it fail: of all best fits
+    the one with the smallest coefficients is taken, each measure scaled by its
+    deviation. Without readings the coefficients are null; without any spread in the
+    area ``r_squared`` is null. A value that is no finite number fails the job.
+    """
+    used = readings.where(F.col("area").isNotNull()).withColumn("_y", F.log1p("area"))
+    names = (*AREA_TERMS, "_y")
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    row = used.agg(F.count(F.lit(1)).alias("n"), *[F.avg(a).alias(a) for a in names],
+                   *[F.covar_pop(a, b).alias(f"{a} {b}") for a, b in pairs]).first()
+    coefficients, r_squared = dict.fromkeys(("intercept", *AREA_TERMS)), None
+    if row["n"]:
+        size = len(names)
+        spread = np.empty((size, size))
+        for a, b in pairs:
+            i, j = names.index(a), names.index(b)
+            spread[i, j] = spread[j, i] = row[f"{a} {b}"]
+        if not np.isfinite(spread).all():
+            raise ValueError("a reading with a burnt area has a value that is not a finite number")
+        deviation = np.sqrt(np.diag(spread))
+        scale = np.where(deviation > 0, deviation, 1.0)[:-1]
+        fit = np.linalg.lstsq(spread[:-1, :-1] / np.outer(scale, scale), spread[:-1, -1] / scale, rcond=1e-12)[0] / scale
+        coefficients = {name: float(c) for name, c in zip(AREA_TERMS, fit)}
+        coefficients = {"intercept": row["_y"] - sum(c * row[name] for name, c in coefficients.items()), **coefficients}
+        if spread[-1, -1] > 0:
+            r_squared = float(fit @ spread[:-1, -1] / spread[-1, -1])
+    return readings.sparkSession.createDataFrame(
+        [(term, value, row["n"], r_squared) for term, value in coefficients.items()],
+        "term string, coefficient double, n bigint, r_squared double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import weather as ops
-from landfall.sources.fire import fire_records
+from landfall.sources.fire import burnt_area_records, fire_records
 from landfall.sources.landing import read_table
 
 TABLE = "fire_lines"
@@ -115,3 +115,8 @@ def fire_weather_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings grouped into clusters of similar temperature and wind."""
     from landfall.operators.learn import weather_clusters
     return weather_clusters(readings(spark, tables_dir))
+
+
+def fire_burnt_area_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear model of the burnt area by the weather, over all readings that state one."""
+    return ops.burnt_area_model(burnt_area_records(read_table(spark, tables_dir, TABLE)))

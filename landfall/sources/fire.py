@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.parse import field, if_number, strict_number
+from landfall.functions.parse import field, if_number, nullable_number, strict_number
 
 # Fields up to wind (position 10) must be present; the rest stay unsplit.
 _SPLIT_LIMIT = 12
@@ -35,3 +35,15 @@ def fire_records(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
              if_number(wind_text, "double", "wind", temp).alias("temp"),
              strict_number(wind_text, "double", "wind").alias("wind")]
     return lines.withColumn("_f", F.split(line, ",", _SPLIT_LIMIT)).select(*cols)
+
+
+def burnt_area_records(lines: DataFrame) -> DataFrame:
+    """``temp``, ``rh``, ``wind``, ``rain`` and ``area`` of every line that states a
+    burnt area; lines that end before it or leave it empty are left out. One of the
+    five that doesn't parse fails the job."""
+    f, line = F.col("_f"), F.col("line")
+    measures = [(8, "temp"), (9, "rh"), (10, "wind"), (11, "rain")]
+    return (lines.select("line", F.split(line, ",").alias("_f"))
+            .where(F.coalesce(F.get(f, F.lit(12)), F.lit("")) != "")
+            .select(*[strict_number(field(f, i, name, line), "double", name).alias(name) for i, name in measures],
+                    nullable_number(field(f, 12, "area", line), "double", "area").alias("area")))

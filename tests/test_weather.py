@@ -2,11 +2,12 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
 from landfall.operators import weather as ops
-from landfall.sources.fire import fire_records
+from landfall.sources.fire import burnt_area_records, fire_records
 from tests.conftest import landing, rows
 
 READINGS = [
@@ -113,3 +114,42 @@ def test_temperature_outliers_by_month(spark):
     assert got[0][3] == pytest.approx(mean)
     sd = math.sqrt(sum((t - mean) ** 2 for t in temps) / (len(temps) - 1))
     assert got[0][4] == pytest.approx(sd)
+
+
+def test_months_with_only_nan_have_a_line(spark):
+    readings = fire_records(landing(spark, ["0,0,mar,0,0,0,0,0,NaN,0,6.5", "0,0,jan,0,0,0,0,0,NaN,0,NaN"]))
+    assert rows(ops.month_key_value_lines(ops.max_by_month(readings))) == [["jan\tnull null"], ["mar\t6.5 null"]]
+
+
+def _burnt(spark, readings):
+    lines = [f"1,1,mar,fri,0,0,0,0,{t},{h},{w},{r},{a}" for t, h, w, r, a in readings]
+    # Made-up lines without an area: ended early, or with the field left empty.
+    return burnt_area_records(landing(spark, lines + ["1,1,mar,fri,0,0,0,0,9,9,9", "1,1,mar,fri,0,0,0,0,9,9,9,9,"]))
+
+
+def test_burnt_area_model_against_least_squares(spark):
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.normal(18, 6, 300), rng.integers(15, 100, 300), rng.exponential(4, 300),
+                         rng.binomial(1, 0.02, 300)])
+    area = np.round(np.expm1(np.abs(0.4 + x @ [0.05, -0.002, 0.03, -0.3] + rng.normal(0, 0.3, 300))), 2)
+    records = _burnt(spark, np.column_stack([x, area]))
+    design, y = np.column_stack([np.ones(300), x]), np.log1p(area)
+    fit, (errors,), *_ = np.linalg.lstsq(design, y)
+    for copies in (1, 2):
+        got = {r.term: r for r in ops.burnt_area_model(
+            records.unionByName(records) if copies == 2 else records).collect()}
+        assert [got[t].coefficient for t in ("intercept", "temp", "rh", "wind", "rain")] == pytest.approx(fit)
+        assert {r.n for r in got.values()} == {300 * copies}
+        assert got["temp"].r_squared == pytest.approx(1 - errors / np.sum((y - y.mean()) ** 2))
+
+
+def test_burnt_area_model_without_spread_or_readings(spark):
+    # It never rains here, and the temperature alone explains the area.
+    dry = {r.term: r for r in ops.burnt_area_model(
+        _burnt(spark, [(t, 50, 3, 0, repr(math.expm1(t / 10))) for t in (10, 20, 30)])).collect()}
+    assert dry["temp"].coefficient == pytest.approx(0.1) and dry["rain"].coefficient == pytest.approx(0)
+    assert dry["wind"].r_squared == pytest.approx(1)
+    none = ops.burnt_area_model(_burnt(spark, [])).collect()
+    assert len(none) == 5 and all((r.coefficient, r.n, r.r_squared) == (None, 0, None) for r in none)
+    with pytest.raises(PySparkException, match="cannot parse rain"):
+        ops.burnt_area_model(_burnt(spark, [(1, 2, 3, "wet", 5)]))
