@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.stats import ignore_nan
+from landfall.plans.trade import RECORDS_SQL
 from landfall.session import cut_lineage, new_run_dir
 from landfall.sinks.keyvalue import write_key_values
 from landfall.sources.landing import read_table
@@ -127,3 +128,56 @@ def run_trade_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     the shared checkpoint folder; returns one ``(report, n_rows)`` row each."""
     records = trade_records(read_table(spark, tables_dir, "trade_lines"))
     return run_trade_reports(spark, records, new_run_dir(spark, "trade_reports"))
+
+
+def reports_by_country_flow(cube: DataFrame, year: int = 2016) -> DataFrame:
+    """The seven reports for every country and flow at once: the name of the report,
+    country, flow, the report's own keys (null where it has none), the number of
+    records and the value it reports, null for the counts. ``year`` selects the
+    records of the quantity report.
+
+    ``cube`` comes from :func:`report_cube`; each report is a small aggregation of it.
+    """
+    n = F.sum("n").cast("bigint")
+    none = F.lit(None).cast("double")
+    mean, largest, quantity = F.sum("usd") / F.sum("n"), F.max("max_usd"), F.sum("quantity0")
+    reports = {
+        "trade_count_for_country": (cube, [], none),
+        "trade_quantity_by_flow": (cube.where(F.col("year") == F.lit(year)), [], quantity),
+        "trade_count_by_year": (cube, ["year"], none),
+        "trade_count_by_flow_year": (cube, ["year"], none),
+        "trade_avg_value_by_year": (cube, ["year"], mean),
+        "trade_max_value_by_unit_year": (cube, ["quantity_name", "year"], largest),
+        "trade_avg_value_by_unit_category_year": (cube, ["quantity_name", "category", "year"], mean),
+    }
+    own_keys = {"year": "int", "quantity_name": "string", "category": "string"}
+    return reduce(DataFrame.unionByName, [
+        rows.groupBy("country_or_area", "flow", *keys).agg(n.alias("n"), value.alias("value"))
+        .select(F.lit(name).alias("report"), "country_or_area", "flow",
+                *[key if key in keys else F.lit(None).cast(kind).alias(key) for key, kind in own_keys.items()],
+                "n", "value")
+        for name, (rows, keys, value) in reports.items()])
+
+
+def trade_reports_by_country_flow(spark: SparkSession, tables_dir: str, year: int = 2016) -> DataFrame:
+    """The seven trade reports for every country and flow, from one pass over ``trade_lines``."""
+    cube = report_cube(trade_records(read_table(spark, tables_dir, "trade_lines")))
+    return reports_by_country_flow(cut_lineage(cube, "report_cube"), year)
+
+
+def _report_sql(name: str, keys: str, value: str, where: str = "true") -> str:
+    own = ", ".join(key if key in keys else f"NULL AS {key}" for key in ("year", "quantity_name", "category"))
+    return (f"SELECT '{name}' AS report, country_or_area, flow, {own}, count(*) AS n, {value} AS value "
+            f"FROM records WHERE {where} GROUP BY country_or_area, flow{keys}")
+
+
+TRADE_REPORTS_BY_COUNTRY_FLOW_SQL = RECORDS_SQL + " UNION ALL ".join([
+    _report_sql("trade_count_for_country", "", "CAST(NULL AS DOUBLE)"),
+    _report_sql("trade_quantity_by_flow", "", "sum(coalesce(quantity, 0))", "year = 2016"),
+    _report_sql("trade_count_by_year", ", year", "NULL"),
+    _report_sql("trade_count_by_flow_year", ", year", "NULL"),
+    _report_sql("trade_avg_value_by_year", ", year", "avg(trade_usd)"),
+    _report_sql("trade_max_value_by_unit_year", ", quantity_name, year",
+                "max(CASE WHEN isnan(trade_usd) THEN NULL ELSE trade_usd END)"),
+    _report_sql("trade_avg_value_by_unit_category_year", ", quantity_name, category, year", "avg(trade_usd)"),
+])
