@@ -19,3 +19,10 @@ def entropy_term(p: Column | str) -> Column:
     """
     p = F.col(p) if isinstance(p, str) else p
     return F.when((p == 0) | (p == 1), F.lit(0.0)).otherwise(F.lit(0.0) - p * F.log2(p))
+
+
+def distinct_estimate(text: Column | str, lg_size: int) -> Column:
+    """Estimated number of distinct texts, from a HyperLogLog sketch of ``2^lg_size``
+    cells. Sketches leave out the empty string, so a letter is put before each text."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("."), text), lg_size)).cast("double")

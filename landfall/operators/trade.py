@@ -9,11 +9,11 @@ the already aggregated rows, never from the records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.order import arrival_line_id, arrival_order, arrival_time
-from landfall.functions.stats import entropy_term, ignore_nan
+from landfall.functions.stats import distinct_estimate, entropy_term, ignore_nan
 from landfall.operators.joins import join_small_side
 
 
@@ -47,11 +47,27 @@ def _quantity_or_zero():
     return F.coalesce(F.col("quantity"), F.lit(0.0))
 
 
+def _selected_groups(records: DataFrame, selected: Column, keys: tuple[str, ...], *aggregates: Column) -> DataFrame:
+    """``aggregates`` by ``keys`` over the ``selected`` records.
+
+    The other records are grouped apart and dropped afterwards. A filter would be
+    applied before their fields are parsed, and a bad one would go unnoticed; so
+    every field that the report reads is checked in every record, in one pass.
+    """
+    return (records.groupBy(*keys, selected.alias("_chosen"))
+            .agg(*aggregates, F.max(selected).alias("_selected"))
+            .where("_selected").drop("_chosen", "_selected"))
+
+
 def quantity_by_flow(records: DataFrame, year: int = 2016) -> DataFrame:
     """Sum of quantity per flow in one year, all units together; an empty
-    quantity counts as 0.0, so a flow with only empty quantities gives 0.0."""
-    return (records.where(F.col("year") == F.lit(year))
-            .groupBy("flow").agg(F.sum(_quantity_or_zero()).alias("total_quantity")))
+    quantity counts as 0.0, so a flow with only empty quantities gives 0.0.
+
+    Records of other years are read too, so that a bad quantity never passes; over
+    a table partitioned by year, select the year first.
+    """
+    return _selected_groups(records, F.col("year") == F.lit(year), ("flow",),
+                            F.sum(_quantity_or_zero()).alias("total_quantity"))
 
 
 def quantity_by_flow_year(records: DataFrame) -> DataFrame:
@@ -67,9 +83,9 @@ def avg_value_by_year(records: DataFrame) -> DataFrame:
 def avg_value_by_unit_category_year(records: DataFrame, country: str = "Brazil",
                                     flow: str = "Export") -> DataFrame:
     """For one country and flow: records and mean value per unit, category, year."""
-    return (records.where((F.col("country_or_area") == F.lit(country)) & (F.col("flow") == F.lit(flow)))
-            .groupBy("quantity_name", "category", "year")
-            .agg(_rows().alias("n"), F.avg("trade_usd").alias("avg_trade_usd")))
+    selected = (F.col("country_or_area") == F.lit(country)) & (F.col("flow") == F.lit(flow))
+    return _selected_groups(records, selected, ("quantity_name", "category", "year"),
+                            _rows().alias("n"), F.avg("trade_usd").alias("avg_trade_usd"))
 
 
 def avg_value_by_country_flow_unit_category_year(records: DataFrame) -> DataFrame:
@@ -225,9 +241,7 @@ def distinct_commodities_approx(records: DataFrame, lg_size: int = 14) -> DataFr
     With ``2^14`` cells the estimate stays within 5% of the exact count.
     """
     return (records.groupBy("country_or_area")
-            .agg(_rows().alias("n"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("comm_code", lg_size)).cast("double")
-                 .alias("n_commodities")))
+            .agg(_rows().alias("n"), distinct_estimate("comm_code", lg_size).alias("n_commodities")))
 
 
 def value_median_by_year_approx(records: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -241,10 +255,10 @@ def value_median_by_year_approx(records: DataFrame, accuracy: int = 10000) -> Da
 def unit_value_by_commodity_year(records: DataFrame) -> DataFrame:
     """Average price per unit (total value / total quantity) per commodity code,
     unit and year, over records with a positive quantity."""
-    return (records.where(F.col("quantity") > 0)
-            .groupBy("comm_code", "quantity_name", "year")
-            .agg(_rows().alias("n"), F.sum("trade_usd").alias("total_trade_usd"),
-                 F.sum("quantity").alias("total_quantity"))
+    selected = F.coalesce(F.col("quantity") > 0, F.lit(False))
+    return (_selected_groups(records, selected, ("comm_code", "quantity_name", "year"),
+                             _rows().alias("n"), F.sum("trade_usd").alias("total_trade_usd"),
+                             F.sum("quantity").alias("total_quantity"))
             .withColumn("unit_value_usd", F.col("total_trade_usd") / F.col("total_quantity")))
 
 
@@ -263,14 +277,56 @@ def latest_revision(records: DataFrame) -> DataFrame:
     return latest_by_key(records.withColumn("versions", F.lit(1).cast("bigint")))
 
 
-def latest_by_key(rows: DataFrame) -> DataFrame:
-    """Per natural key, the values of the row latest by (received_at, line_id),
-    and the sum of ``versions``; used for records and for stored tables."""
+def latest_by_key(rows: DataFrame, values: tuple[str, ...] = ("trade_usd", "quantity")) -> DataFrame:
+    """Per natural key, the ``values`` (numbers) of the row latest by (received_at,
+    line_id), and the sum of ``versions``; used for records and for stored tables."""
     order = arrival_order("received_at", "line_id")
     return (rows.groupBy(*NATURAL_KEY)
             .agg(F.max(order).alias("_o"),
-                 F.max_by("trade_usd", order).alias("trade_usd"),
-                 F.max_by("quantity", order).alias("quantity"),
+                 *[F.max_by(value, order).alias(value) for value in values],
                  F.sum("versions").cast("bigint").alias("versions"))
             .select(*NATURAL_KEY, arrival_line_id("_o").alias("line_id"),
-                    arrival_time("_o").alias("received_at"), "trade_usd", "quantity", "versions"))
+                    arrival_time("_o").alias("received_at"), *values, "versions"))
+
+
+def record_history(records: DataFrame) -> DataFrame:
+    """Every version of each record by its natural key, with the time from which and
+    up to which its value and quantity were valid.
+
+    Of several records of a key that arrived together the greatest line_id counts.
+    An arrival that repeats the values before it starts no new version, but a return
+    to older values does. ``valid_to`` is null for the current version.
+
+    The first aggregation leaves one row for each key and arrival time, so the
+    windows sort a key's deliveries, never its repeated records.
+    """
+    by_time = Window.partitionBy(*NATURAL_KEY).orderBy("received_at")
+    stated = (records.groupBy(*NATURAL_KEY, "received_at")
+              .agg(F.max_by("trade_usd", "line_id").alias("trade_usd"),
+                   F.max_by("quantity", "line_id").alias("quantity")))
+    repeated = (F.lag("received_at").over(by_time).isNotNull()
+                & F.lag("trade_usd").over(by_time).eqNullSafe(F.col("trade_usd"))
+                & F.lag("quantity").over(by_time).eqNullSafe(F.col("quantity")))
+    return (stated.withColumn("_repeated", repeated).where(~F.col("_repeated"))
+            .select(*NATURAL_KEY, F.row_number().over(by_time).cast("bigint").alias("version"),
+                    "trade_usd", "quantity", F.col("received_at").alias("valid_from"),
+                    F.lead("received_at").over(by_time).alias("valid_to")))
+
+
+def comparative_advantage(records: DataFrame) -> DataFrame:
+    """Revealed comparative advantage of each country in each category and year: the
+    category's share of the country's exports over its share of all exports.
+
+    A share of nothing is null, and so is an advantage that would need it. All four
+    totals come from one aggregation of the exports by country, category and year.
+    """
+    exports = (_selected_groups(records, F.col("flow") == "Export", ("country_or_area", "category", "year"),
+                                F.sum("trade_usd").alias("export_usd")))
+
+    def total(*keys: str) -> Column:
+        return F.sum("export_usd").over(Window.partitionBy(*keys))
+
+    return (exports
+            .withColumn("country_share", F.try_divide("export_usd", total("country_or_area", "year")))
+            .withColumn("world_share", F.try_divide(total("category", "year"), total("year")))
+            .withColumn("rca", F.try_divide("country_share", "world_share")))

@@ -6,12 +6,14 @@ Words come from :func:`landfall.functions.tokens.words`; counting is a plain
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.stats import entropy_term
+from landfall.functions.stats import distinct_estimate, entropy_term
 from landfall.functions.tokens import drop_empty as _drop_empty
 from landfall.functions.tokens import words as _words
+from landfall.operators.joins import join_small_side
+from landfall.session import cut_lineage
 
 
 def _rows():
@@ -57,8 +59,7 @@ def distinct_words_approx(lines: DataFrame, lg_size: int = 14) -> DataFrame:
     """Per source: exact word count and an estimate of distinct words from a
     HyperLogLog sketch of ``2^lg_size`` cells (14: within 5% for any file, few words included)."""
     return (explode_words(lines, keep=("source",)).groupBy("source")
-            .agg(_rows().alias("n_words"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_size)).cast("double").alias("n_distinct")))
+            .agg(_rows().alias("n_words"), distinct_estimate("word", lg_size).alias("n_distinct")))
 
 
 def frequent_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
@@ -71,3 +72,26 @@ def frequent_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
     total = counts.select(F.sum("n")).scalar()
     return (counts.where(F.col("n") >= F.lit(support) * total)
             .select("word", F.col("n").alias("n_est")))
+
+
+def keywords_by_source(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each file that tell it best from the others.
+
+    A word scores its occurrences in the file times ``ln(files / files that hold
+    it)``, so a word of every file scores 0. Scores are compared to 6 decimals, ties
+    go to the word that comes first in code point order. Empty words don't count.
+
+    The words are counted once per file and kept. How many files hold a word is one
+    row for each word, joined back as a measured small side or by a shuffle; a very
+    common word is at most one row for each file there.
+    """
+    counts = cut_lineage(explode_words(lines, drop_empty=True, keep=("source",))
+                         .groupBy("source", "word").agg(_rows().alias("n")), "words_by_source")
+    spread = counts.groupBy("word").agg(_rows().alias("n_sources"))
+    n_files = counts.select(F.count_distinct("source")).scalar()
+    best = Window.partitionBy("source").orderBy(F.round("score", 6).desc(), F.col("word"))
+    return (join_small_side(counts, spread, "word", name="word_spread")
+            .withColumn("score", F.col("n") * F.ln(n_files / F.col("n_sources")))
+            .withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= k)
+            .select("source", "rank", "word", "n", "n_sources", "score"))

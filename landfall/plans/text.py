@@ -98,3 +98,23 @@ TEXT_SYMBOL_ENTROPY_SQL = SYMBOLS_SQL + """
 s AS (SELECT symbol, n, n / sum(n) OVER () AS p FROM c)
 SELECT symbol, n, p, CASE WHEN p = 1 THEN 0.0 ELSE 0.0 - p * log2(p) END AS entropy_bits FROM s
 """
+
+
+def text_keywords_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that best characterise each text file against all the others."""
+    return words.keywords_by_source(lines(spark, tables_dir))
+
+
+TEXT_KEYWORDS_BY_SOURCE_SQL = WORDS_SQL + """
+, c AS (SELECT source, word, count(*) AS n FROM words WHERE word <> '' GROUP BY source, word),
+s AS (
+  SELECT source, word, n, count(*) OVER (PARTITION BY word) AS n_sources,
+         n * ln((SELECT count(DISTINCT source) FROM c) / count(*) OVER (PARTITION BY word)) AS score
+  FROM c
+), r AS (
+  SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY round(score, 6) DESC, word) AS INTEGER) AS rank,
+         word, n, n_sources, score
+  FROM s
+)
+SELECT * FROM r WHERE rank <= 10
+"""

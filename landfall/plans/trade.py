@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.operators import deliveries
 from landfall.operators import trade as ops
 from landfall.sources.landing import read_table
-from landfall.sources.trade import checked_lines, trade_records
+from landfall.sources.trade import trade_records
 
 TABLE = "trade_lines"
 
@@ -17,11 +17,6 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trade_records(read_table(spark, tables_dir, TABLE))
 
 
-def checked_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records for reports that select some of them: every record must parse."""
-    return trade_records(checked_lines(read_table(spark, tables_dir, TABLE)))
-
-
 # Typed records in SQL, shared by the statements below.
 RECORDS_SQL = """
 WITH f AS (
@@ -94,7 +89,7 @@ FROM records GROUP BY flow, year
 
 def trade_quantity_by_flow(spark: SparkSession, tables_dir: str, year: int = 2016) -> DataFrame:
     """Quantity per flow in one year, empty quantities as 0.0."""
-    return ops.quantity_by_flow(checked_records(spark, tables_dir), year)
+    return ops.quantity_by_flow(records(spark, tables_dir), year)
 
 
 TRADE_QUANTITY_BY_FLOW_SQL = RECORDS_SQL + """
@@ -126,7 +121,7 @@ SELECT year, avg(trade_usd) AS avg_trade_usd FROM records GROUP BY year
 def trade_avg_value_by_unit_category_year(spark: SparkSession, tables_dir: str,
                                           country: str = "Brazil", flow: str = "Export") -> DataFrame:
     """For one country and flow: records and mean value per unit, category and year."""
-    return ops.avg_value_by_unit_category_year(checked_records(spark, tables_dir), country, flow)
+    return ops.avg_value_by_unit_category_year(records(spark, tables_dir), country, flow)
 
 
 TRADE_AVG_VALUE_BY_UNIT_CATEGORY_YEAR_SQL = RECORDS_SQL + """
@@ -305,7 +300,7 @@ def trade_value_median_by_year_approx(spark: SparkSession, tables_dir: str) -> D
 
 def trade_unit_value_by_commodity_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value per unit of quantity per commodity code, unit and year."""
-    return ops.unit_value_by_commodity_year(checked_records(spark, tables_dir))
+    return ops.unit_value_by_commodity_year(records(spark, tables_dir))
 
 
 TRADE_UNIT_VALUE_BY_COMMODITY_YEAR_SQL = RECORDS_SQL + """
@@ -365,3 +360,45 @@ SELECT source, min(received_at) AS received_at, count(*) AS n_lines,
        max(CASE WHEN NOT h THEN TRY_CAST(f[2] AS INTEGER) END) AS max_year
 FROM l GROUP BY source
 """
+
+
+def trade_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each record, with the time it was valid."""
+    return ops.record_history(records(spark, tables_dir))
+
+
+TRADE_RECORD_HISTORY_SQL = RECORDS_SQL + """
+, stated AS (
+  SELECT country_or_area, year, comm_code, flow, quantity_name, received_at,
+         arg_max(trade_usd, line_id) AS trade_usd, arg_max_null(quantity, line_id) AS quantity
+  FROM records GROUP BY ALL
+), marked AS (
+  SELECT *, lag(received_at) OVER w IS NULL OR lag(trade_usd) OVER w IS DISTINCT FROM trade_usd
+            OR lag(quantity) OVER w IS DISTINCT FROM quantity AS is_new
+  FROM stated
+  WINDOW w AS (PARTITION BY country_or_area, year, comm_code, flow, quantity_name ORDER BY received_at)
+)
+SELECT country_or_area, year, comm_code, flow, quantity_name, row_number() OVER w AS version,
+       trade_usd, quantity, received_at AS valid_from, lead(received_at) OVER w AS valid_to
+FROM marked WHERE is_new
+WINDOW w AS (PARTITION BY country_or_area, year, comm_code, flow, quantity_name ORDER BY received_at)
+"""
+
+
+def trade_comparative_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each country specialises in exporting each category, per year."""
+    return ops.comparative_advantage(records(spark, tables_dir))
+
+
+TRADE_COMPARATIVE_ADVANTAGE_SQL = RECORDS_SQL + """
+, e AS (
+  SELECT country_or_area, category, year, sum(trade_usd) AS export_usd
+  FROM records WHERE flow = 'Export' GROUP BY ALL
+), s AS (
+  SELECT *, export_usd / nullif(sum(export_usd) OVER (PARTITION BY country_or_area, year), 0) AS country_share,
+         sum(export_usd) OVER (PARTITION BY category, year)
+           / nullif(sum(export_usd) OVER (PARTITION BY year), 0) AS world_share
+  FROM e
+)
+SELECT *, country_share / nullif(world_share, 0) AS rca FROM s
+"""

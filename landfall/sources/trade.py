@@ -47,15 +47,6 @@ def _parse_error(f: Column) -> Column:
             .when(bad(8, "double", True), F.lit("quantity is not a number")))
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
-    """``lines`` as they are, failing the job at the first record that does not
-    parse. For reports that select records: without this a bad record that the
-    selection leaves out would go unnoticed."""
-    error = _parse_error(_fields(F.col("line")))
-    return lines.where(F.when(is_trade_header("line") | error.isNull(), F.lit(True)).otherwise(
-        F.raise_error(F.concat(error, F.lit(": "), F.col("line"))).cast("boolean")))
-
-
 def trade_records(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "source", "received_at")) -> DataFrame:
     """Typed trade records; a record that lacks a field, or whose numeric field
     does not parse, fails the job when that field is used.

@@ -5,15 +5,20 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from landfall.operators import trade as ops
 from landfall.plans.fasta import run_fasta_entropy
 from landfall.plans.incremental import (
-    COUNTS_SCHEMA, merge_latest_revisions, read_latest_revisions, update_flow_year_counts,
+    COUNTS_SCHEMA, load_trade_files, loaded_files, read_current_records, read_flow_year_counts,
+    update_flow_year_counts,
 )
 from landfall.plans.ingest import ingest_trade, read_ingested, read_quarantine
-from landfall.plans.reports import REPORT_NAMES, report_cube, reports_from_cube, run_trade_reports
+from landfall.plans.reports import (
+    REPORT_NAMES, report_cube, reports_by_country_flow, reports_from_cube, run_trade_reports,
+)
 from landfall.plans.store import VersionedStore
+from landfall.plans.text_files import run_text_file_jobs
 from landfall.sources.trade import trade_records
 from tests.conftest import landing, landing_files, rows
 from tests.test_trade import EXPORT, HEADER
@@ -113,18 +118,60 @@ def test_incremental_counts_ignore_an_uncommitted_update(spark, scratch):
     assert rows(VersionedStore(spark, store).read("counts", COUNTS_SCHEMA)) == [["F", 2016, 2]]
 
 
-def test_latest_revision_store(spark, scratch):
-    first = trade_records(landing_files(spark, {"a": (["P;2016;1;x;F;10;;u;1;c"], _day(2))}))
-    older = trade_records(landing_files(spark, {"b": (["P;2016;1;x;F;5;;u;1;c"], _day(1))}, start_id=10))
-    newer = trade_records(landing_files(spark, {"c": (["P;2016;1;x;F;12;;u;;c"], _day(3))}, start_id=20))
+def test_trade_load_keeps_the_latest_record(spark, scratch):
+    first = landing_files(spark, {"a": (["P;2016;1;x;F;10;;u;1;c"], _day(2))})
+    older = landing_files(spark, {"b": (["P;2016;1;x;F;5;;u;1;c"], _day(1))}, start_id=10)
+    newer = landing_files(spark, {"c": (["P;2016;1;x;F;12;;u;;c"], _day(3))}, start_id=20)
     store = f"{scratch}/latest"
-    merge_latest_revisions(spark, first, store)
-    merge_latest_revisions(spark, first, store)  # a repeated load changes nothing
-    merge_latest_revisions(spark, older, store)
-    assert rows(read_latest_revisions(spark, store).select("line_id", "trade_usd", "versions")) == [[1, 10.0, 2]]
-    merge_latest_revisions(spark, newer, store)
-    assert rows(read_latest_revisions(spark, store).select("line_id", "trade_usd", "quantity", "versions")) == [
-        [20, 12.0, None, 3]]
+    assert load_trade_files(spark, first, store) == 1
+    assert load_trade_files(spark, first, store) == 0  # a repeated load changes nothing
+    assert load_trade_files(spark, first.unionByName(older), store) == 1
+    current = ["line_id", "trade_usd", "quantity", "versions"]
+    assert rows(read_current_records(spark, store).select(current)) == [[1, 10.0, 1.0, 2]]
+    load_trade_files(spark, newer, store)
+    assert rows(read_current_records(spark, store).select(current)) == [[20, 12.0, None, 3]]
+    assert rows(loaded_files(spark, store).drop("received_at")) == [["a", 1, 0, 1], ["b", 1, 0, 1], ["c", 1, 1, 0]]
+
+
+# Made-up deliveries over several years, with a file of header lines only.
+DELIVERIES = {
+    "2015": ([HEADER, "P;2015;1;x;F;1;;u;;c", "P;2015;2;x;F;1;;u;;c", "Q;2014;1;x;G;1;;u;;c"], _day(1)),
+    "2016": ([HEADER, "P;2016;1;x;F;1;;u;;c", "P;02015;1;x;F;3;;u;;c"], _day(2)),
+    "empty": ([HEADER], _day(3)),
+    "late": (["Q;2014;1;x;G;5;;u;;c", "Q;2014;1;x;G;6;;u;;c"], _day(4)),
+}
+
+
+def test_trade_load_in_any_runs_and_after_a_stop(spark, scratch):
+    lines = landing_files(spark, DELIVERIES)
+    expected = [["2015", 3, 1, 2], ["2016", 2, 2, 0], ["empty", 0, 0, 0], ["late", 2, 1, 1]]
+    for order in (["2015"], ["2016", "empty"], ["late"]), (["late", "2016"], ["empty", "2015"]):
+        store = f"{scratch}/{len(order)}"
+        for i, sources in enumerate(order):
+            load_trade_files(spark, lines.where(F.col("source").isin(sources)), store)
+            # What a stopped load leaves: rows that no commit names.
+            stale = spark.createDataFrame([("x", 99)], "source string, n_records bigint")
+            stale.write.parquet(f"{store}/files/attempt=stale{i}")
+        assert rows(loaded_files(spark, store).drop("received_at")) == expected
+        assert rows(read_flow_year_counts(spark, store)) == rows(ops.count_by_flow_year(trade_records(lines)))
+        assert rows(read_current_records(spark, store)) == rows(ops.latest_revision(trade_records(lines)).select(
+            *read_current_records(spark, store).columns))
+
+
+def test_trade_load_writes_only_the_years_it_touches(spark, scratch):
+    lines = landing_files(spark, DELIVERIES)
+    load_trade_files(spark, lines.where("source = '2015'"), f"{scratch}/s")
+    before = set(os.listdir(f"{scratch}/s/current"))
+    load_trade_files(spark, lines.where("source = 'late'"), f"{scratch}/s")
+    (new,) = set(os.listdir(f"{scratch}/s/current")) - before
+    assert [f for f in os.listdir(f"{scratch}/s/current/{new}") if f.startswith("year")] == ["year=2014"]
+
+
+def test_a_bad_record_loads_nothing(spark, scratch):
+    load_trade_files(spark, landing(spark, ["P;2016;1;x;F;1;;u;;c"], "good"), f"{scratch}/s")
+    with pytest.raises(PySparkException):
+        load_trade_files(spark, landing(spark, ["P;2016;1;x;F;oops;;u;;c"], "bad"), f"{scratch}/s")
+    assert rows(loaded_files(spark, f"{scratch}/s").select("source")) == [["good"]]
 
 
 def test_operators_run_on_the_ingested_table(spark, scratch):
@@ -156,12 +203,69 @@ def test_ingest_redoes_a_stopped_run(spark, scratch):
             [3, "year is not an integer"], [5, "too few fields"]]
 
 
-def test_a_bad_record_outside_the_selection_fails_the_report(spark):
-    from landfall.sources.trade import checked_lines
-    lines = landing(spark, ["P;2016;1;x;F;1;;u;3;c", "P;2015;1;x;F;1;;u;many;c"])
-    assert rows(ops.quantity_by_flow(trade_records(lines))) == [["F", 3.0]]
-    with pytest.raises(Exception, match="quantity is not a number"):
-        ops.quantity_by_flow(trade_records(checked_lines(lines))).collect()
+def test_text_file_jobs(spark, scratch):
+    inputs = {
+        "trade": EXPORT,
+        "fire": ["0,0,mar,0,0,0,0,0,8.5,0,6.5", "0,0,mar,0,0,0,0,0,-3,0,7", "0,0,jan,0,0,0,0,0,NaN,0,2"],
+        "text": ["the cat", "the ", "", " cat"],
+        "fasta": [">a", "AACG", ">b", "AACT"],
+    }
+    for kind, lines in inputs.items():
+        os.makedirs(f"{scratch}/{kind}")
+        # Two files each, one without a line end at its end.
+        for name, part in (("1.txt", lines[:2]), ("2.txt", lines[2:])):
+            with open(f"{scratch}/{kind}/{name}", "w", encoding="utf-8") as file:
+                file.write("\n".join(part))
+    paths = {kind: f"{scratch}/{kind}" for kind in inputs}
+    got = rows(run_text_file_jobs(spark, paths, f"{scratch}/out", country="Chile", year=2015, flow="Re-Export"))
+    # The missing line end after an empty last line hides nothing: '', 'cat' of the second file.
+    assert [r for r in got if r[0] == "word_count"] == [
+        ["word_count", "", 2.0, None], ["word_count", "cat", 2.0, None], ["word_count", "the", 2.0, None]]
+    assert [r[1:] for r in got if r[0] == "fire_max_by_month"] == [["jan", 2.0, None], ["mar", 7.0, 8.5]]
+    assert [r[1:] for r in got if r[0] == "fasta_entropy"] == [
+        ["A", 0.5, None], ["C", 0.5, None], ["G", 0.375, None], ["T", 0.375, None]]
+    assert [r[1:] for r in got if r[0] == "trade_count_for_country"] == [["Chile", 2.0, None]]
+    assert [r[1:] for r in got if r[0] == "trade_quantity_by_flow"] == [["Export", 902.0, None]]
+    assert [r[1:] for r in got if r[0] == "trade_avg_value_by_unit_category_year"] == [
+        ["No Quantity other 2016", 1.0, 0.0]]
+
+    def written(job):
+        return [r.value for r in spark.read.text(f"{scratch}/out/{job}").collect()]
+
+    assert written("fire_max_by_month") == ["jan\t2.0 null", "mar\t7.0 8.5"]
+    assert written("trade_count_by_flow_year")[0] == "{flow_type=Export, year=2015}\t2"
+    with pytest.raises(FileExistsError):
+        run_text_file_jobs(spark, paths, f"{scratch}/out")
+    with pytest.raises(ValueError, match="trade, fire, text, fasta"):
+        run_text_file_jobs(spark, {"pages": scratch}, f"{scratch}/other")
+
+
+def test_a_bad_record_in_a_text_file_leaves_no_output(spark, scratch):
+    with open(f"{scratch}/fire.txt", "w", encoding="utf-8") as file:
+        file.write("0,0,mar,0,0,0,0,0,warm,0,6.5\n")
+    with open(f"{scratch}/text.txt", "w", encoding="utf-8") as file:
+        file.write("a b\n")
+    with pytest.raises(PySparkException):
+        run_text_file_jobs(spark, {"text": f"{scratch}/text.txt", "fire": f"{scratch}/fire.txt"}, f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out")
+
+
+def test_reports_by_country_flow_hold_each_single_report(spark):
+    records = trade_records(landing(spark, EXPORT))
+    every = reports_by_country_flow(report_cube(records)).where("country_or_area = 'Brazil' AND flow = 'Export'")
+    found = {}
+    for report, *row in rows(every.drop("country_or_area", "flow")):
+        found.setdefault(report, []).append(row)
+    assert found == {
+        "trade_count_for_country": [[None, None, None, 3, None]],
+        "trade_quantity_by_flow": [[None, None, None, 2, 4.0]],
+        "trade_count_by_year": [[2015, None, None, 1, None], [2016, None, None, 2, None]],
+        "trade_count_by_flow_year": [[2015, None, None, 1, None], [2016, None, None, 2, None]],
+        "trade_avg_value_by_year": [[2015, None, None, 1, 2e7], [2016, None, None, 2, 200.0]],
+        "trade_max_value_by_unit_year": [[2015, "Kilograms", None, 1, 2e7], [2016, "Number of items", None, 2, 300.0]],
+        "trade_avg_value_by_unit_category_year": [[2015, "Kilograms", "coffee", 1, 2e7],
+                                                  [2016, "Number of items", "animals", 2, 200.0]],
+    }
 
 
 def test_null_values_and_carriage_returns_in_key_value_text(spark, scratch):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from landfall.plans import counts, fasta, ingest, text, trade, weather
+from landfall.plans import counts, fasta, incremental, ingest, reports, text, trade, weather
 from tests.compare import duckdb_over, same_rows
 
 CASES = [
@@ -31,6 +31,11 @@ CASES = [
     (trade.trade_latest_revision, trade.TRADE_LATEST_REVISION_SQL),
     (trade.trade_distinct_records, trade.TRADE_DISTINCT_RECORDS_SQL),
     (trade.trade_line_audit, trade.TRADE_LINE_AUDIT_SQL),
+    (trade.trade_record_history, trade.TRADE_RECORD_HISTORY_SQL),
+    (trade.trade_comparative_advantage, trade.TRADE_COMPARATIVE_ADVANTAGE_SQL),
+    (reports.trade_reports_by_country_flow, reports.TRADE_REPORTS_BY_COUNTRY_FLOW_SQL),
+    (incremental.run_trade_load, incremental.RUN_TRADE_LOAD_SQL),
+    (text.text_keywords_by_source, text.TEXT_KEYWORDS_BY_SOURCE_SQL),
     (ingest.trade_ingest, ingest.TRADE_INGEST_SQL),
     (weather.read_fire_records, weather.READ_FIRE_RECORDS_SQL),
     (weather.fire_max_by_month, weather.FIRE_MAX_BY_MONTH_SQL),
@@ -54,6 +59,8 @@ CASES = [
     (fasta.fasta_gc_content_per_record, fasta.FASTA_GC_CONTENT_PER_RECORD_SQL),
     (fasta.fasta_symbol_counts_per_record, fasta.FASTA_SYMBOL_COUNTS_PER_RECORD_SQL),
     (fasta.fasta_entropy_per_record, fasta.FASTA_ENTROPY_PER_RECORD_SQL),
+    (fasta.fasta_kmer_counts, fasta.FASTA_KMER_COUNTS_SQL),
+    (fasta.fasta_assembly_stats, fasta.FASTA_ASSEMBLY_STATS_SQL),
     (fasta.key_value_roundtrip, fasta.KEY_VALUE_ROUNDTRIP_SQL),
     (counts.read_count_lines, counts.READ_COUNT_LINES_SQL),
     (counts.symbol_entropy, counts.SYMBOL_ENTROPY_SQL),

@@ -1,5 +1,7 @@
 """Word and character statistics on made-up lines."""
 
+import math
+
 import pytest
 
 from landfall.operators import symbols, words
@@ -74,3 +76,19 @@ def test_plain_and_compressed_text_files(spark, scratch):
     assert sorted(os.path.basename(r.source) for r in lines.select("source").distinct().collect()) == [
         "a.txt", "b.txt.gz"]
     assert rows(words.word_count(lines)) == [["", 1], ["a", 1], ["cat", 2], ["dog", 1], ["the", 2]]
+
+
+def test_the_empty_word_counts_in_the_estimate(spark):
+    lines = landing_files(spark, {"a": ["a", "", "a"], "b": [""]})
+    assert [[s, n, round(d)] for s, n, d in rows(words.distinct_words_approx(lines))] == [["a", 3, 2], ["b", 1, 1]]
+
+
+def test_keywords_by_source(spark):
+    # "the" is in all three files, "cat" in two; ties go to the smaller word.
+    lines = landing_files(spark, {"a": ["the cat  cat", "the zoo Zoo"], "b": ["the cat"], "c": ["the", ""], "d": [" "]})
+    one, two = math.log(3), math.log(3 / 2)
+    assert rows(words.keywords_by_source(lines)) == [
+        ["a", 1, "Zoo", 1, 1, pytest.approx(one)], ["a", 2, "zoo", 1, 1, pytest.approx(one)],
+        ["a", 3, "cat", 2, 2, pytest.approx(2 * two)], ["a", 4, "the", 2, 3, 0.0],
+        ["b", 1, "cat", 1, 2, pytest.approx(two)], ["b", 2, "the", 1, 3, 0.0], ["c", 1, "the", 1, 3, 0.0]]
+    assert [r[1] for r in rows(words.keywords_by_source(lines, 2))] == [1, 2, 1, 2, 1]

@@ -1,13 +1,16 @@
 """Trade records and reports on small made-up exports (all rows invented)."""
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from landfall.operators import deliveries
 from landfall.operators import trade as ops
 from landfall.sources.trade import parse_trade_lines, trade_records
-from tests.conftest import landing, rows
+from tests.conftest import landing, landing_files, rows
 
 HEADER = "country_or_area;year;comm_code;commodity;flow;trade_usd;weight_kg;quantity_name;quantity;category"
 
@@ -204,3 +207,83 @@ def test_value_change_against_the_year_before(spark):
     assert got == [["A", 2015, 0.0, None, None, None], ["A", 2016, 40.0, 0.0, 40.0, None],
                    ["A", 2018, 20.0, None, None, None], ["B", 2016, 8.0, None, None, None],
                    ["B", 2017, 6.0, 8.0, -2.0, -0.25]]
+
+
+def _received(day):
+    return dt.datetime(2020, 1, day, tzinfo=dt.timezone.utc)
+
+
+def test_record_history(spark):
+    # Made-up deliveries of one record: a value, its repeat, two corrections on one day
+    # (the greater line_id counts), a return to the first value; and an emptied quantity.
+    record = "P;2016;1;x;F;{};;u;{};c".format
+    lines = landing_files(spark, {
+        "a": ([record(10, 1)], _received(1)), "b": ([record(10, 1)], _received(2)),
+        "c": ([record(7, 1), record(12, 1)], _received(3)), "d": ([record(10, 1)], _received(4)),
+        "e": ([record(10, "")], _received(5)), "f": ([record(10, "")], _received(6)),
+        "g": (["Q;02016;1;x;F;NaN;;u;;c"], _received(1)), "h": (["Q;2016;1;x;F;NaN;;u;;c"], _received(2)),
+    })
+    got = ops.record_history(trade_records(lines))
+    assert got.columns == ["country_or_area", "year", "comm_code", "flow", "quantity_name", "version",
+                           "trade_usd", "quantity", "valid_from", "valid_to"]
+    days = got.select("country_or_area", "version", "trade_usd", "quantity", F.dayofmonth("valid_from"),
+                      F.dayofmonth("valid_to"))
+    found = rows(days)
+    assert found[:4] == [["P", 1, 10.0, 1.0, 1, 3], ["P", 2, 12.0, 1.0, 3, 4], ["P", 3, 10.0, 1.0, 4, 5],
+                         ["P", 4, 10.0, None, 5, None]]
+    assert len(found) == 5 and found[4][:2] == ["Q", 1] and found[4][4:] == [1, None]
+
+
+def test_comparative_advantage(spark):
+    # Exports of 2016: A sells 30 of x and 10 of y, B 10 of x and 50 of y; C sells for nothing.
+    lines = ["A;2016;1;;Export;10;;u;;x", "A;2016;1;;Export;20;;u;;x", "A;2016;1;;Export;10;;u;;y",
+             "B;2016;1;;Export;10;;u;;x", "B;2016;1;;Export;50;;u;;y", "B;2016;1;;Import;99;;u;;x",
+             "C;2016;1;;Export;0;;u;;x", "C;2015;1;;Export;0;;u;;x"]
+    assert rows(ops.comparative_advantage(trade_records(landing(spark, lines)))) == [
+        ["A", "x", 2016, 30.0, 0.75, 0.4, 0.75 / 0.4], ["A", "y", 2016, 10.0, 0.25, 0.6, 0.25 / 0.6],
+        ["B", "x", 2016, 10.0, 10 / 60, 0.4, 10 / 60 / 0.4], ["B", "y", 2016, 50.0, 50 / 60, 0.6, 50 / 60 / 0.6],
+        ["C", "x", 2015, 0.0, None, None, None], ["C", "x", 2016, 0.0, None, 0.4, None]]
+
+
+@pytest.mark.parametrize("report", [ops.quantity_by_flow, ops.avg_value_by_unit_category_year,
+                                    ops.unit_value_by_commodity_year, ops.comparative_advantage])
+def test_reports_check_the_fields_they_read_in_every_record(spark, report):
+    def run(line):
+        return rows(report(trade_records(landing(spark, ["Brazil;2016;1;x;Export;1;;u;3;c", line]))))
+
+    expected = run("Brazil;2016;1;x;Export;1;;u;3;c")
+    # A weight that none of them reads may be wrong; a year, and a quantity or value, may not,
+    # also in a record that the report doesn't select.
+    assert run("Brazil;2016;1;x;Export;1;heavy;u;3;c") == expected
+    with pytest.raises(PySparkException, match="cannot parse year"):
+        run("Peru;long ago;1;x;Import;1;;u;;c")
+    field = "quantity" if report in (ops.quantity_by_flow, ops.unit_value_by_commodity_year) else "trade_usd"
+    with pytest.raises(PySparkException, match=f"cannot parse {field}"):
+        run("Peru;2015;1;x;Import;" + ("1;;u;many;c" if field == "quantity" else "much;;u;0;c"))
+
+
+def test_estimates_count_empty_codes_and_medians_are_exact_on_few_records(spark):
+    lines = [f"P;2016;{code};x;F;{usd};;u;;c" for code, usd in [("1", 3), ("", 1), ("1", 8), ("", 2), ("2", 100)]]
+    records = trade_records(landing(spark, lines))
+    (row,) = ops.distinct_commodities_approx(records).collect()
+    assert (row["country_or_area"], row["n"], round(row["n_commodities"])) == ("P", 5, 3)
+    assert rows(ops.value_median_by_year_approx(records)) == [[2016, 5, 3.0]]
+
+
+def test_country_summaries_by_hand(records):
+    assert rows(ops.summary_by_country_year(records))[:2] == [
+        ["Brazil", 2015, 1, 20000000.0, 20000000.0, 20000000.0, 900.0, 0],
+        ["Brazil", 2016, 3, 450.0, 150.0, 300.0, 9.0, 1]]
+    assert ["Export", 2016, 10.0] in rows(ops.quantity_by_flow_year(records))
+    assert ["Brazil", "Export", "Number of items", "animals", 2016, 2, 400.0, 200.0] in rows(
+        ops.avg_value_by_country_flow_unit_category_year(records))
+
+
+def test_audit_and_distinct_lines_by_hand(spark):
+    lines = landing_files(spark, {
+        "a": ([HEADER, "P;2016;1;x;F;1;;u;;c", "P;2014;1;x;F;1;5;u;5;c", "P;20"], _received(2)),
+        "b": (["P;2016;1;x;F;1;;u;;c", "P;2016;1;x;F;1;;u;;c"], _received(1))})
+    audit = rows(deliveries.line_audit(lines).drop("received_at"))
+    assert audit == [["a", 4, 1, 3, 1, 1, 1, 20, 2016], ["b", 2, 0, 2, 0, 2, 2, 2016, 2016]]
+    distinct = rows(deliveries.distinct_lines(lines).select("line", "copies", "line_id", F.dayofmonth("received_at")))
+    assert distinct == [["P;20", 1, 4, 2], ["P;2014;1;x;F;1;5;u;5;c", 1, 3, 2], ["P;2016;1;x;F;1;;u;;c", 3, 5, 1]]
