@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import (
-    bpe, decontaminate, language, language_scores, personal_data, sharding, similar_documents,
+    bpe, centroid_clusters, decontaminate, language, language_scores, personal_data, sharding, similar_documents,
     token_counts, toxicity, vector_search)
+from landfall.session import cut_lineage
 
 SHARDS = 24
 NEIGHBOURS = 20
@@ -131,3 +132,26 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word shingles."""
     return similar_documents.group_similar(_table(spark, tables_dir, "documents"), "doc_id", shingle=3,
                                            similarity=Fraction(9, 10))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings with 64 components, rounded down to 1/1024,
+    with the squared distances summed over each cluster and over all."""
+    scaled = F.transform("embedding", lambda x: x.cast("double") * 1024)
+    # Null for a vector that takes no part: also where a component is null.
+    finite = F.forall(scaled, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0 ** 62, F.floor(x)).otherwise(
+        F.raise_error(F.lit("a component is too large for a squared distance in 64 bits")).cast("long")))
+    vectors = (_table(spark, tables_dir, "embeddings").where((F.size("embedding") == 64) & finite)
+               .select("vec_id", whole.alias("vector")))
+    order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    found, centroids = centroid_clusters.cluster_vectors(vectors, order)
+    found = cut_lineage(found, "embedding_clusters")
+    digests = [(number, hashlib.sha256(",".join(map(str, centroid.tolist())).encode()).hexdigest())
+               for number, centroid in enumerate(centroids)]
+    # One row for each cluster.
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    clusters = spark.createDataFrame(digests, "cluster int, centroid_sha256 string").join(sums, "cluster")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia",
+        found.select(F.sum("distance")).scalar().alias("inertia"), "centroid_sha256")
