@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import (
     bpe, centroid_clusters, decontaminate, language, language_scores, personal_data, sharding, similar_documents,
-    token_counts, toxicity, vector_search)
+    token_alignment, token_counts, toxicity, vector_search)
 from landfall.session import cut_lineage
 
 SHARDS = 24
@@ -155,3 +155,12 @@ def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.join(F.broadcast(clusters), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia",
         found.select(F.sum("distance")).scalar().alias("inertia"), "centroid_sha256")
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    aligned = token_alignment.align_tokens(
+        _table(spark, tables_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"),
+        _tokenizer_file("piece_bpe_32k.model"), keep=["doc_id"], render=lambda groups: hashlib.sha256(groups).hexdigest())
+    return aligned.select(F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best",
+                          "count_sum", F.col("groups").alias("groups_sha256"), "n_shared")
