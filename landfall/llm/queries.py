@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import (
-    bpe, centroid_clusters, decontaminate, language, language_scores, personal_data, sharding, similar_documents,
+    bpe, centroid_clusters, decontaminate, language, language_scores, personal_data, repeated_passages, sharding, similar_documents,
     token_alignment, token_counts, toxicity, vector_search)
 from landfall.session import cut_lineage
 
@@ -164,3 +164,12 @@ def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
         _tokenizer_file("piece_bpe_32k.model"), keep=["doc_id"], render=lambda groups: hashlib.sha256(groups).hexdigest())
     return aligned.select(F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best",
                           "count_sum", F.col("groups").alias("groups_sha256"), "n_shared")
+
+
+def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands elsewhere too, in passages of 200 bytes or more,
+    and a digest of what is left without them."""
+    removed = repeated_passages.remove_repeats(_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    n_removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return removed.select("doc_id", (F.octet_length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+                          F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
