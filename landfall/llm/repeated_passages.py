@@ -16,12 +16,12 @@ repeated; nothing rests on hashes being different.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.shuffle import _get_local_dirs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,11 +136,13 @@ def repeated_starts(parts: list[bytes], many: np.ndarray, length: int, folder: s
 
 
 def _find_repeats(length: int):
+    """Suffixes that don't fit in memory go where the executor keeps its own spilled data."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches([*batches]) if (batches := [*batches]) else None
         if table is None or not table.num_rows:
             return
-        starts = repeated_starts(table["bytes"].to_pylist(), table["many"].to_numpy(), length, _get_local_dirs("suffixes")[0])
+        folder = os.environ["SPARK_LOCAL_DIRS"].split(",")[0]
+        starts = repeated_starts(table["bytes"].to_pylist(), table["many"].to_numpy(), length, folder)
         for rows in range(0, len(starts), 10_000):
             part, own = table.slice(rows, 10_000), starts[rows:rows + 10_000]
             spans = [",".join(f"{a}-{b}" for a, b in _runs(s)) for s in own]
