@@ -108,42 +108,67 @@ def _word_counts(sample: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
 
 
-def fit_field(kinds: np.ndarray, labels: np.ndarray, rounds: int = 200) -> np.ndarray:
+def fit_field(kinds: np.ndarray, labels: np.ndarray, rounds: int = 200, least: float = 1e-3) -> np.ndarray:
     """Potentials ``[kind, label before, label]`` of the field that makes ``labels``
-    most likely, by gradient ascent with a small penalty. Both arrays hold one line
-    in each row; -1 fills up short lines. The label before a line is 0."""
-    n, width = kinds.shape
-    real = kinds >= 0
-    kind, label = np.where(real, kinds, 0), np.where(real, labels, 0)
-    previous = np.hstack([np.zeros((n, 1), int), label[:, :-1]])
+    most likely, by gradient ascent with a small penalty, until every weight moves by
+    less than ``least``. Both arrays hold one line in each row; -1 fills up
+    short lines. The label before a line is 0.
+
+    Equal lines are one with a weight. Lines are sorted by length, so that at each place
+    the ones that reach it come first, and all of them are followed at once. With two
+    labels the messages of a line are one number, the share of label 1.
+    """
     emit, move = np.zeros(LEVELS + 1), np.zeros((2, 2))
-    emit_seen = np.bincount(kind[real], label[real], LEVELS + 1)
-    move_seen = np.bincount((previous * 2 + label)[real], minlength=4).reshape(2, 2)
+    if not len(kinds):
+        return np.exp(move[None] + np.stack([np.zeros_like(emit), emit], 1)[:, None, :])
+    lines, weight = np.unique(np.hstack([kinds, labels]), axis=0, return_counts=True)
+    kinds, labels = lines[:, :kinds.shape[1]], lines[:, kinds.shape[1]:]
+    sizes = (kinds >= 0).sum(1)
+    longest = np.argsort(-sizes, kind="stable")
+    kind, label, weight = kinds[longest].T.copy(), labels[longest].T.copy(), weight[longest].astype(float)
+    reach = [int((sizes > t).sum()) for t in range(len(kind)) if (sizes > t).any()]
+    kind, label = kind[:len(reach)], label[:len(reach)]
+    real = kind >= 0
+    weights = np.broadcast_to(weight, kind.shape)[real]
+    previous = np.vstack([np.zeros((1, kind.shape[1]), int), label[:-1]])
+    emit_seen = np.bincount(kind[real], label[real] * weights, LEVELS + 1)
+    move_seen = np.bincount((previous * 2 + label)[real], weights, 4).reshape(2, 2)
     speed_emit, speed_move = np.full_like(emit, 0.5), np.full_like(move, 0.5)
     last_emit, last_move = np.zeros_like(emit), np.zeros_like(move)
+    slots = np.where(real, kind, 0)
+    forward, toxic = np.zeros((len(reach) + 1, len(weight))), np.zeros(kind.shape)
     for _ in range(rounds):
-        steps = np.exp(move[None] + np.stack([np.zeros_like(emit), emit], 1)[:, None, :])
-        forward = np.zeros((width + 1, n, 2))
-        forward[0, :, 0] = 1
-        for t in range(width):
-            ahead = np.einsum("ni,nij->nj", forward[t], steps[kind[:, t]])
-            forward[t + 1] = np.where(real[:, t, None], ahead / ahead.sum(1, keepdims=True), forward[t])
-        backward, emit_expected, move_expected = np.ones((n, 2)), np.zeros_like(emit), np.zeros_like(move)
-        for t in reversed(range(width)):
-            joint = forward[t][:, :, None] * steps[kind[:, t]] * backward[:, None, :]
-            joint *= real[:, t, None, None] / joint.sum((1, 2), keepdims=True)
-            move_expected += joint.sum(0)
-            emit_expected += np.bincount(kind[:, t], joint[:, :, 1].sum(1), LEVELS + 1)
-            behind = np.einsum("nij,nj->ni", steps[kind[:, t]], backward)
-            backward = np.where(real[:, t, None], behind / behind.sum(1, keepdims=True), backward)
+        (m00, m01), (m10, m11) = np.exp(move)
+        strength = np.exp(emit)[slots]
+        for t, n in enumerate(reach):
+            share = forward[t, :n]
+            one = (m01 + (m11 - m01) * share) * strength[t, :n]
+            forward[t + 1, :n] = one / (one + m00 + (m10 - m00) * share)
+        behind, move_expected = np.full(len(weight), 0.5), np.zeros((2, 2))
+        for t in reversed(range(len(reach))):
+            n = reach[t]
+            share, one = forward[t, :n], strength[t, :n] * behind[:n]
+            zero = 1 - behind[:n]
+            from_zero, from_one = m00 * zero + m01 * one, m10 * zero + m11 * one
+            scaled = weight[:n] / (from_zero + (from_one - from_zero) * share)
+            one_scaled = one * scaled
+            both = m11 * (share @ one_scaled)
+            first = m01 * (one_scaled.sum() - share @ one_scaled)
+            toxic[t, :n] = one_scaled * (m01 + (m11 - m01) * share)
+            left = m10 * (share @ (zero * scaled))
+            move_expected += [[weight[:n].sum() - both - first - left, first], [left, both]]
+            behind[:n] = from_one / (from_zero + from_one)
+        emit_expected = np.bincount(kind[real], toxic[real], LEVELS + 1)
         # Each weight moves by its own step, which grows while the gradient keeps its sign.
-        for weight, speed, last, gradient in (
+        for value, speed, last, gradient in (
                 (emit, speed_emit, last_emit, emit_seen - emit_expected - 0.5 * emit),
                 (move, speed_move, last_move, move_seen - move_expected - 0.5 * move)):
             speed *= np.where(gradient * last > 0, 1.2, np.where(gradient * last < 0, 0.5, 1.0))
             np.clip(speed, 1e-6, 1.0, out=speed)
-            weight += np.sign(gradient) * speed
+            value += np.sign(gradient) * speed
             last[...] = gradient
+        if max(speed_emit.max(), speed_move.max()) < least:
+            break
     return np.exp(move[None] + np.stack([np.zeros_like(emit), emit], 1)[:, None, :])
 
 
