@@ -32,22 +32,26 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[list], Sequence[Sequen
     list of texts (None for null) into one sequence per new column. ``keep``
     names the columns to carry over (default: all). A new column replaces an
     existing one of the same name. With ``binary`` the texts come as UTF-8
-    bytes. No row is moved, added or dropped.
+    bytes. No row is moved, added or dropped. Only the texts go to Python, and
+    only the new columns come back.
     """
     added = T._parse_datatype_string(fields)
     new_names = {f.name.lower() for f in added}
-    kept = [f for f in df.schema
+    kept = [F.col(f"`{f.name}`") for f in df.schema
             if f.name.lower() not in new_names and (keep is None or f.name in keep)]
-    source = df.select(F.col(text).cast("binary" if binary else "string").alias("_text"),
-                       *[F.col(f"`{f.name}`") for f in kept])
-    schema = T.StructType([*kept, *added])
-    arrow = to_arrow_schema(added)
+    arrow = list(to_arrow_schema(added))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = make()
-        for batch in pieces(batches):
-            values = compute(batch.column(0).to_pylist())
-            columns = [pa.array(v, type=f.type) for v, f in zip(values, arrow, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *columns], names=schema.names)
-
-    return source.mapInArrow(run, schema)
+        for texts in batches:
+            parts = []
+            for part in pieces(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
+                values = compute(part.column(0).to_pylist())
+                parts.append(pa.StructArray.from_arrays(
+                    [pa.array(v, type=f.type) for v, f in zip(values, arrow, strict=True)], fields=arrow))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct(arrow))
+
+    # Called non-deterministic so that a later filter never makes it run a second time.
+    computed = F.arrow_udf(run, added).asNondeterministic()
+    found = df.select(*kept, computed(F.col(text).cast("binary" if binary else "string")).alias("_found"))
+    return found.select(*found.columns[:-1], *[F.col(f"_found.`{f.name}`").alias(f.name) for f in added])

@@ -16,11 +16,10 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.batches import map_texts, pieces
+from landfall.llm.batches import map_texts
 from landfall.session import cut_lineage
 
 WINDOW = 13
@@ -246,16 +245,12 @@ def cut_hits(found: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``find_contamination`` without the passages in ``hits``: each gives
     way to ``[…]``, which counts as a word, so what stands around it doesn't close up to
     a new passage. Texts without hits stay as they are, and so do all other columns."""
-    place = found.columns.index(text)
-
-    def cut(batches):
-        for batch in pieces(batches):
-            hit = pc.fill_null(pc.greater(pc.list_value_length(batch["hits"]), 0), False)
-            if pc.any(hit).as_py():
-                rows = batch.filter(hit)
-                texts = [*map(cut_spans, rows.column(place).to_pylist(), rows["hits"].to_pylist())]
-                column = pc.replace_with_mask(batch.column(place), hit, pa.array(texts, batch.column(place).type))
-                batch = batch.set_column(place, batch.schema.field(place), column)
-            yield batch
-
-    return found.mapInArrow(cut, found.schema)
+    hits = F.coalesce(F.size("hits") > 0, F.lit(False))
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([t and cut_spans(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+
+    # Only texts with hits go to Python.
+    changed = cut.asNondeterministic()(F.when(hits, F.col(text)), F.when(hits, F.col("hits")))
+    return found.withColumn("_cut", changed).withColumn(text, F.coalesce("_cut", F.col(text))).drop("_cut")

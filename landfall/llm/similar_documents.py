@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -144,13 +145,18 @@ def _state_segments(size: int, similarity: Fraction, shards: int):
                 continue
             owner = np.repeat(np.arange(len(stated)), [len(s) for s in stated])
             stated, nodes = np.concatenate(stated), np.array([2 * n + own for n in sets for own in (0, 1)], np.int64)
-            shard = stated % np.uint64(shards)
-            for at in range(shards):
-                own = shard == at
-                counts = np.bincount(owner[own], minlength=len(nodes)).astype(np.uint32)
+            shard = (stated % np.uint64(shards)).astype(np.int64)
+            order = np.argsort(shard, kind="stable")
+            stated, owner, shard = stated[order], owner[order], shard[order]
+            cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=shards)).tolist()
+            for start, end in pairwise(cuts):
+                # Owners are in order within a shard, so each has one run of segments.
+                own = owner[start:end]
+                first = np.flatnonzero(np.diff(own, prepend=-1))
+                counts = np.diff(first, append=len(own)).astype(np.uint32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([at], pa.int32()), *[pa.array([x.tobytes()], pa.binary())
-                                                   for x in (stated[own], nodes[counts > 0], counts[counts > 0])]],
+                    [pa.array([shard[start]], pa.int32()), *[pa.array([x.tobytes()], pa.binary())
+                                                             for x in (stated[start:end], nodes[own[first]], counts)]],
                     ["_shard", "segments", "nodes", "counts"])
     return state
 
