@@ -63,8 +63,8 @@ class Stretches:
         runs = mix((sums[self.anchor:] - sums[:-self.anchor]) * self.inverses[:len(data) - self.anchor + 1])
 
         # The least of each window: of the rest of one block and the beginning of the next.
-        # Places in the lowest bits make the first of equals the least.
-        bits = np.uint64(len(data).bit_length())
+        # Places in the lower half make the first of equals the least.
+        bits = np.uint64(32)
         window, places = self.length - self.anchor + 1, np.arange(len(runs), dtype=np.uint64)
         keys = np.full(-(-len(runs) // window) * window, np.uint64(0xFFFFFFFFFFFFFFFF))
         keys[:len(runs)] = (runs >> bits << bits) | places
@@ -179,33 +179,39 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, an
     stretches = cut_lineage(base.select("_row", "_text").mapInArrow(
         _cut_into_stretches(length, anchor), f"_row long, {STRETCHES}"), "repeats_stretches")
 
+    often = stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor")
+    candidates = cut_lineage(stretches.join(often, "anchor", "left_semi"), "repeats_candidates")
     # One of each different stretch, at its smallest place; a place is one number, row and start.
     shift = F.lit(1 << 32).cast("decimal(38,0)")
     place = (F.col("_row").cast("decimal(38,0)") * shift + F.col("start")).cast("decimal(38,0)")
-    different = cut_lineage(stretches.groupBy("anchor", "content").agg(
-        F.min(place).alias("_place"), F.max("size").alias("size"), F.count(F.lit(1)).alias("n")), "repeats_different")
-    often = different.groupBy("anchor").agg(F.sum("n").alias("_n")).where("_n > 1").select("anchor")
-    wanted = cut_lineage(different.join(often, "anchor").select(
+    different = candidates.groupBy("anchor", "content").agg(
+        F.min(place).alias("_place"), F.max("size").alias("size"), F.count(F.lit(1)).alias("n"))
+    wanted = cut_lineage(different.select(
         F.floor(F.col("_place") / shift).cast("long").alias("_row"), F.pmod("_place", shift).cast("int").alias("start"),
-        "size", "anchor", "content", (F.col("n") > 1).alias("many")), "repeats_wanted")
-    listed = wanted.groupBy("_row").agg(F.array_join(F.collect_list(
-        F.concat_ws(" ", "start", "size", "anchor", "content", F.col("many").cast("int"))), ",").alias("_wanted"))
+        "size", (F.col("n") > 1).cast("int").alias("many")), "repeats_wanted")
+    listed = wanted.groupBy("_row").agg(
+        F.array_join(F.collect_list(F.concat_ws(" ", "start", "size", "many")), ",").alias("_wanted"))
 
     def take(batches):
+        hasher = Stretches(length, anchor)
         for batch in pieces(batches, SLICE):
             for content, stated in zip(batch["_text"].to_pylist(), batch["_wanted"].to_pylist()):
-                start, size, anchors, contents, many = np.array([x.split() for x in stated.split(",")], np.int64).T
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchors), pa.array(contents), pa.array(many.astype(bool)),
-                     pa.array([content[a:a + n] for a, n in zip(start.tolist(), size.tolist())], pa.binary())],
-                    ["anchor", "content", "many", "bytes"])
+                places = [tuple(map(int, stretch.split())) for stretch in stated.split(",")]
+                for at in range(0, len(places), 4096):
+                    some = places[at:at + 4096]
+                    parts = [content[start:start + size] for start, size, _ in some]
+                    # A stretch taken by itself has the same anchor and content hash as in its text.
+                    _, _, anchors, contents = hasher.of(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([*map(len, parts)]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(anchors), pa.array(contents), pa.array([many == 1 for *_, many in some]), pa.array(parts, pa.binary())],
+                        ["anchor", "content", "many", "bytes"])
 
     total = wanted.agg(F.sum("size")).first()[0] or 0
     found = (join_small_side(base.select("_row", "_text"), listed, "_row", name="repeats_wanted_by_row")
              .mapInArrow(take, "anchor long, content long, many boolean, bytes binary")
              .repartition(max(1, -(-total // SHARD_BYTES)), "anchor")
              .mapInArrow(_find_repeats(length), "anchor long, content long, strings string").where("strings <> ''"))
-    by_row = (join_small_side(stretches.select("_row", "start", "anchor", "content"), found, ["anchor", "content"], name="repeats_found")
+    by_row = (join_small_side(candidates.select("_row", "start", "anchor", "content"), found, ["anchor", "content"], name="repeats_found")
               .groupBy("_row").agg(F.array_join(F.collect_list(F.concat_ws(":", "start", "strings")), " ").alias("_strings")))
 
     schema = T.StructType([*[base.schema[name] for name in names],
