@@ -15,7 +15,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ FOUND = "n_words long, hits array<struct<start: int, end: int>>, items array<str
 # Digits, letters (lower-cased) and everything beyond ASCII make up words.
 NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
                for c in range(256))
-WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")  # the same words in a decoded text
+LETTERS = r"0-9A-Za-z\x{80}-\x{10FFFF}"  # the same in Spark's patterns
 OMITTED = "[…]"
 
 
@@ -231,26 +230,24 @@ def is_contaminated(share: int = 20):
     return (hit_words() > 0) & (hit_words() * share >= F.col("n_words"))
 
 
-def cut_spans(text: str, spans: list[dict]) -> str:
-    """``text`` with each span of word positions replaced by the mark of an omission."""
-    words = [found.span() for found in WORD.finditer(text)]
-    parts, done = [], 0
-    for span in spans:
-        parts += [text[done:words[span["start"]][0]], OMITTED]
-        done = words[span["end"] - 1][1]
-    return "".join([*parts, text[done:]])
-
-
 def cut_hits(found: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``find_contamination`` without the passages in ``hits``: each gives
     way to ``[…]``, which counts as a word, so what stands around it doesn't close up to
     a new passage. Texts without hits stay as they are, and so do all other columns."""
-    hits = F.coalesce(F.size("hits") > 0, F.lit(False))
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([t and cut_spans(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
-
-    # Only texts with hits go to Python.
-    changed = cut.asNondeterministic()(F.when(hits, F.col(text)), F.when(hits, F.col("hits")))
-    return found.withColumn("_cut", changed).withColumn(text, F.coalesce("_cut", F.col(text))).drop("_cut")
+    # Words and what stands between them take turns, so a word's place gives its part's.
+    parts = F.regexp_extract_all(text, F.lit(f"[{LETTERS}]+|[^{LETTERS}]+"), F.lit(0))
+    leading = F.when(F.col(text).rlike(f"^[^{LETTERS}]"), 1).otherwise(0)
+
+    def passage(hit, at):
+        """What stands between the hit before and this one, and the mark of the omission."""
+        start = F.when(at == 0, 0).otherwise(2 * F.get("hits", at - 1)["end"] - 1 + F.col("_leading"))
+        return F.concat(F.array_join(F.slice("_parts", start + 1, 2 * hit["start"] + F.col("_leading") - start), ""),
+                        F.lit(OMITTED))
+
+    end = 2 * F.element_at("hits", -1)["end"] - 1 + F.col("_leading")
+    rest = F.array_join(F.slice("_parts", end + 1, F.greatest(F.size("_parts") - end, F.lit(0))), "")
+    hit = F.coalesce(F.size("hits") > 0, F.lit(False))
+    return (found.withColumn("_parts", F.when(hit, parts)).withColumn("_leading", F.when(hit, leading))
+            .withColumn(text, F.when(hit, F.concat(F.array_join(F.transform("hits", passage), ""), rest))
+                        .otherwise(F.col(text)))
+            .drop("_parts", "_leading"))
