@@ -37,7 +37,7 @@ FREQUENT_WORDS = 20_000
 LONGEST_FREQUENT = 64  # bytes; longer words are merged when met
 SHORT_WORD = 200  # bytes
 MERGED_TOGETHER = 32  # bytes; words up to this length are merged many at a time
-REMEMBERED = 400_000  # passages between breaks whose ids a worker keeps at hand
+REMEMBERED = 100_000  # passages between breaks whose ids a worker keeps at hand
 
 
 def byte_letters() -> dict[str, int]:
