@@ -18,7 +18,7 @@ import re as stdlib_re
 import struct
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import regex
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.batches import PIECE_BYTES, map_texts, pieces
-from landfall.session import new_run_dir
+from landfall.session import cut_lineage, new_run_dir
 
 # How byte-level BPE cuts text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -298,9 +298,10 @@ class Tokenizer:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", limit: int = FREQUENT_WORDS) -> list[str]:
-    """The words of the ``limit`` most frequent pieces between white space over all
-    texts, ties in byte order. Each task counts its own texts first, so a very
-    common piece is shuffled once a task."""
+    """The words of the most frequent pieces between white space over all texts: all
+    pieces down to the lowest count that leaves no more than ``limit`` of them. Counts
+    within a sixteenth of a doubling are taken or left together. Each task counts its
+    own texts first, so a very common piece is shuffled once a task."""
     def count(batches):
         import pyarrow as pa
 
@@ -312,9 +313,14 @@ def frequent_words(docs: DataFrame, text: str = "text", limit: int = FREQUENT_WO
                 [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     counted = docs.select(F.col(text).cast("string")).mapInArrow(count, "word string, n long")
-    top = (counted.where(F.octet_length("word") <= LONGEST_FREQUENT).groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(limit))
-    return sorted({word for row in top.select("word").collect() for word in WORDS.findall(f" {row.word}")})
+    step = F.floor(F.log2("n") * 16).alias("step")
+    totals = cut_lineage(counted.where(F.octet_length("word") <= LONGEST_FREQUENT).groupBy("word")
+                         .agg(F.sum("n").alias("n")).select("word", step), "word_counts")
+    # At most a thousand steps, as a count has 63 bits.
+    steps = sorted(totals.groupBy("step").count().collect(), reverse=True)
+    taken = [row.step for row, n in zip(steps, accumulate(row["count"] for row in steps)) if n <= limit]
+    top = totals.where(F.col("step") >= taken[-1]).select("word").collect() if taken else []
+    return sorted({word for row in top for word in WORDS.findall(f" {row.word}")})
 
 
 def share_file(spark: SparkSession, content: bytes, name: str) -> str:
