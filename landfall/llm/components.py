@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from landfall.session import cut_lineage
 
+PARTS = 64  # tasks that share the neighbours of one node, at most
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``edges``,
@@ -19,8 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     def tie(both: DataFrame, smaller: bool) -> DataFrame:
         """Edges from the neighbours ``b`` of each node ``a`` to the smallest of them and ``a``."""
-        least = both.groupBy(F.col("a").alias("_a")).agg(F.least(F.min("b"), F.first("a")).alias("_least"))
-        tied = both.join(least, F.col("a") == F.col("_a"))
+        # A node may have a third of all others around it, so its neighbours are dealt into parts.
+        parted = both.withColumn("_part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+        least = (parted.groupBy("a", "_part").agg(F.min("b").alias("_b")).groupBy(F.col("a").alias("_a"))
+                 .agg(F.least(F.min("_b"), F.first("a")).alias("_least"), F.collect_list("_part").alias("_parts"))
+                 .select("_a", "_least", F.explode("_parts").alias("_of")))
+        tied = parted.join(least, (F.col("a") == F.col("_a")) & (F.col("_part") == F.col("_of")))
         if smaller:
             kept = tied.select(F.explode(F.array("a", "b")).alias("a"), F.col("_least").alias("b"))
         else:
