@@ -30,6 +30,15 @@ def _fold(key: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def _whole_numbers(vector: str, scale: int) -> Column:
+    """Components times ``scale``, rounded down; null for a vector with a component that
+    is null or not finite. One beyond 64 bits stops the job."""
+    components = F.transform(vector, lambda x: x.cast("double"))
+    finite = F.forall(components, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(finite, F.transform(components, lambda x: F.when(F.abs(x * scale) < 2.0 ** 63, F.floor(x * scale)).otherwise(
+        F.raise_error(F.lit("a component of a vector is too large for 64 bits")).cast("long"))))
+
+
 def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -64,10 +73,7 @@ def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty embeddings with the highest inner product for every twentieth
     one, over vectors rounded down to 1/64."""
-    scaled = F.transform("embedding", lambda x: x.cast("double") * 64)
-    fits = F.forall(scaled, lambda x: x.isNotNull() & (F.abs(x) < 1e18) & ~F.isnan(x))
-    vectors = _table(spark, tables_dir, "embeddings").select(
-        "vec_id", F.when(fits, F.transform(scaled, lambda x: F.floor(x))).alias("vector"))
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", _whole_numbers("embedding", 64).alias("vector"))
     return vector_search.nearest_by_inner_product(vectors, F.col("vec_id") % 20 == 0, NEIGHBOURS)
 
 
@@ -137,13 +143,8 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight clusters of the embeddings with 64 components, rounded down to 1/1024,
     with the squared distances summed over each cluster and over all."""
-    scaled = F.transform("embedding", lambda x: x.cast("double") * 1024)
-    # Null for a vector that takes no part: also where a component is null.
-    finite = F.forall(scaled, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0 ** 62, F.floor(x)).otherwise(
-        F.raise_error(F.lit("a component is too large for a squared distance in 64 bits")).cast("long")))
-    vectors = (_table(spark, tables_dir, "embeddings").where((F.size("embedding") == 64) & finite)
-               .select("vec_id", whole.alias("vector")))
+    vectors = (_table(spark, tables_dir, "embeddings").where(F.size("embedding") == 64)
+               .select("vec_id", _whole_numbers("embedding", 1024).alias("vector")).where("vector is not null"))
     order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")).cast("binary"), 256)
     found, centroids = centroid_clusters.cluster_vectors(vectors, order)
     found = cut_lineage(found, "embedding_clusters")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from landfall.llm import bpe, decontaminate, personal_data, sharding, similar_documents, token_counts, vector_search
+from landfall.llm import bpe, components, decontaminate, personal_data, sharding, similar_documents, token_counts, vector_search
 
 needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 ODD_TEXTS = ["", " ", "a", "The  cat's\n\n sat 123.  ", "naïve ☃ 漢字  x", "<|endoftext|> hi<|endoftext|>", "ab" * 3000,
@@ -151,6 +151,36 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_nearest_vectors_with_large_numbers_and_repeated_keys(spark):
+    large = 3 << 60
+    rows = [(0, [1, 0]), (0, [0, 1]), (1, [large, 1]), (1, [large, 2]), (2, [-large, 5]), (2, [-large, 5])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = vector_search.nearest_by_inner_product(table, F.col("vec_id") == 0, k=3).collect()
+    assert sorted(map(tuple, found)) == sorted([
+        (0, 1, 1, large), (0, 2, 1, large), (0, 3, 0, 0), (0, 1, 2, 5), (0, 2, 2, 5), (0, 3, 1, 2)])
+    with pytest.raises(Exception, match="doesn't fit into 64 bits"):
+        vector_search.nearest_by_inner_product(table, F.col("vec_id") == 1, k=3).collect()
+
+
+def test_frequent_words_stay_within_their_limit(spark):
+    texts = ["the cat", "the  dog\n", "the cat", None, "", "the end"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert bpe.frequent_words(docs, limit=2) == [" cat", " the"]
+    assert bpe.frequent_words(docs, limit=3) == [" cat", " the"]  # of equal counts all or none
+    assert bpe.frequent_words(docs, limit=4) == [" cat", " dog", " end", " the"]
+    assert bpe.frequent_words(docs.limit(0)) == []
+
+
+def test_components_of_a_star_a_chain_and_a_ring(spark):
+    star = [(7, i) for i in range(100, 400)]
+    chain = [(i, i + 1) for i in range(1000, 1040)]
+    ring = [(i, 2000 + (i - 1999) % 9) for i in range(2000, 2009)]
+    edges = spark.createDataFrame(star + chain + ring + star[:5] + [(5, 5)], "a long, b long")
+    found = components.connected_components(edges).collect()
+    expected = {**{i: 7 for i in (7, *range(100, 400))}, **{i: 1000 for i in range(1000, 1041)}, **{i: 2000 for i in range(2000, 2009)}}
+    assert {r.node: r.component for r in found} == expected and len(found) == len(expected)
+
+
 @pytest.mark.parametrize("similarity, shingle", [(Fraction(9, 10), 3), (Fraction(8, 10), 5)])
 def test_similar_groups_equal_brute_force(spark, monkeypatch, similarity, shingle):
     monkeypatch.setattr(similar_documents, "BLOCK_SHINGLES", 2_000)  # several blocks in one family
