@@ -33,9 +33,12 @@ def explode_symbols(lines: DataFrame, drop_empty: bool = False, keep: tuple[str,
 
 
 def with_total(counts: DataFrame, key: str = "symbol") -> DataFrame:
-    """Counts plus one ``Total`` row holding their sum: a one-level rollup of
-    the (small) count table."""
-    return (counts.rollup(key).agg(F.sum("n").alias("n"), F.grouping(key).alias("_g"))
+    """Counts plus one ``Total`` row holding their sum (0 without counts): a
+    one-level rollup of the (small) count table."""
+    # A rollup of no rows has no grand total, so a zero for it comes along.
+    zero = counts.sparkSession.range(1).select(F.lit(TOTAL_KEY).alias(key), F.lit(0).cast("bigint").alias("n"))
+    return (counts.select(key, "n").union(zero).rollup(key).agg(F.sum("n").alias("n"), F.grouping(key).alias("_g"))
+            .where((F.col("_g") == 1) | (F.col(key) != TOTAL_KEY))
             .select(F.when(F.col("_g") == 1, F.lit(TOTAL_KEY)).otherwise(F.col(key)).alias(key),
                     F.col("n").cast("bigint").alias("n")))
 
@@ -58,11 +61,11 @@ def entropy_from_counts(counts: DataFrame) -> DataFrame:
 
 def entropy_total(lines: DataFrame) -> DataFrame:
     """One row: all symbols, distinct symbols and the Shannon entropy in bits
-    per symbol of the lines taken together."""
+    per symbol of the lines taken together (all 0 without lines)."""
     terms = entropy_from_counts(symbol_counts(lines, with_grand_total=False))
-    return terms.agg(F.sum("n").cast("bigint").alias("n_symbols"),
+    return terms.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_symbols"),
                      _rows().alias("n_distinct"),
-                     F.sum("entropy_bits").alias("entropy_bits"))
+                     F.coalesce(F.sum("entropy_bits"), F.lit(0.0)).alias("entropy_bits"))
 
 
 def entropy_by(counts: DataFrame, group: list[str], symbol: str = "symbol") -> DataFrame:

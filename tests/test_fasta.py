@@ -135,3 +135,10 @@ def test_assembly_stats(spark):
     assert rows(records.assembly_stats(landing_files(spark, files), bucket_lines=2)) == [
         ["a.fna", 5, 12, 0, 5, 2.4, 3, 2], ["b.fna", 2, 0, 0, 0, 0.0, None, None],
         ["d.fna", 2, 4, 2, 2, 2.0, 2, 1]]
+
+
+def test_empty_input_has_a_total_of_zero(spark):
+    empty = landing(spark, ["ACGT"]).limit(0)
+    assert rows(symbols.symbol_counts(empty)) == [["Total", 0]]
+    assert rows(symbols.entropy_total(empty)) == [[0, 0, 0.0]]
+    assert rows(symbols.symbol_counts(landing(spark, ["AA", ""]))) == [["", 1], ["A", 2], ["Total", 3]]
