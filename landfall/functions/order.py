@@ -43,3 +43,9 @@ def arrival_line_id(order: Column | str) -> Column:
     """``line_id`` back from an :func:`arrival_order` value."""
     order = F.col(order) if isinstance(order, str) else order
     return (F.pmod(order, _dec(_SHIFT)) - _dec(_ID_OFFSET)).cast("bigint")
+
+
+def arrival_year(received_at: Column | str = "received_at") -> Column:
+    """Calendar year (UTC) of a landing time, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(received_at) / F.lit(86_400)).cast("int")
+    return F.year(F.date_from_unix_date(days))

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.order import arrival_line_id, arrival_order, arrival_time
+from landfall.functions.order import arrival_line_id, arrival_order, arrival_time, arrival_year
 from landfall.functions.stats import distinct_estimate, entropy_term, ignore_nan
-from landfall.operators.joins import join_small_side
+from landfall.operators.joins import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, join_small_side, measure
+from landfall.session import cut_lineage
 
 
 def _rows():
@@ -330,3 +331,114 @@ def comparative_advantage(records: DataFrame) -> DataFrame:
             .withColumn("country_share", F.try_divide("export_usd", total("country_or_area", "year")))
             .withColumn("world_share", F.try_divide(total("category", "year"), total("year")))
             .withColumn("rca", F.try_divide("country_share", "world_share")))
+
+
+def revision_triangle(records: DataFrame) -> DataFrame:
+    """The total of each flow and year as it stood at the end of each calendar year
+    (UTC), when only the records received by then were known.
+
+    Of each natural key the latest record received by then counts. Rows go from the
+    year in which the first record of a flow and year came to the last one in which
+    any record came, also where nothing changed.
+
+    A key's record counts from the year it came up to the year before the next one.
+    Values are first summed by these two years. Only those few sums are repeated for
+    the years they cover, so no record is, and no total is the difference of others.
+    """
+    order = arrival_order("received_at", "line_id")
+    known = (records.groupBy(*NATURAL_KEY, arrival_year().alias("_from"))
+             .agg(F.max_by("trade_usd", order).alias("trade_usd")))
+    following = F.lead("_from").over(Window.partitionBy(*NATURAL_KEY).orderBy("_from"))
+    spans = (known.withColumn("_to", following - 1)
+             .groupBy("flow", "year", "_from", "_to")
+             .agg(_rows().alias("_n"), F.sum("trade_usd").alias("_usd")))
+    # One row for each flow, year and pair of arrival years is left, few enough for one task.
+    last = F.max("_from").over(Window.partitionBy())
+    return (spans.withColumn("_to", F.coalesce("_to", last))
+            .select("flow", "year", F.explode(F.sequence("_from", "_to")).alias("as_of_year"), "_n", "_usd")
+            .groupBy("flow", "year", "as_of_year")
+            .agg(F.sum("_n").alias("n_keys"), F.sum("_usd").alias("total_trade_usd")))
+
+
+def price_index(records: DataFrame) -> DataFrame:
+    """Chained price index of each country's flows: how prices changed against the year
+    before, apart from changes in what is traded.
+
+    A product is a commodity code in one unit of quantity, its price the value over the
+    quantity of a year; records without a quantity, or with 0, state no price. Products
+    with a positive value in a year and the calendar year before are compared: by the
+    quantities of the year before (``laspeyres``), by those of the year (``paasche``) and
+    by the geometric mean of both (``fisher``). ``price_index`` multiplies the latter up
+    from 100 in the year before the first row of each unbroken run of years.
+    """
+    market, product = ("country_or_area", "flow"), ("comm_code", "quantity_name")
+    priced = F.coalesce(F.col("quantity") != 0, F.lit(False))
+    traded = (_selected_groups(records, priced, (*market, "year", *product),
+                               F.sum("quantity").alias("_q1"), F.sum("trade_usd").alias("_v1"))
+              .where("_v1 > 0"))
+    by_year = Window.partitionBy(*market, *product).orderBy("year")
+    compared = (traded.withColumn("_q0", F.lag("_q1").over(by_year)).withColumn("_v0", F.lag("_v1").over(by_year))
+                .withColumn("_before", F.lag("year").over(by_year))
+                .where(F.col("_before") == F.col("year") - 1))
+    indices = (compared.groupBy(*market, "year")
+               .agg(_rows().alias("n_products"),
+                    F.try_divide(F.sum(F.try_divide(F.col("_v1") * F.col("_q0"), "_q1")), F.sum("_v0")).alias("laspeyres"),
+                    F.try_divide(F.sum("_v1"), F.sum(F.try_divide(F.col("_v0") * F.col("_q1"), "_q0"))).alias("paasche"))
+               .withColumn("fisher", F.sqrt(F.col("laspeyres") * F.col("paasche"))))
+    # The year less its place is the same for all years of an unbroken run.
+    run = F.col("year") - F.row_number().over(Window.partitionBy(*market).orderBy("year"))
+    so_far = Window.partitionBy(*market, "_run").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    return (indices.withColumn("_run", run)
+            .withColumn("price_index", F.lit(100.0) * F.product("fisher").over(so_far)).drop("_run"))
+
+
+ROUNDS_PER_TABLE = 5  # rounds after which the scores are written, so that plans stay short
+
+
+def economic_complexity(records: DataFrame, rounds: int = 20) -> DataFrame:
+    """How capable countries are by what they export, and how demanding commodities are by
+    who exports them, per year: ``year``, ``side`` (``country`` or ``commodity``), ``name``
+    and ``score``, 1 being the mean of a side.
+
+    A country is linked with the codes whose share of its exports is at least their share
+    of all exports. In each round a country's score becomes the sum of its codes' scores,
+    and a code's score the reciprocal of the sum of its countries' reciprocal scores, so
+    one weak exporter is enough to make a code undemanding. Countries and codes without
+    export value are left out.
+
+    The links are written once. Scores, one number for each name and year, are sent to
+    them in each round if they are few enough, so that the links are only scanned.
+    """
+    exports = (_selected_groups(records, F.col("flow") == "Export", ("year", "country_or_area", "comm_code"),
+                                F.sum("trade_usd").alias("_usd")))
+
+    def total(*keys: str) -> Column:
+        return F.sum("_usd").over(Window.partitionBy("year", *keys))
+
+    advantage = F.try_divide(F.try_divide("_usd", total("country_or_area")), F.try_divide(total("comm_code"), total()))
+    # Shares that are equal but for rounding count as equal.
+    linked = exports.withColumn("_advantage", advantage).where(F.col("_advantage") >= 1 - 1e-9)
+    country = F.struct(F.lit("country").alias("side"), F.col("country_or_area").alias("name"))
+    code = F.struct(F.lit("commodity").alias("side"), F.col("comm_code").alias("name"))
+    ends = F.array(F.struct(country.alias("to"), code.alias("from")), F.struct(code.alias("to"), country.alias("from")))
+    links = cut_lineage(linked.select("year", F.explode(ends).alias("_e"))
+                        .select("year", "_e.to.side", "_e.to.name", F.col("_e.from.name").alias("_from")), "export_links")
+
+    # Each side's new scores are proportional to the other side's old ones, so dividing by
+    # the mean once at the end gives the same as dividing in every round.
+    is_country = F.col("side") == "country"
+    scores = cut_lineage(links.select("year", "side", "name").distinct().withColumn("score", F.lit(1.0)), "complexity_scores")
+    names, size = measure(scores)
+    few = names <= BROADCAST_MAX_ROWS and size <= BROADCAST_MAX_BYTES
+    for number in range(1, rounds + 1):
+        given = scores.select("year", F.when(is_country, "commodity").otherwise("country").alias("side"),
+                              F.col("name").alias("_from"), F.when(is_country, 1 / F.col("score")).otherwise(F.col("score"))
+                              .alias("_given"))
+        summed = (links.join(F.broadcast(given) if few else given, ["year", "side", "_from"])
+                  .groupBy("year", "side", "name").agg(F.sum("_given").alias("_sum")))
+        scores = summed.select("year", "side", "name",
+                               F.when(is_country, F.col("_sum")).otherwise(1 / F.col("_sum")).alias("score"))
+        if number % ROUNDS_PER_TABLE == 0:
+            scores = cut_lineage(scores, "complexity_scores")
+    mean = F.avg("score").over(Window.partitionBy("year", "side"))
+    return scores.withColumn("score", F.col("score") / mean)

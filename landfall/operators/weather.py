@@ -141,3 +141,28 @@ def burnt_area_model(readings: DataFrame) -> DataFrame:
     return readings.sparkSession.createDataFrame(
         [(term, value, row["n"], r_squared) for term, value in coefficients.items()],
         "term string, coefficient double, n bigint, r_squared double")
+
+
+def fire_weather_index(dmc: Column, dc: Column, isi: Column) -> Column:
+    """The Canadian Fire Weather Index of a day from its duff moisture code, drought code
+    and initial spread index. The first two give the fuel that is available (the buildup
+    index), the last how fast a fire would spread."""
+    fuel = dmc + 0.4 * dc
+    share = F.try_divide(0.8 * dc, fuel)
+    buildup = F.when(dmc <= 0.4 * dc, share * dmc).otherwise(
+        dmc - (1 - share) * (0.92 + F.pow(0.0114 * dmc, F.lit(1.7))))
+    # Without any dryness there is nothing to divide by, and no fuel.
+    buildup = F.greatest(F.coalesce(buildup, F.lit(0.0)), F.lit(0.0))
+    dryness = F.when(buildup <= 80, 0.626 * F.pow(buildup, F.lit(0.809)) + 2).otherwise(
+        1000 / (25 + 108.64 * F.exp(-0.023 * buildup)))
+    intensity = 0.1 * isi * dryness
+    return F.when(intensity > 1, F.exp(2.72 * F.pow(0.434 * F.ln(intensity), F.lit(0.647)))).otherwise(intensity)
+
+
+def danger_by_cell_month(readings: DataFrame) -> DataFrame:
+    """Readings, mean and highest Fire Weather Index and mean daily severity rating of
+    each grid cell and month."""
+    fwi = fire_weather_index(F.col("dmc"), F.col("dc"), F.col("isi"))
+    return (readings.select("x", "y", "month", fwi.alias("_fwi")).groupBy("x", "y", "month")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("_fwi").alias("mean_fwi"), F.max("_fwi").alias("max_fwi"),
+                 F.avg(0.0272 * F.pow("_fwi", F.lit(1.77))).alias("severity")))

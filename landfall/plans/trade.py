@@ -402,3 +402,83 @@ TRADE_COMPARATIVE_ADVANTAGE_SQL = RECORDS_SQL + """
 )
 SELECT *, country_share / nullif(world_share, 0) AS rca FROM s
 """
+
+
+def trade_revision_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each flow and year's total as known at the end of each calendar year."""
+    return ops.revision_triangle(records(spark, tables_dir))
+
+
+TRADE_REVISION_TRIANGLE_SQL = RECORDS_SQL + """
+, firsts AS (SELECT flow, year, min(year(received_at)) AS first_year FROM records GROUP BY flow, year),
+grid AS (
+  SELECT flow, year, unnest(range(first_year, (SELECT max(year(received_at)) FROM records) + 1)) AS as_of_year
+  FROM firsts
+), known AS (
+  SELECT flow, year, as_of_year, trade_usd,
+         row_number() OVER (PARTITION BY flow, year, as_of_year, country_or_area, comm_code, quantity_name
+                            ORDER BY received_at DESC, line_id DESC) AS place
+  FROM grid JOIN records USING (flow, year) WHERE year(received_at) <= as_of_year
+)
+SELECT flow, year, CAST(as_of_year AS INTEGER) AS as_of_year, count(*) AS n_keys, sum(trade_usd) AS total_trade_usd
+FROM known WHERE place = 1 GROUP BY ALL
+"""
+
+
+def trade_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chained price index of each country's imports and exports."""
+    return ops.price_index(records(spark, tables_dir))
+
+
+TRADE_PRICE_INDEX_SQL = RECORDS_SQL + """
+, products AS (
+  SELECT country_or_area, flow, year, comm_code, quantity_name, sum(quantity) AS q, sum(trade_usd) AS v
+  FROM records WHERE quantity <> 0 GROUP BY ALL
+), indices AS (
+  SELECT country_or_area, flow, now.year, count(*) AS n_products,
+         sum(now.v / now.q * old.q) / sum(old.v / old.q * old.q) AS laspeyres,
+         sum(now.v / now.q * now.q) / sum(old.v / old.q * now.q) AS paasche
+  FROM products now JOIN products old USING (country_or_area, flow, comm_code, quantity_name)
+  WHERE old.year = now.year - 1 AND now.v > 0 AND old.v > 0 GROUP BY ALL
+), runs AS (
+  SELECT *, sqrt(laspeyres * paasche) AS fisher,
+         year - row_number() OVER (PARTITION BY country_or_area, flow ORDER BY year) AS run
+  FROM indices
+)
+SELECT country_or_area, flow, year, n_products, laspeyres, paasche, fisher,
+       100 * product(fisher) OVER (PARTITION BY country_or_area, flow, run ORDER BY year) AS price_index
+FROM runs
+"""
+
+
+def trade_economic_complexity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries ranked by their exports' complexity, and commodities by their exporters'."""
+    return ops.economic_complexity(records(spark, tables_dir))
+
+
+TRADE_ECONOMIC_COMPLEXITY_SQL = RECORDS_SQL.replace("WITH f", "WITH RECURSIVE f") + """
+, x AS (
+  SELECT year, country_or_area AS country, comm_code AS code, sum(trade_usd) AS usd
+  FROM records WHERE flow = 'Export' GROUP BY ALL
+), shares AS (
+  SELECT *, sum(usd) OVER (PARTITION BY year, country) AS of_country, sum(usd) OVER (PARTITION BY year, code) AS of_code,
+         sum(usd) OVER (PARTITION BY year) AS of_year
+  FROM x
+), links AS (
+  SELECT year, country, code FROM shares
+  WHERE of_country <> 0 AND of_code <> 0 AND (usd / of_country) / (of_code / of_year) >= 1 - 1e-9
+), scores AS (
+  SELECT 0 AS round, year, country, code, 1.0::DOUBLE AS country_score, 1.0::DOUBLE AS code_score FROM links
+  UNION ALL
+  SELECT round + 1, year, country, code,
+         sum(code_score) OVER (PARTITION BY year, country),
+         1 / sum(1 / country_score) OVER (PARTITION BY year, code)
+  FROM scores WHERE round < 20
+), named AS (
+  SELECT DISTINCT ON (year, country) year, 'country' AS side, country AS name, country_score AS score
+  FROM scores WHERE round = 20
+  UNION ALL
+  SELECT DISTINCT ON (year, code) year, 'commodity', code, code_score FROM scores WHERE round = 20
+)
+SELECT year, side, name, score / avg(score) OVER (PARTITION BY year, side) AS score FROM named
+"""

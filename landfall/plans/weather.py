@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import weather as ops
-from landfall.sources.fire import burnt_area_records, fire_records
+from landfall.sources.fire import burnt_area_records, fire_records, moisture_records
 from landfall.sources.landing import read_table
 
 TABLE = "fire_lines"
@@ -120,3 +120,31 @@ def fire_weather_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fire_burnt_area_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear model of the burnt area by the weather, over all readings that state one."""
     return ops.burnt_area_model(burnt_area_records(read_table(spark, tables_dir, TABLE)))
+
+
+def fire_danger_by_cell_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fire danger map: Fire Weather Index and severity per grid cell and month."""
+    return ops.danger_by_cell_month(moisture_records(read_table(spark, tables_dir, TABLE)))
+
+
+FIRE_DANGER_BY_CELL_MONTH_SQL = """
+WITH f AS (SELECT string_split(line, ',') AS f FROM fire_lines),
+codes AS (
+  SELECT CAST(f[1] AS INTEGER) AS x, CAST(f[2] AS INTEGER) AS y, f[3] AS month,
+         CAST(f[6] AS DOUBLE) AS p, CAST(f[7] AS DOUBLE) AS d, CAST(f[8] AS DOUBLE) AS r
+  FROM f
+), buildup AS (
+  SELECT *, CASE WHEN p = 0 AND d = 0 THEN 0
+                 WHEN p <= 0.4 * d THEN greatest(0.8 * p * d / (p + 0.4 * d), 0)
+                 ELSE greatest(p - (1 - 0.8 * d / (p + 0.4 * d)) * (0.92 + (0.0114 * p) ** 1.7), 0) END AS u
+  FROM codes
+), intensity AS (
+  SELECT *, 0.1 * r * CASE WHEN u <= 80 THEN 0.626 * u ** 0.809 + 2
+                           ELSE 1000 / (25 + 108.64 * exp(-0.023 * u)) END AS b
+  FROM buildup
+), rated AS (
+  SELECT x, y, month, CASE WHEN b > 1 THEN exp(2.72 * (0.434 * ln(b)) ** 0.647) ELSE b END AS fwi FROM intensity
+)
+SELECT x, y, month, count(*) AS n, avg(fwi) AS mean_fwi, max(fwi) AS max_fwi, avg(0.0272 * fwi ** 1.77) AS severity
+FROM rated GROUP BY x, y, month
+"""

@@ -47,3 +47,16 @@ def burnt_area_records(lines: DataFrame) -> DataFrame:
             .where(F.coalesce(F.get(f, F.lit(12)), F.lit("")) != "")
             .select(*[strict_number(field(f, i, name, line), "double", name).alias(name) for i, name in measures],
                     nullable_number(field(f, 12, "area", line), "double", "area").alias("area")))
+
+
+def moisture_records(lines: DataFrame) -> DataFrame:
+    """Grid cell ``x`` and ``y``, ``month`` and the codes ``dmc``, ``dc`` and ``isi`` of
+    every line. One that is missing or doesn't parse fails the job."""
+    f, line = F.col("_f"), F.col("line")
+
+    def number(i: int, to: str, name: str):
+        return strict_number(field(f, i, name, line), to, name).alias(name)
+
+    return (lines.select("line", F.split("line", ",", 9).alias("_f"))
+            .select(number(0, "int", "x"), number(1, "int", "y"), field(f, 2, "month", line).alias("month"),
+                    number(5, "double", "dmc"), number(6, "double", "dc"), number(7, "double", "isi")))

@@ -287,3 +287,53 @@ def test_audit_and_distinct_lines_by_hand(spark):
     assert audit == [["a", 4, 1, 3, 1, 1, 1, 20, 2016], ["b", 2, 0, 2, 0, 2, 2, 2016, 2016]]
     distinct = rows(deliveries.distinct_lines(lines).select("line", "copies", "line_id", F.dayofmonth("received_at")))
     assert distinct == [["P;20", 1, 4, 2], ["P;2014;1;x;F;1;5;u;5;c", 1, 3, 2], ["P;2016;1;x;F;1;;u;;c", 3, 5, 1]]
+
+
+# Made-up records: year;code;flow;value;unit;quantity of one country each.
+def _traded(spark, *stated, country="Peru"):
+    return trade_records(landing(spark, ["{};{};{};x;{};{};;{};{};c".format(country, *row) for row in stated]))
+
+
+def test_revision_triangle(spark):
+    def when(year):
+        return dt.datetime(year, 12, 31, 23, 59, tzinfo=dt.timezone.utc)
+    lines = landing_files(spark, {
+        "first": (["Peru;2015;1;x;Export;100;;kg;1;c", "Peru;2015;2;x;Export;7;;kg;1;c"], when(2016)),
+        "corrected": (["Peru;2015;1;x;Export;40;;kg;1;c", "Peru;2015;1;x;Export;50;;kg;1;c"], when(2018)),
+        "other": (["Peru;2017;1;x;Import;3;;kg;1;c"], when(2019)),
+    })
+    assert rows(ops.revision_triangle(trade_records(lines))) == [
+        ["Export", 2015, 2016, 2, 107.0], ["Export", 2015, 2017, 2, 107.0],
+        ["Export", 2015, 2018, 2, 57.0], ["Export", 2015, 2019, 2, 57.0],
+        ["Import", 2017, 2019, 1, 3.0]]
+
+
+def test_price_index(spark):
+    got = rows(ops.price_index(_traded(
+        spark,
+        (2010, "a", "Export", 10, "kg", 10), (2010, "b", "Export", 10, "kg", 5), (2010, "c", "Export", 5, "kg", ""),
+        # Prices double and stay; much more of the second is sold.
+        (2011, "a", "Export", 20, "kg", 10), (2011, "b", "Export", 60, "kg", 30), (2011, "c", "Export", 5, "kg", 5),
+        (2012, "a", "Export", 4, "kg", 1), (2012, "a", "Export", 9, "kg", 0), (2012, "a", "Export", 9, "items", 3),
+        (2014, "a", "Export", 4, "kg", 1), (2015, "a", "Export", 2, "kg", 1))))
+    fisher = math.sqrt(30 / 20 * 80 / 70)
+    assert [r[:4] for r in got] == [["Peru", "Export", 2011, 2], ["Peru", "Export", 2012, 1], ["Peru", "Export", 2015, 1]]
+    assert [r[4:] for r in got] == [pytest.approx([30 / 20, 80 / 70, fisher, 100 * fisher]),
+                                    pytest.approx([2, 2, 2, 200 * fisher]), pytest.approx([0.5, 0.5, 0.5, 50])]
+
+
+def test_economic_complexity(spark):
+    both = _traded(spark, (2010, "rare", "Export", 50, "kg", 1), (2010, "common", "Export", 50, "kg", 1),
+                   (2010, "none", "Export", 0, "kg", 1), (2010, "common", "Import", 900, "kg", 1))
+    one = _traded(spark, (2010, "common", "Export", 100, "kg", 1), country="Chile")
+    got = {(r[1], r[2]): r[3] for r in rows(ops.economic_complexity(both.unionByName(one), rounds=1))}
+    # Peru sells more than its share of the rare code only, Chile of the common one.
+    assert got == {("country", "Peru"): 1.0, ("country", "Chile"): 1.0, ("commodity", "rare"): 1.0, ("commodity", "common"): 1.0}
+    even = _traded(spark, *[(2010, code, "Export", 1, "kg", 1) for code in "ab"])
+    more = _traded(spark, (2010, "b", "Export", 1, "kg", 1), country="Chile")
+    wide = _traded(spark, (2010, "c", "Export", 1, "kg", 1), (2010, "a", "Export", 1, "kg", 1), country="Cuba")
+    got = {r[2]: r[3] for r in rows(ops.economic_complexity(even.unionByName(more).unionByName(wide), rounds=2))}
+    # Links: Peru a and b, Chile b, Cuba a and c. After one round 2, 1, 2 and 1/2, 1/2, 1.
+    countries, codes = {"Peru": 1.0, "Chile": 0.5, "Cuba": 1.5}, {"a": 1.0, "b": 2 / 3, "c": 2.0}
+    assert got == pytest.approx({**{name: score / 1.0 for name, score in countries.items()},
+                                 **{name: score / (11 / 9) for name, score in codes.items()}})

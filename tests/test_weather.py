@@ -153,3 +153,20 @@ def test_burnt_area_model_without_spread_or_readings(spark):
     assert len(none) == 5 and all((r.coefficient, r.n, r.r_squared) == (None, 0, None) for r in none)
     with pytest.raises(PySparkException, match="cannot parse rain"):
         ops.burnt_area_model(_burnt(spark, [(1, 2, 3, "wet", 5)]))
+
+
+def test_danger_by_cell_month(spark):
+    from landfall.sources.fire import moisture_records
+    # Made-up codes; no fuel at all, little fuel, more than 80 of it.
+    lines = landing(spark, ["1,2,mar,fri,0,0,0,5", "1,2,mar,sat,0,30,100,4", "1,2,Mar,sun,0,200,300,10"])
+    got = {r[2]: r[3:] for r in rows(ops.danger_by_cell_month(moisture_records(lines)))}
+    little = 0.8 * 30 * 100 / (30 + 0.4 * 100)
+    spread = 0.1 * 4 * (0.626 * little ** 0.809 + 2)
+    index = math.exp(2.72 * (0.434 * math.log(spread)) ** 0.647)
+    assert got["mar"] == pytest.approx([2, (1 + index) / 2, index, 0.0272 * (1 + index ** 1.77) / 2])
+    much = 200 - (1 - 0.8 * 300 / (200 + 0.4 * 300)) * (0.92 + (0.0114 * 200) ** 1.7)
+    spread = 0.1 * 10 * 1000 / (25 + 108.64 * math.exp(-0.023 * much))
+    index = math.exp(2.72 * (0.434 * math.log(spread)) ** 0.647)
+    assert got["Mar"] == pytest.approx([1, index, index, 0.0272 * index ** 1.77])
+    with pytest.raises(PySparkException, match="dc"):
+        ops.danger_by_cell_month(moisture_records(landing(spark, ["1,2,mar,fri,0,0,dry,5"]))).collect()
