@@ -62,6 +62,32 @@ def record_lengths(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -
                     "n_lines", "length", "n_masked"))
 
 
+def whole_records(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
+    """Every record with its landing time, accession, description and whole sequence: its
+    lines joined in order with nothing between them, text kept exactly. A record without
+    sequence lines has the empty sequence.
+
+    Each sequence becomes one value, so the longest one has to fit into a task's memory.
+    """
+    numbered = F.when(~F.col("is_header"), F.struct("line_no", "line"))
+    in_order = F.array_sort(F.collect_list(numbered))
+    return (assign_records(lines.select("source", "line_no", "received_at", "line"), bucket_lines)
+            .where(F.col("header_line_no").isNotNull())
+            .groupBy(*RECORD_KEY)
+            .agg(F.max("received_at").alias("received_at"), F.max(_head()).alias("_head"),
+                 F.array_join(F.transform(in_order, lambda part: part["line"]), "").alias("sequence"))
+            .select(*RECORD_KEY, "received_at", accession("_head").alias("accession"),
+                    description("_head").alias("description"), "sequence"))
+
+
+def lines_before_records(lines: DataFrame) -> DataFrame:
+    """The lines of each file that stand before its first description line."""
+    first = lines.where(is_description()).groupBy("source").agg(F.min("line_no").alias("_first"))
+    return (join_small_side(lines, first, "source", "left", name="first_records")
+            .where(F.col("_first").isNull() | (F.col("line_no") < F.col("_first")))
+            .select(lines.columns))
+
+
 def gc_content_per_record(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
     """Per record: accession, the letters A, C, G and T (either case) in its
     sequence lines, how many of them are G or C, and that share

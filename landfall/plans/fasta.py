@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import records, symbols
+from landfall.operators.joins import join_small_side
+from landfall.plans.store import VersionedStore
 from landfall.session import new_run_dir
 from landfall.sinks.keyvalue import read_key_values, write_key_values
 from landfall.sources.fasta import sequence_lines
@@ -263,3 +265,50 @@ SELECT source, count(*) AS n_records, CAST(max(total) AS BIGINT) AS total_length
        min(place) FILTER (WHERE total > 0 AND 2 * held >= total) AS l50
 FROM lengths GROUP BY source
 """
+
+
+RECORD_SCHEMA = ("source string, header_line_no int, received_at timestamp, accession string, description string, "
+                 "sequence string")
+STRAY_SCHEMA = "line_id bigint, source string, line_no int, received_at timestamp, line string"
+
+
+def ingest_fasta(spark: SparkSession, lines: DataFrame, store_dir: str) -> None:
+    """Add the records of the files in ``lines`` that the store doesn't hold yet, each with
+    its whole sequence, and put lines that belong to no record into quarantine.
+
+    Records, quarantine and the list of files grow in one commit, so an ingest that
+    stopped leaves nothing behind and is redone as a whole.
+    """
+    store = VersionedStore(spark, store_dir)
+    new = join_small_side(lines, store.read_added("files", "source string"), "source", "left_anti", name="fasta_files_held")
+    store.commit({}, added={"records": records.whole_records(new),
+                            "quarantine": records.lines_before_records(new).select("line_id", "source", "line_no", "received_at", "line"),
+                            "files": new.select("source").distinct()})
+
+
+def read_fasta_records(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored records."""
+    return VersionedStore(spark, store_dir).read_added("records", RECORD_SCHEMA)
+
+
+def read_fasta_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored lines that belong to no record."""
+    return VersionedStore(spark, store_dir).read_added("quarantine", STRAY_SCHEMA)
+
+
+def fasta_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest ``fasta_lines`` into a fresh store under the shared checkpoint folder and
+    return the stored records."""
+    store_dir = new_run_dir(spark, "fasta_ingest")
+    ingest_fasta(spark, lines(spark, tables_dir), store_dir)
+    return read_fasta_records(spark, store_dir)
+
+
+FASTA_INGEST_SQL = SEQUENCES_SQL + """
+, heads AS (
+  SELECT source, line_no AS header_line_no, received_at, line FROM fasta_lines WHERE starts_with(line, '>')
+)
+SELECT source, header_line_no, received_at, regexp_extract(line, '^>([^ ]*)', 1) AS accession,
+       CASE WHEN instr(line, ' ') > 0 THEN substr(line, instr(line, ' ') + 1) END AS description, sequence
+FROM heads JOIN sequences USING (source, header_line_no)
+"""

@@ -112,6 +112,61 @@ def load_trade_files(spark: SparkSession, lines: DataFrame, store_dir: str) -> i
     return n_files
 
 
+WITHDRAWN_SCHEMA = "source string"
+VERSION = ("line_id", "trade_usd")
+
+
+def withdraw_trade_files(spark: SparkSession, lines: DataFrame, store_dir: str, sources: DataFrame) -> DataFrame:
+    """Take the files in ``sources`` (one column, ``source``) back out of the store that
+    :func:`load_trade_files` keeps, so that earlier versions of their records become
+    current again.
+
+    Returns each natural key whose current record came from one of these files:
+    ``old_line_id`` and ``old_trade_usd`` of that record, ``new_line_id`` and
+    ``new_trade_usd`` of the one that takes its place, null if there is none.
+
+    ``lines`` has to hold the landed lines of all loaded files, as the store keeps only
+    current records. Just the keys that the withdrawn files state are worked out again.
+    Current records, counts and the list of withdrawn files change in one commit, so a
+    withdrawal that stopped is redone as a whole. Both tables are then as if these files
+    had never been loaded, and no later load takes them up again. Files that aren't
+    loaded, or were withdrawn before, change nothing.
+    """
+    store = VersionedStore(spark, store_dir)
+    files = _held_files(store).join(sources.select("source", F.lit(True).alias("_out")).distinct(), "source", "left")
+    files = cut_lineage(files.select("source", "file_no", F.coalesce("_out", F.lit(False)).alias("_out")), "withdrawn_files")
+    out = files.where("_out").select("source")
+    held = join_small_side(lines, files, "source", name="trade_files_held")
+    taken = cut_lineage(trade_records(held.where("_out"), keep=()).groupBy(*ops.NATURAL_KEY)
+                        .agg(F.count(F.lit(1)).alias("_n")), "withdrawn_keys")
+    years = [row.year for row in taken.select("year").distinct().collect()]
+
+    left = (trade_records(held.where("NOT _out"), keep=("line_id", "received_at", "file_no"))
+            .withColumn("versions", F.lit(1).cast("bigint")))
+    again = cut_lineage(ops.latest_by_key(
+        join_small_side(left, taken.select(*ops.NATURAL_KEY), [*ops.NATURAL_KEY], "left_semi", name="withdrawn_keys_small"),
+        ("trade_usd", "quantity", "file_no")), "restored_records")
+    current = store.read_parts("current", CURRENT_SCHEMA, "year", years)
+    changes = cut_lineage(
+        current.join(files.where("_out").select("file_no"), "file_no", "left_semi")
+        .select(*ops.NATURAL_KEY, *[F.col(name).alias(f"old_{name}") for name in VERSION])
+        .join(again.select(*ops.NATURAL_KEY, *[F.col(name).alias(f"new_{name}") for name in VERSION]),
+              [*ops.NATURAL_KEY], "left"), "withdrawn_records")
+
+    kept = current.join(taken, [*ops.NATURAL_KEY], "left_anti").unionByName(again)
+    fewer = taken.groupBy("flow", "year").agg((-F.sum("_n")).alias("n"))
+    counts = (store.read("counts", COUNTS_SCHEMA).unionByName(fewer)
+              .groupBy("flow", "year").agg(F.sum("n").cast("bigint").alias("n")).where("n > 0"))
+    store.commit({"counts": counts}, added={"withdrawn": out}, parts={"current": (kept, "year")}, replaced=years)
+    return changes
+
+
+def _held_files(store: VersionedStore) -> DataFrame:
+    """The loaded files that haven't been withdrawn."""
+    return (store.read_added("files", FILES_SCHEMA)
+            .join(store.read_added("withdrawn", WITHDRAWN_SCHEMA), "source", "left_anti"))
+
+
 def read_flow_year_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored record counts per flow and year."""
     return VersionedStore(spark, store_dir).read("counts", COUNTS_SCHEMA)
@@ -124,13 +179,13 @@ def read_current_records(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def loaded_files(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Each loaded file with its records, those that are current and those that a later
-    record has replaced."""
+    """Each loaded file that hasn't been withdrawn, with its records, those that are
+    current and those that a later record has replaced."""
     store = VersionedStore(spark, store_dir)
     current = (store.read_parts("current", CURRENT_SCHEMA, "year")
                .groupBy("file_no").agg(F.count(F.lit(1)).alias("n_current")))
     n_current = F.coalesce("n_current", F.lit(0))
-    return (store.read_added("files", FILES_SCHEMA).join(current, "file_no", "left")
+    return (_held_files(store).join(current, "file_no", "left")
             .select("source", "received_at", "n_records", n_current.alias("n_current"),
                     (F.col("n_records") - n_current).alias("n_replaced")))
 
@@ -143,6 +198,33 @@ def run_trade_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded_files(spark, store_dir)
 
 
+def run_trade_withdrawal(spark: SparkSession, tables_dir: str, since: str = "2020-01-01T00:00:00Z") -> DataFrame:
+    """Load every file of ``trade_lines`` into a fresh store under the shared checkpoint
+    folder, then withdraw those received at ``since`` or later; returns the records that
+    were current until then, each with the one that takes its place."""
+    store_dir = new_run_dir(spark, "trade_withdrawal")
+    lines = read_table(spark, tables_dir, "trade_lines")
+    load_trade_files(spark, lines, store_dir)
+    late = lines.where(F.col("received_at") >= F.lit(since).cast("timestamp")).select("source")
+    return withdraw_trade_files(spark, lines, store_dir, late)
+
+
+RUN_TRADE_WITHDRAWAL_SQL = RECORDS_SQL + """
+, ranked AS (
+  SELECT *, received_at >= TIMESTAMPTZ '2020-01-01 00:00:00+00' AS withdrawn,
+         row_number() OVER (PARTITION BY country_or_area, year, comm_code, flow, quantity_name
+                            ORDER BY received_at DESC, line_id DESC) AS place,
+         row_number() OVER (PARTITION BY country_or_area, year, comm_code, flow, quantity_name,
+                                         received_at >= TIMESTAMPTZ '2020-01-01 00:00:00+00'
+                            ORDER BY received_at DESC, line_id DESC) AS own_place
+  FROM records
+), old AS (SELECT * FROM ranked WHERE place = 1 AND withdrawn), new AS (SELECT * FROM ranked WHERE own_place = 1 AND NOT withdrawn)
+SELECT country_or_area, year, comm_code, flow, quantity_name, old.line_id AS old_line_id, old.trade_usd AS old_trade_usd,
+       new.line_id AS new_line_id, new.trade_usd AS new_trade_usd
+FROM old LEFT JOIN new USING (country_or_area, year, comm_code, flow, quantity_name)
+"""
+
+
 RUN_TRADE_LOAD_SQL = RECORDS_SQL + """
 , ranked AS (
   SELECT source, row_number() OVER (PARTITION BY country_or_area, year, comm_code, flow, quantity_name

@@ -75,6 +75,8 @@ class VersionedStore:
                  .groupBy("part").agg(F.max_by("owner", "version").alias("owner")))
         if only is not None:
             parts = parts.where(F.col("part").isin([str(part) for part in only]))
+        # A part that was emptied has no owner.
+        parts = parts.where(F.col("owner").isNotNull())
         folders = [f"{self.root}/{name}/attempt={row.owner}/{column}={row.part}" for row in parts.collect()]
         if not folders:
             return self.spark.createDataFrame([], schema)
@@ -82,12 +84,12 @@ class VersionedStore:
                 .parquet(*folders).drop("attempt"))
 
     def commit(self, tables: dict[str, DataFrame], added: dict[str, DataFrame] | None = None,
-               parts: dict[str, tuple[DataFrame, str]] | None = None) -> int:
+               parts: dict[str, tuple[DataFrame, str]] | None = None, replaced: list | None = None) -> int:
         """Write the next version and commit it; returns the version.
 
         ``tables`` are replaced as a whole, the rows of ``added`` are added, and
         ``parts`` gives tables with their part column: the parts that have rows are
-        replaced, the others stay.
+        replaced, the others stay. Parts in ``replaced`` are emptied if they have no rows.
         """
         version, _ = self.head()
         attempt = uuid.uuid4().hex
@@ -96,8 +98,10 @@ class VersionedStore:
         for name, (df, column) in (parts or {}).items():
             folder = f"{self.root}/{name}/attempt={attempt}"
             df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(folder)
-            (self.spark.read.schema(df.schema).parquet(folder).select(F.col(column).cast("string").alias("part")).distinct()
-             .select("part", F.lit(attempt).alias("owner"), F.lit(version + 1).alias("version"))
+            written = self.spark.read.schema(df.schema).parquet(folder).select(F.col(column).cast("string").alias("part"))
+            named = self.spark.createDataFrame([(str(part),) for part in replaced or []], "part string")
+            (written.distinct().withColumn("owner", F.lit(attempt)).join(named, "part", "full")
+             .withColumn("version", F.lit(version + 1))
              .coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{name}_parts/attempt={attempt}"))
         marker = self.spark.createDataFrame([(attempt, version + 1)], "attempt string, version int")
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/attempt-{attempt}")

@@ -8,10 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from landfall.operators import trade as ops
-from landfall.plans.fasta import run_fasta_entropy
+from landfall.operators.records import whole_records
+from landfall.plans.fasta import ingest_fasta, read_fasta_quarantine, read_fasta_records, run_fasta_entropy
 from landfall.plans.incremental import (
     COUNTS_SCHEMA, load_trade_files, loaded_files, read_current_records, read_flow_year_counts,
-    update_flow_year_counts,
+    update_flow_year_counts, withdraw_trade_files,
 )
 from landfall.plans.ingest import ingest_trade, read_ingested, read_quarantine
 from landfall.plans.reports import (
@@ -275,3 +276,51 @@ def test_null_values_and_carriage_returns_in_key_value_text(spark, scratch):
     assert [r.value for r in spark.read.text(f"{scratch}/nulls").collect()] == ["a\tnull", "b\t2"]
     write_key_values(spark.createDataFrame([("\r", 2)], "k string, n long"), f"{scratch}/cr", "k", "n")
     assert rows(read_key_values(spark, f"{scratch}/cr")) == [["\r", 2]]
+
+
+def test_withdrawn_files_leave_no_trace(spark, scratch):
+    def when(day):
+        return dt.datetime(2020, 1, day, tzinfo=dt.timezone.utc)
+    lines = landing_files(spark, {
+        "good": (["P;2016;1;x;F;1;;u;5;c", "P;2016;2;x;F;2;;u;5;c"], when(1)),
+        # Wrong in one record, and the only file of a year.
+        "wrong": (["P;2016;1;x;F;100;;u;5;c", "P;2017;1;x;F;9;;u;5;c"], when(2)),
+        "wrong too": (["P;2016;1;x;F;200;;u;5;c"], when(3)),
+        "newest": (["P;2016;2;x;F;3;;u;5;c"], when(4)),
+    })
+
+    def stored(store):
+        return [rows(read(spark, store)) for read in (read_current_records, read_flow_year_counts, loaded_files)]
+
+    expected = f"{scratch}/expected"
+    load_trade_files(spark, lines.where("source NOT LIKE 'wrong%'"), expected)
+    for name, batches in (("at once", [["wrong", "wrong too"]]), ("older", [["wrong"], ["wrong too"]]),
+                          ("newer", [["wrong too"], ["wrong", "unknown"]])):
+        store, changed = f"{scratch}/{name}", []
+        load_trade_files(spark, lines, store)
+        for sources in batches:
+            out = spark.createDataFrame([(source,) for source in sources], "source string")
+            changed.append([r[:2] + r[5:] for r in rows(withdraw_trade_files(spark, lines, store, out))])
+            assert rows(withdraw_trade_files(spark, lines, store, out)) == []
+        assert stored(store) == stored(expected)
+        assert load_trade_files(spark, lines, store) == 0
+        assert changed == {
+            "at once": [[["P", 2016, 5, 200.0, 1, 1.0], ["P", 2017, 4, 9.0, None, None]]],
+            "older": [[["P", 2017, 4, 9.0, None, None]], [["P", 2016, 5, 200.0, 1, 1.0]]],
+            "newer": [[["P", 2016, 5, 200.0, 3, 100.0]], [["P", 2016, 3, 100.0, 1, 1.0], ["P", 2017, 4, 9.0, None, None]]],
+        }[name]
+
+
+def test_fasta_ingest(spark, scratch):
+    lines = landing_files(spark, {
+        "one": ["stray", ">a first one", "AC", "", " g", ">", ">a", ""],
+        "none": ["AC"],
+    })
+    ingest_fasta(spark, lines.where("source = 'one'"), scratch)
+    # What a stopped run leaves: written records without a commit.
+    whole_records(lines).write.parquet(f"{scratch}/records/attempt=stopped")
+    for _ in range(2):
+        ingest_fasta(spark, lines, scratch)
+        assert rows(read_fasta_records(spark, scratch).drop("received_at")) == [
+            ["one", 2, "a", "first one", "AC g"], ["one", 6, "", None, ""], ["one", 7, "a", None, ""]]
+        assert rows(read_fasta_quarantine(spark, scratch).select("source", "line")) == [["none", "AC"], ["one", "stray"]]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from landfall.plans import counts, fasta, incremental, ingest, reports, text, trade, weather
+from landfall.plans import counts, fasta, incremental, ingest, landed, reports, text, trade, weather
 from tests.compare import duckdb_over, same_rows
 
 CASES = [
@@ -33,8 +33,12 @@ CASES = [
     (trade.trade_line_audit, trade.TRADE_LINE_AUDIT_SQL),
     (trade.trade_record_history, trade.TRADE_RECORD_HISTORY_SQL),
     (trade.trade_comparative_advantage, trade.TRADE_COMPARATIVE_ADVANTAGE_SQL),
+    (trade.trade_revision_triangle, trade.TRADE_REVISION_TRIANGLE_SQL),
+    (trade.trade_price_index, trade.TRADE_PRICE_INDEX_SQL),
+    (trade.trade_economic_complexity, trade.TRADE_ECONOMIC_COMPLEXITY_SQL),
     (reports.trade_reports_by_country_flow, reports.TRADE_REPORTS_BY_COUNTRY_FLOW_SQL),
     (incremental.run_trade_load, incremental.RUN_TRADE_LOAD_SQL),
+    (incremental.run_trade_withdrawal, incremental.RUN_TRADE_WITHDRAWAL_SQL),
     (text.text_keywords_by_source, text.TEXT_KEYWORDS_BY_SOURCE_SQL),
     (ingest.trade_ingest, ingest.TRADE_INGEST_SQL),
     (weather.read_fire_records, weather.READ_FIRE_RECORDS_SQL),
@@ -43,6 +47,8 @@ CASES = [
     (weather.fire_stats_by_month, weather.FIRE_STATS_BY_MONTH_SQL),
     (weather.fire_wind_temp_correlation_by_month, weather.FIRE_WIND_TEMP_CORRELATION_BY_MONTH_SQL),
     (weather.fire_temp_outliers_by_month, weather.FIRE_TEMP_OUTLIERS_BY_MONTH_SQL),
+    (weather.fire_danger_by_cell_month, weather.FIRE_DANGER_BY_CELL_MONTH_SQL),
+    (landed.landed_file_resends, landed.LANDED_FILE_RESENDS_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.word_count_drop_empty, text.WORD_COUNT_DROP_EMPTY_SQL),
     (text.word_count_by_source, text.WORD_COUNT_BY_SOURCE_SQL),
@@ -61,6 +67,7 @@ CASES = [
     (fasta.fasta_entropy_per_record, fasta.FASTA_ENTROPY_PER_RECORD_SQL),
     (fasta.fasta_kmer_counts, fasta.FASTA_KMER_COUNTS_SQL),
     (fasta.fasta_assembly_stats, fasta.FASTA_ASSEMBLY_STATS_SQL),
+    (fasta.fasta_ingest, fasta.FASTA_INGEST_SQL),
     (fasta.key_value_roundtrip, fasta.KEY_VALUE_ROUNDTRIP_SQL),
     (counts.read_count_lines, counts.READ_COUNT_LINES_SQL),
     (counts.symbol_entropy, counts.SYMBOL_ENTROPY_SQL),
