@@ -34,8 +34,8 @@ from landfall.session import cut_lineage
 
 LENGTH = 200
 ANCHOR = 32  # bytes of a run that can be an anchor
-SLICE = 1 << 20  # bytes of text hashed at a time
-SHARD_BYTES = 8 << 20  # stretches sorted together, about
+SLICE = 1 << 19  # bytes of text hashed at a time
+SHARD_BYTES = 4 << 20  # stretches sorted together, about
 STRETCHES = "start int, size int, anchor long, content long"
 
 
@@ -197,8 +197,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, an
         for batch in pieces(batches, SLICE):
             for content, stated in zip(batch["_text"].to_pylist(), batch["_wanted"].to_pylist()):
                 places = [tuple(map(int, stretch.split())) for stretch in stated.split(",")]
-                for at in range(0, len(places), 4096):
-                    some = places[at:at + 4096]
+                for at in range(0, len(places), 1024):
+                    some = places[at:at + 1024]
                     parts = [content[start:start + size] for start, size, _ in some]
                     # A stretch taken by itself has the same anchor and content hash as in its text.
                     _, _, anchors, contents = hasher.of(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([*map(len, parts)]))
