@@ -5,13 +5,17 @@ Copies with equal sets are one node from the start. For the others:
 1. *Families.* The hash range is cut into a few more segments than two similar sets
    of a given size can have differences, so at least one segment holds the same
    shingles in both. Each set states the hash of every segment, and sets that state
-   the same one belong to a family. This misses no similar pair and brings together
-   little else, since a segment holds several shingles.
-2. *Search.* Within families every set looks for others that share enough shingles
-   (T-occurrence search): the short inverted lists of its shingles are merged, and
-   only sets found often enough there are looked up in the long lists by binary
-   search. Large families are searched in pairs of blocks of bounded size.
-3. *Groups.* Links are joined to connected components. A search returns a tree of
+   the same one belong to a family. This misses no similar pair.
+2. *Sketches.* A common line can tie much of a corpus into one family. Each set has a
+   sketch, about a bit for each shingle, that tells whether an odd number of shingles
+   fell on a place. Sketches never differ in more places than their sets do in
+   shingles, so sets of a family whose sketches differ too much are taken apart
+   without losing a similar pair, and before any text is moved.
+3. *Search.* Within what is left of families every set looks for others that share
+   enough shingles (T-occurrence search): the short inverted lists of its shingles are
+   merged, and only sets found often enough there are looked up in the long lists by
+   binary search. Large families are searched in pairs of blocks of bounded size.
+4. *Groups.* Links are joined to connected components. A search returns a tree of
    each group it finds instead of all its pairs.
 """
 
@@ -23,7 +27,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.batches import PIECE_BYTES, pieces
@@ -36,6 +40,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = Fraction(8, 10)
 SHARD_BYTES = 32 << 20  # text whose segments meet in one task, about
 BLOCK_SHINGLES = 750_000  # shingles searched in one block, about
+BLOCK_SKETCHES = 16_384  # sketches compared in one block, about
+SKETCHED_SHINGLES = 16_000_000  # shingles behind the sketches of one block, about
+COMPARED = 1 << 20  # pairs of sketches compared at a time, about
 
 
 def shingle_sets(hasher: WordHasher, texts: list[bytes | None], size: int) -> list[np.ndarray]:
@@ -66,6 +73,14 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mix(total)[0] >> np.uint64(2))
 
 
+def sketch_of(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each of as many places as the set has shingles, rounded up to a power of
+    two: whether an odd number of shingles fell there. In words of 64 bits."""
+    places = max(64, 1 << (len(shingles) - 1).bit_length())
+    fallen = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places)
+    return np.packbits((fallen & 1).astype(np.uint8), bitorder="little").view("<u8")
+
+
 class Segments:
     """Cuts sets into segments so that similar sets have one in common.
 
@@ -172,6 +187,48 @@ def _find_families(rows: pa.Table) -> pa.Table:
     return _edges(nodes, _stars(np.arange(len(nodes)), owner[same], owner[same + 1]))
 
 
+def near_sketches(sketches: list[np.ndarray], sizes: np.ndarray, asks: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """For each of a family's sets, the smallest place that can be reached over pairs that may
+    be similar by their sizes and sketches, one of each pair being a set where ``asks`` holds."""
+    # Sizes in a family are at most two levels apart, so folding to the shortest sketch loses little.
+    width = min(map(len, sketches))
+
+    def fold(sketch: np.ndarray) -> np.ndarray:
+        while len(sketch) > width:
+            sketch = sketch[:len(sketch) // 2] ^ sketch[len(sketch) // 2:]
+        return sketch
+
+    words = np.ascontiguousarray(np.array([*map(fold, sketches)]).T)
+    labels, asking = np.arange(len(sizes)), np.flatnonzero(asks)
+    same, other = similarity.numerator, similarity.denominator
+    step = max(1, COMPARED // len(sizes))
+    for start in range(0, len(asking), step):
+        some = asking[start:start + step]
+        differ = np.zeros((len(some), len(sizes)), np.int32)
+        for word in words:
+            differ += np.bitwise_count(word[some, None] ^ word)
+        both = sizes[some, None] + sizes
+        a, b = np.nonzero(differ * (other + same) <= both * (other - same))
+        a = some[a]
+        apart = labels[a] != labels[b]
+        labels = _stars(labels, a[apart], b[apart])
+    return labels
+
+
+def _compare_sketches(similarity: Fraction):
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("_family")
+        nodes, sizes = rows["_node"].to_numpy(), rows["n_shingles"].to_numpy()
+        asks = np.array(rows["asks"].to_pylist(), bool)
+        sketches = [np.frombuffer(x, "<u8") for x in rows["_sketch"].to_pylist()]
+        labels = np.arange(len(nodes))
+        cuts = np.flatnonzero(np.diff(rows["_family"].to_numpy(), prepend=-1, append=-1)).tolist()
+        for start, end in pairwise(cuts):
+            labels[start:end] = start + near_sketches(sketches[start:end], sizes[start:end], asks[start:end], similarity)
+        return _edges(nodes, labels)
+    return compare
+
+
 def similar_pairs(sets: list[np.ndarray], asks: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """Places of similar sets, for those where ``asks`` holds against all others."""
     sizes = np.array([len(s) for s in sets])
@@ -226,6 +283,23 @@ def _search(size: int, similarity: Fraction):
     return search
 
 
+def _deal(members: DataFrame, weight: Column) -> DataFrame:
+    """``members`` dealt to the tasks ``_task``, ``low``, ``high`` so that all pairs of a
+    ``_family`` meet. ``weight`` is the aggregate that says how many blocks a family fills.
+    Small families share a task; a large one has a task for each pair of its blocks, in
+    which the sets of the first (``asks``) look for those of the second."""
+    sizes = members.groupBy("_family").agg(weight.alias("_weight"))
+    tasks = max(1, int(-(-(sizes.where("_weight <= 1").agg(F.sum("_weight")).first()[0] or 0) // 1)))
+    blocks = F.ceil("_weight").cast("long")
+    block = F.pmod(F.xxhash64("_id"), blocks)
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(
+        F.least(block, other).alias("low"), F.greatest(block, other).alias("high"), (block <= other).alias("asks")))
+    return members.join(sizes, "_family").select(
+        *members.columns, F.when(F.col("_weight") <= 1, F.pmod(F.xxhash64("_family"), F.lit(tasks)))
+        .otherwise(F.col("_family")).alias("_task"), F.explode(pairs).alias("_pair")).select(
+        *members.columns, "_task", "_pair.*")
+
+
 def group_similar(docs: DataFrame, key: str, text: str = "text", shingle: int = SHINGLE_WORDS,
                   similarity: Fraction = SIMILARITY) -> DataFrame:
     """For each row ``key``, ``n_shingles`` (size of its set) and ``component_id``, the
@@ -251,9 +325,11 @@ def _group(content: DataFrame, shingle: int, similarity: Fraction) -> DataFrame:
             sets = shingle_sets(hasher, batch.column(1).to_pylist(), shingle)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([node_of(s) if len(s) else None for s in sets], pa.int64())], ["_id", "n_shingles", "_node"])
+                 pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([sketch_of(s).tobytes() if len(s) else None for s in sets], pa.binary())],
+                ["_id", "n_shingles", "_node", "_sketch"])
 
-    described = cut_lineage(content.mapInArrow(describe, f"_id {id_type}, n_shingles long, _node long"), "shingle_sets")
+    described = cut_lineage(content.mapInArrow(describe, f"_id {id_type}, n_shingles long, _node long, _sketch binary"), "shingle_sets")
     size = content.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     shards = max(1, -(-size // SHARD_BYTES))
     families = connected_components(
@@ -262,20 +338,17 @@ def _group(content: DataFrame, shingle: int, similarity: Fraction) -> DataFrame:
         .groupBy("_shard").applyInArrow(_find_families, "a long, b long"))
 
     one_each = described.where("_id is not null and _node is not null").groupBy("_node").agg(
-        F.min("_id").alias("_id"), F.first("n_shingles").alias("n_shingles"))
+        F.min("_id").alias("_id"), F.first("n_shingles").alias("n_shingles"), F.first("_sketch").alias("_sketch"))
     both_levels = one_each.withColumn("_own", F.explode(F.array(F.lit(0), F.lit(1))))
     members = cut_lineage(both_levels.join(families, F.col("_node") * 2 + F.col("_own") == F.col("node")).select(
-        "_id", "n_shingles", F.col("component").alias("_family")), "families")
-    sizes = members.groupBy("_family").agg((F.sum("n_shingles") / BLOCK_SHINGLES).alias("_weight"))
-    tasks = max(1, int(-(-(sizes.where("_weight <= 1").agg(F.sum("_weight")).first()[0] or 0) // 1)))
-    # Small families share a task; a large one has a task for each pair of its blocks.
-    blocks = F.ceil("_weight").cast("long")
-    block = F.pmod(F.xxhash64("_id"), blocks)
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(
-        F.least(block, other).alias("low"), F.greatest(block, other).alias("high"), (block <= other).alias("asks")))
-    placed = members.join(sizes, "_family").select(
-        "_id", F.when(F.col("_weight") <= 1, F.pmod(F.xxhash64("_family"), F.lit(tasks))).otherwise(F.col("_family"))
-        .alias("_task"), F.explode(pairs).alias("_pair")).select("_id", "_task", "_pair.*")
+        "_id", "_node", "n_shingles", "_sketch", F.col("component").alias("_family")), "families")
+    compared = _deal(members, F.greatest(F.count(F.lit(1)) / BLOCK_SKETCHES, F.sum("n_shingles") / SKETCHED_SHINGLES))
+    near = connected_components(compared.groupBy("_task", "low", "high").applyInArrow(
+        _compare_sketches(similarity), "a long, b long"))
+    # A set is on two levels, but one member of what is left of its families.
+    members = cut_lineage(members.join(near, F.col("_node") == F.col("node")).select(
+        "_id", "n_shingles", F.col("component").alias("_family")).distinct(), "near_families")
+    placed = _deal(members, F.sum("n_shingles") / BLOCK_SHINGLES).select("_id", "_task", "low", "high", "asks")
     searched = (join_small_side(content, placed, "_id", name="placed_sets")
                 .select("_text", F.col("asks").alias("_asks"), "_task", "low", "high")
                 .groupBy("_task", "low", "high").applyInArrow(_search(shingle, similarity), "a long, b long"))

@@ -4,6 +4,7 @@ import os
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,6 +185,7 @@ def test_components_of_a_star_a_chain_and_a_ring(spark):
 @pytest.mark.parametrize("similarity, shingle", [(Fraction(9, 10), 3), (Fraction(8, 10), 5)])
 def test_similar_groups_equal_brute_force(spark, monkeypatch, similarity, shingle):
     monkeypatch.setattr(similar_documents, "BLOCK_SHINGLES", 2_000)  # several blocks in one family
+    monkeypatch.setattr(similar_documents, "BLOCK_SKETCHES", 10)
     rng = random.Random(7)
     texts = []
     for size in (3, 12, 40, 90, 200):
@@ -213,6 +215,41 @@ def test_similar_groups_equal_brute_force(spark, monkeypatch, similarity, shingl
     assert similar_documents.group_similar(docs.limit(0), "id").count() == 0
 
 
+def test_texts_with_only_a_line_in_common_are_not_searched(spark, monkeypatch):
+    searched, join = {}, similar_documents.join_small_side
+
+    def watched(big, small, on, how="inner", name="join_side"):
+        searched[name] = small.count()
+        return join(big, small, on, how, name)
+
+    monkeypatch.setattr(similar_documents, "join_small_side", watched)
+    monkeypatch.setattr(similar_documents, "BLOCK_SHINGLES", 2_000)
+    line = " ".join(f"common{i}" for i in range(40))
+    texts = [f"{line} " + " ".join(f"own{n}x{i}" for i in range(60)) for n in range(100)]
+    docs = spark.createDataFrame([*enumerate([*texts, f"{texts[7]} more"])], "id long, text string")
+    found = similar_documents.group_similar(docs, "id").where("component_id <> id").collect()
+    assert [(r.id, r.component_id) for r in found] == [(100, 7)]
+    assert searched["placed_sets"] == 2
+
+
+@pytest.mark.parametrize("similarity", [Fraction(9, 10), Fraction(8, 10)])
+def test_sketches_never_part_similar_sets(monkeypatch, similarity):
+    monkeypatch.setattr(similar_documents, "COMPARED", 100)
+    rng = np.random.default_rng(5)
+    for size in (1, 9, 63, 64, 65, 130, 1000):
+        first = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
+        for taken in range(size // 5 + 1):
+            # The smaller set is part of the larger one, or each has shingles of its own.
+            for other in (first[taken:], np.append(first[taken:], rng.integers(0, 1 << 63, taken // 2, np.uint64))):
+                both = size - taken
+                if both < similarity * (size + len(other) - both):
+                    continue
+                sets = [other, first, np.unique(rng.integers(0, 1 << 63, size, np.uint64))]
+                labels = similar_documents.near_sketches([similar_documents.sketch_of(s) for s in sets],
+                                                         np.array([*map(len, sets)]), np.array([False, True, False]), similarity)
+                assert labels[0] == labels[1]
+
+
 def test_near_copies_are_dropped_by_row(spark):
     first, other, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
     rows = [(1, first), (2, f"{first} more"), (2, other), (3, third), (3, third), (None, f"{third} more"),
