@@ -37,7 +37,7 @@ FREQUENT_WORDS = 20_000
 LONGEST_FREQUENT = 64  # bytes; longer words are merged when met
 SHORT_WORD = 200  # bytes
 MERGED_TOGETHER = 32  # bytes; words up to this length are merged many at a time
-REMEMBERED = 100_000  # passages between breaks whose ids a worker keeps at hand
+REMEMBERED = 100_000  # passages between breaks whose ids a worker keeps at hand, about
 
 
 def byte_letters() -> dict[str, int]:
@@ -240,6 +240,10 @@ class Lexicon:
             at += 4 * size
         self.first, self.targets, self.skips, self.starts, self.ids = tables
         self.labels, self.finals = at, view[at + n_labels:at + n_labels + n_states]
+        # Arcs are in order of state and byte, so one number for both finds an arc.
+        states = np.repeat(np.arange(n_states), np.diff(np.asarray(self.first)))
+        arcs = states << 8 | np.frombuffer(view[at:at + n_labels], np.uint8)
+        self.arcs = np.append(arcs, np.iinfo(np.int64).max)
 
     def get(self, word: bytes) -> list[int] | None:
         state, place, first, labels, find = self.root, 0, self.first, self.labels, self.buffer.find
@@ -252,29 +256,50 @@ class Lexicon:
         return self.ids[self.starts[place]:self.starts[place + 1]].tolist() if self.finals[state] else None
 
 
+    def get_all(self, words: list[bytes]) -> list[bytes | None]:
+        """What ``get`` finds for each word (none empty), packed. All words take their next step
+        through the automaton together."""
+        found: list = [None] * len(words)
+        targets, skips, starts, finals = map(np.asarray, (self.targets, self.skips, self.starts, self.finals))
+        content = np.frombuffer(b"".join(words), np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        at, numbers = np.append(0, ends[:-1]), np.arange(len(words))  # of the words still on a path
+        state, place = np.full(len(words), self.root), np.zeros(len(words), np.int64)
+        while len(numbers):
+            step = state << 8 | content[at]
+            arc = np.searchsorted(self.arcs, step)
+            on = self.arcs[arc] == step
+            arc, at, numbers, ends, place = arc[on], at[on] + 1, numbers[on], ends[on], place[on]
+            state, place = targets[arc].astype(np.int64), place + skips[arc]
+            over = at == ends
+            whole = over & (finals[state] != 0)
+            for number, start, end in zip(numbers[whole].tolist(), starts[place[whole]].tolist(), starts[place[whole] + 1].tolist()):
+                found[number] = self.ids[start:end].tobytes()
+            at, numbers, ends, state, place = (x[~over] for x in (at, numbers, ends, state, place))
+        return found
+
+
 class Tokenizer:
     """Encodes and decodes whole texts in one worker."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.known: dict[str, bytes] = {}  # packed ids by passage between two breaks
+        # Packed ids by passage between two breaks: those met lately, and those met before them.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         special = sorted(vocabulary.special, key=len, reverse=True)
         self.special = stdlib_re.compile("(" + "|".join(map(stdlib_re.escape, special)) + ")") if special else None
 
     def _learn(self, passages: list[str]) -> None:
         """Take the token ids of new passages from the lexicon, or else merge them."""
         words = [WORDS.findall(passage) for passage in passages]
-        ids, short = {}, {}
-        for word in set(chain.from_iterable(words)):
-            content = word.encode()
-            if (known := self.lexicon.get(content)) is not None:
-                ids[word] = pack(known)
-            elif len(content) <= MERGED_TOGETHER:
-                short[word] = content
-            else:
-                ids[word] = pack(self.vocabulary.merge(content))
+        content = {word: word.encode() for word in set(chain.from_iterable(words))}
+        ids = dict(zip(content, self.lexicon.get_all([*content.values()])))
+        others = {word: content[word] for word, known in ids.items() if known is None}
+        short = {word: letters for word, letters in others.items() if len(letters) <= MERGED_TOGETHER}
         if short:
             ids.update(zip(short, self.vocabulary.merge_all([*short.values()])))
+        ids.update((word, pack(self.vocabulary.merge(others[word]))) for word in others.keys() - short.keys())
         self.known.update(zip(passages, [b"".join(map(ids.__getitem__, found)) for found in words]))
 
     def encode_all(self, texts: Iterable[str]) -> list[np.ndarray]:
@@ -282,15 +307,18 @@ class Tokenizer:
         # Every second part of a text is a special token.
         parts = [self.special.split(text) if self.special else [text] for text in texts]
         plain = [[BREAKS.split(part) for part in found[::2]] for found in parts]
-        self._learn([*set(chain.from_iterable(chain.from_iterable(plain))).difference(self.known)])
+        new = set(chain.from_iterable(chain.from_iterable(plain))).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        self._learn([*new.difference(again)])
         encoded = []
         for found, passages in zip(parts, plain):
             ids = [b"".join(map(self.known.__getitem__, passages[0]))]
             for name, following in zip(found[1::2], passages[1:]):
                 ids += [pack([self.vocabulary.special[name]]), *map(self.known.__getitem__, following)]
             encoded.append(np.frombuffer(b"".join(ids), np.int32))
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.older = {}, self.known
         return encoded
 
     def decode(self, ids: Iterable[int]) -> str:

@@ -43,6 +43,23 @@ def test_lexicon_holds_exactly_its_words():
     lexicon = bpe.Lexicon(bpe.compile_lexicon(words.items()))
     assert all(lexicon.get(w) == ids for w, ids in words.items())
     assert all(lexicon.get(w) is None for w in (b"", b"abcabca", b"d", b"ad") if w not in words)
+    asked = [*words, b"abcabca", b"d", b"ad", b"\xff"]
+    assert lexicon.get_all(asked) == [bpe.pack(words[w]) if w in words else None for w in asked]
+    assert lexicon.get_all([]) == [] and bpe.Lexicon(bpe.compile_lexicon([])).get_all([b"a"]) == [None]
+
+
+@needs_tokenizers
+def test_words_met_lately_are_not_merged_again(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 4)
+    vocabulary = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer = bpe.Tokenizer(vocabulary, bpe.Lexicon(bpe.compile_lexicon([])))
+    merged, merge_all = [], vocabulary.merge_all
+    monkeypatch.setattr(vocabulary, "merge_all", lambda words: merged.extend(words) or merge_all(words))
+    text = "once upon a time there was"
+    for other in ("one", "two", "three"):
+        found = tokenizer.encode_all([f"{text} {other}"])[0]
+        assert tokenizer.decode(found.tolist()) == f"{text} {other}"
+    assert sorted(merged) == sorted(set(merged))
 
 
 @needs_tokenizers
